@@ -33,8 +33,6 @@ from melodia.functions.text import contains_ignoring_case, normalise_name
 from melodia.operators.joins import skewed_join
 from melodia.operators.ranking import rank_by_score
 
-ONE = F.lit(1)
-
 
 def _ids(cat: MusicCatalog, table: str, as_name: str) -> DataFrame:
     return cat.ids(table).withColumnRenamed("id", as_name)
@@ -58,7 +56,7 @@ def artists_below_song_count(cat: MusicCatalog, max_songs: int = 70) -> DataFram
     """
     credits = cat.table("song_artist").select("song_id", "artist_id").where("artist_id IS NOT NULL")
     credits = credits.join(_ids(cat, "song", "song_id"), "song_id", "left_semi")
-    per_artist = credits.groupBy("artist_id").agg(F.count(ONE).alias("n"))
+    per_artist = credits.groupBy("artist_id").agg(F.count(F.lit(1)).alias("n"))
     artists = cat.table("artist").select(F.col("id").alias("artist_id"), "artist_name")
     return (
         artists.join(per_artist, "artist_id")
@@ -148,7 +146,7 @@ def large_albums_after(cat: MusicCatalog, after="2010-01-01", more_than: int = 1
         cat.table("song")
         .where(F.col("album_id").isNotNull())
         .groupBy("album_id")
-        .agg(F.count(ONE).alias("n"))
+        .agg(F.count(F.lit(1)).alias("n"))
     )
     albums = (
         cat.raw("album")
@@ -261,7 +259,7 @@ def top_artist_in_genre(cat: MusicCatalog, genre: str = "Мелодичный д
         cat.table("album_artist")
         .join(albums, "album_id", "left_semi")
         .groupBy("artist_id")
-        .agg(F.count(ONE).alias("score"))
+        .agg(F.count(F.lit(1)).alias("score"))
     )
     top = scores.orderBy(F.desc("score"), F.asc_nulls_last("artist_id")).limit(k)
     artists = cat.table("artist").select(F.col("id").alias("artist_id"), "artist_name")
@@ -306,7 +304,7 @@ def top_song_from_year(
         cat.table("song_playlist")
         .join(counted, "playlist_id", "left_semi")
         .groupBy("song_id")
-        .agg(F.count(ONE).alias("score"))
+        .agg(F.count(F.lit(1)).alias("score"))
     )
     top = scores.orderBy(F.desc("score"), F.asc_nulls_last("song_id")).limit(pool)
     albums = (
@@ -468,7 +466,7 @@ def long_song_totals(
             credits.join(albums, "album_id", "left_semi")
             .join(_ids(cat, "artist", "artist_id"), "artist_id", "left_semi")
             .groupBy("artist_id")
-            .agg(F.count(ONE).alias("w"))
+            .agg(F.count(F.lit(1)).alias("w"))
         )
     elif genre_match == "song_genre":
         albums = (
@@ -516,7 +514,7 @@ def long_song_totals(
         .agg(F.sum("amount").alias("amount"))
     )
     per_person = per_pair.groupBy("person_id").agg(
-        F.count(ONE).cast("bigint").alias("num_playlists"), F.sum("amount").alias("total")
+        F.count(F.lit(1)).cast("bigint").alias("num_playlists"), F.sum("amount").alias("total")
     )
     people = cat.table("person").select(F.col("id").alias("person_id"), "full_name")
     total = F.col("total")
@@ -603,7 +601,7 @@ def album_size_rank(cat: MusicCatalog, per_album: bool = False) -> DataFrame:
         cat.table("song")
         .where(F.col("album_id").isNotNull())
         .groupBy("album_id")
-        .agg(F.count(ONE).alias("song_count"))
+        .agg(F.count(F.lit(1)).alias("song_count"))
     )
     albums = cat.table("album").select(F.col("id").alias("album_id"), "album_name")
     sized = albums.join(counts, "album_id")
@@ -647,8 +645,8 @@ def genre_duration_stats(cat: MusicCatalog) -> DataFrame:
     """Per genre id (NULL included): song and podcast counts and min / max / mean / total length."""
     songs = cat.table("song").select("genre_id", "duration_us", "is_podcast")
     stats = songs.groupBy("genre_id").agg(
-        F.count(ONE).cast("bigint").alias("songs"),
-        F.count(F.when(F.col("is_podcast"), ONE)).cast("bigint").alias("podcasts"),
+        F.count(F.lit(1)).cast("bigint").alias("songs"),
+        F.count(F.when(F.col("is_podcast"), F.lit(1))).cast("bigint").alias("podcasts"),
         F.min("duration_us").alias("min_duration_us"),
         F.max("duration_us").alias("max_duration_us"),
         rounded_mean("duration_us").cast("bigint").alias("mean_duration_us"),
@@ -698,7 +696,7 @@ def listener_genre_profile(cat: MusicCatalog) -> DataFrame:
     per_playlist = (
         skewed_join(entries, song_genre, "song_id")
         .groupBy("playlist_id", "genre_id")
-        .agg(F.count(ONE).alias("n"))
+        .agg(F.count(F.lit(1)).alias("n"))
     )
     per_person = (
         owners.join(per_playlist, "playlist_id")
@@ -734,7 +732,7 @@ def favourite_album_popularity(cat: MusicCatalog) -> DataFrame:
         .join(_ids(cat, "person", "person_id"), "person_id", "left_semi")
         .distinct()
         .groupBy("album_id")
-        .agg(F.count(ONE).cast("bigint").alias("fans"))
+        .agg(F.count(F.lit(1)).cast("bigint").alias("fans"))
     )
     albums = cat.table("album").select(F.col("id").alias("album_id"), "album_name")
     return rank_by_score(albums.join(fans, "album_id"), "fans", "fan_rank").select(
@@ -758,14 +756,14 @@ def playlist_size_histogram(cat: MusicCatalog) -> DataFrame:
         cat.table("song_playlist")
         .where(F.col("playlist_id").isNotNull())
         .groupBy("playlist_id")
-        .agg(F.count(ONE).alias("n"))
+        .agg(F.count(F.lit(1)).alias("n"))
     )
     return (
         _ids(cat, "playlist", "playlist_id")
         .join(sizes, "playlist_id", "left")
         .select(F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("size"))
         .groupBy("size")
-        .agg(F.count(ONE).cast("bigint").alias("playlists"))
+        .agg(F.count(F.lit(1)).cast("bigint").alias("playlists"))
     )
 
 
@@ -817,7 +815,7 @@ def catalog_row_counts(cat: MusicCatalog) -> DataFrame:
     parts = [
         cat.raw(name).agg(
             F.lit(name).alias("table_name"),
-            F.count(ONE).cast("bigint").alias("row_count"),
+            F.count(F.lit(1)).cast("bigint").alias("row_count"),
             F.count_distinct("id").cast("bigint").alias("distinct_ids"),
         )
         for name in cat.names

@@ -5,12 +5,14 @@ they are tuned for (adaptive execution with skew-join splitting and partition
 coalescing); apply them when building a session.
 
 Jobs that write snapshots or cut lineage use the shared folder the cluster names
-in ``spark.checkpoint.dir``; they never fall back to a machine-local temporary
-folder, because executors on other machines could not see it.
+in ``spark.checkpoint.dir``.  On a cluster they never fall back to a
+machine-local temporary folder, because executors on other machines could not
+see it; only a single-machine ``local`` session may get one.
 """
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -29,8 +31,17 @@ def recommended_conf() -> dict[str, str]:
     return dict(RECOMMENDED_CONF)
 
 
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session; fails if none is configured."""
+    """The shared checkpoint folder of the session.
+
+    On a cluster it must be configured (``spark.checkpoint.dir``).  Only a
+    single-machine ``local`` session without one gets a fresh temporary folder,
+    which is then set as its checkpoint folder.
+    """
     path = None
     try:
         path = spark.sparkContext.getCheckpointDir()
@@ -38,6 +49,12 @@ def checkpoint_dir(spark: SparkSession) -> str:
         path = None
     if not path:
         path = spark.conf.get("spark.checkpoint.dir", None)
+        if path:
+            spark.sparkContext.setCheckpointDir(path)
+    if not path and _is_local(spark):
+        path = tempfile.mkdtemp(prefix="melodia-checkpoints-")
+        spark.sparkContext.setCheckpointDir(path)
+        path = spark.sparkContext.getCheckpointDir() or path
     if not path:
         raise RuntimeError(
             "no shared checkpoint folder: set spark.checkpoint.dir (or call "
