@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from melodia.catalog import read_catalog
 from melodia.operators.ids import assign_dense_ids, next_id
-from melodia.plans import analytics, integrity, mutations, snapshots
+from melodia.plans import analytics, approx, integrity, mutations, nesting, snapshots
 from melodia.session import new_work_dir
 
 PLACEHOLDER_RELEASE_DATE = _dt.date(1900, 1, 1)
@@ -293,3 +293,57 @@ def seed_genres_if_empty(spark, path):
     """The genre table after seeding: unchanged, since the given table has rows."""
     return snapshots.seed_genres_if_empty(_cat(spark, path).raw("genre"))
 
+
+
+# ----------------------------------------------------------------------------- approximate statistics
+
+
+def approx_distinct_titles(spark, path):
+    return approx.approx_distinct_titles(_cat(spark, path))
+
+
+def approx_duration_quantiles_by_genre(spark, path):
+    return approx.approx_duration_quantiles_by_genre(_cat(spark, path))
+
+
+def approx_listeners_per_song(spark, path):
+    return approx.approx_listeners_per_song(_cat(spark, path))
+
+
+def approx_top_songs(spark, path):
+    return approx.approx_top_songs(_cat(spark, path))
+
+
+# ----------------------------------------------------------------------------- nested views
+
+
+def nest_album_songs(spark, path):
+    return nesting.nest_album_songs(_cat(spark, path))
+
+
+def nest_person_library(spark, path):
+    return nesting.nest_person_library(_cat(spark, path))
+
+
+def nest_song_credits(spark, path):
+    return nesting.nest_song_credits(_cat(spark, path))
+
+
+def flatten_nested_albums(spark, path):
+    """Nest albums with songs and credits, flatten them back, write the tables and
+    return the song credits as written."""
+    folder = new_work_dir(spark, "flatten_nested_albums")
+    tables = nesting.flatten_nested_albums(nesting.nest_albums_with_credits(_cat(spark, path)))
+    nesting.write_tables(tables, folder)
+    return read_catalog(spark, folder, ["song_artist"]).raw("song_artist").select("song_id", "artist_id")
+
+
+def flatten_nested_persons(spark, path):
+    """Nest people with playlists and favourites, flatten them back, write the tables and
+    return the ownership links as written."""
+    folder = new_work_dir(spark, "flatten_nested_persons")
+    tables = nesting.flatten_nested_persons(nesting.nest_persons_with_playlists(_cat(spark, path)))
+    nesting.write_tables(tables, folder)
+    return read_catalog(spark, folder, ["person_playlist"]).raw("person_playlist").select(
+        "person_id", "playlist_id"
+    )
