@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from melodia.catalog import read_catalog
 from melodia.operators.ids import assign_dense_ids, next_id
-from melodia.plans import analytics, approx, integrity, mutations, nesting, snapshots
+from melodia.plans import analytics, approx, generate, integrity, mutations, nesting, snapshots
 from melodia.session import new_work_dir
 
 PLACEHOLDER_RELEASE_DATE = _dt.date(1900, 1, 1)
@@ -347,3 +347,66 @@ def flatten_nested_persons(spark, path):
     return read_catalog(spark, folder, ["person_playlist"]).raw("person_playlist").select(
         "person_id", "playlist_id"
     )
+
+
+# ----------------------------------------------------------------------------- generation
+
+
+SEED = 42
+
+
+def gen_artists(spark, path):
+    """As many synthetic artists as the catalog has distinct artist ids."""
+    count = _cat(spark, path).ids("artist").count()
+    return generate.gen_artists(spark, count, SEED)
+
+
+def gen_albums(spark, path):
+    """Synthetic albums for every artist of the catalog, with main genres from its genre table."""
+    cat = _cat(spark, path)
+    return generate.gen_albums(cat.raw("artist"), cat.raw("genre"), SEED)
+
+
+def gen_songs(spark, path):
+    """Synthetic songs for albums generated from the catalog's artists."""
+    cat = _cat(spark, path)
+    albums = generate.gen_albums(cat.raw("artist"), cat.raw("genre"), SEED)
+    return generate.gen_songs(albums, cat.raw("genre"), SEED)
+
+
+def gen_song_credits(spark, path):
+    """Credits for songs generated from the catalog's artists, drawn among those artists."""
+    cat = _cat(spark, path)
+    albums = generate.gen_albums(cat.raw("artist"), cat.raw("genre"), SEED)
+    songs = generate.gen_songs(albums, cat.raw("genre"), SEED)
+    return generate.gen_song_credits(songs, albums, cat.raw("artist"), SEED)
+
+
+def gen_persons(spark, path):
+    """As many synthetic people as the catalog has distinct person ids."""
+    count = _cat(spark, path).ids("person").count()
+    return generate.gen_persons(spark, count, SEED)
+
+
+def gen_favourite_albums(spark, path):
+    """Favourite albums for the catalog's people, drawn among its albums."""
+    cat = _cat(spark, path)
+    return generate.gen_favourite_albums(cat.raw("person"), cat.raw("album"), SEED)
+
+
+def gen_playlists(spark, path):
+    """Synthetic playlists for the catalog's people."""
+    return generate.gen_playlists(_cat(spark, path).raw("person"), SEED)
+
+
+def gen_playlist_songs(spark, path):
+    """Entries for the catalog's playlists, drawn among its songs."""
+    cat = _cat(spark, path)
+    return generate.gen_playlist_songs(cat.raw("playlist"), cat.raw("song"), SEED)
+
+
+def seed_catalog(spark, path):
+    """A synthetic catalog scaled to the given one (one unit of scale per 40 artists)."""
+    artists = _cat(spark, path).ids("artist").count()
+    cfg = generate.SeedConfig(scale=max(1, artists) / 40.0, seed=SEED)
+    return generate.seed_catalog(spark, cfg, new_work_dir(spark, "seed_catalog"))
