@@ -410,3 +410,49 @@ def seed_catalog(spark, path):
     artists = _cat(spark, path).ids("artist").count()
     cfg = generate.SeedConfig(scale=max(1, artists) / 40.0, seed=SEED)
     return generate.seed_catalog(spark, cfg, new_work_dir(spark, "seed_catalog"))
+
+
+# ----------------------------------------------------------------------------- streams
+
+
+def stream_song_popularity(spark, path):
+    """Count entries per song while song_playlist is read as a stream; the final counts."""
+    from melodia.streaming.popularity import current_counts, run_song_popularity
+    from melodia.streaming.sources import table_stream
+
+    folder = new_work_dir(spark, "stream_song_popularity")
+    query = run_song_popularity(table_stream(spark, path, "song_playlist"), f"{folder}/counts", f"{folder}/checkpoint")
+    query.awaitTermination()
+    return current_counts(spark, f"{folder}/counts")
+
+
+def stream_catalog_ingest(spark, path):
+    """Ingest every table as a stream with quarantine and repeat removal; the final counts."""
+    from melodia import schema
+    from melodia.streaming.ingest import ingest_counts, run_ingest
+    from melodia.streaming.sources import table_stream
+
+    folder = new_work_dir(spark, "stream_catalog_ingest")
+    for table in schema.CREATE_ORDER:
+        query = run_ingest(table_stream(spark, path, table), table, f"{folder}/out", f"{folder}/checkpoint/{table}")
+        query.awaitTermination()
+    return ingest_counts(spark, f"{folder}/out")
+
+
+def stream_orphan_links(spark, path):
+    """Track entries whose song or playlist is missing as song_playlist streams in."""
+    from melodia.streaming.orphans import orphan_report, run_orphan_tracking
+    from melodia.streaming.sources import table_stream
+
+    cat = _cat(spark, path)
+    folder = new_work_dir(spark, "stream_orphan_links")
+
+    def parents():
+        return cat.raw("song").select("id"), cat.raw("playlist").select("id")
+
+    query = run_orphan_tracking(
+        table_stream(spark, path, "song_playlist"), parents, f"{folder}/pending", f"{folder}/checkpoint"
+    )
+    query.awaitTermination()
+    songs, playlists = parents()
+    return orphan_report(spark, f"{folder}/pending", songs, playlists)
