@@ -456,3 +456,12 @@ def stream_orphan_links(spark, path):
     query.awaitTermination()
     songs, playlists = parents()
     return orphan_report(spark, f"{folder}/pending", songs, playlists)
+
+
+# ----------------------------------------------------------------------------- graph
+
+
+def artist_collaboration_components(spark, path):
+    from melodia.plans.graph import artist_collaboration_components as components
+
+    return components(_cat(spark, path))

@@ -224,7 +224,7 @@ def append_catalog_batch(
     (in the batch) to a zero or negative id points at the batch row of the
     parent table with that provisional id, while positive references point at
     existing rows.  New rows get dense ids above each table's current maximum,
-    in provisional-id order.  The combined catalog is audited on the new rows
+    in the order -1, -2, -3, ... of their provisional ids.  The combined catalog is audited on the new rows
     (required columns, unique keys, references, checks); any finding rejects
     the batch.  Returns (new catalog or None, findings).
     """
@@ -233,10 +233,14 @@ def append_catalog_batch(
     for name in schema.CREATE_ORDER:
         if name not in batch:
             continue
-        rows = batch[name].select(*schema.column_names(name)).withColumnRenamed("id", "_prov")
-        numbered = assign_dense_ids(rows, ["_prov"], start=next_id(cat.raw(name)), id_col="id", checkpoint=False)
+        rows = (
+            batch[name].select(*schema.column_names(name))
+            .withColumnRenamed("id", "_prov")
+            .withColumn("_order", -F.col("_prov"))
+        )
+        numbered = assign_dense_ids(rows, ["_order"], start=next_id(cat.raw(name)), id_col="id")
         id_maps[name] = numbered.select("_prov", F.col("id").alias("_new"))
-        renumbered[name] = numbered
+        renumbered[name] = numbered.drop("_order")
     new_tables = {}
     for name, df in renumbered.items():
         for fk in schema.foreign_keys_from(name):
@@ -256,7 +260,11 @@ def append_catalog_batch(
     new_ids = _union(
         [df.select(F.lit(n).alias("table_name"), F.col("id").alias("row_id")) for n, df in new_tables.items()]
     )
-    findings = integrity_report(merged, profile).join(new_ids, ["table_name", "row_id"], "left_semi")
+    findings = (
+        integrity_report(merged, profile)
+        .join(new_ids, ["table_name", "row_id"], "left_semi")
+        .select("table_name", "rule", "row_id")
+    )
     if not findings.isEmpty():
         return None, findings
     return merged, findings
