@@ -465,3 +465,24 @@ def artist_collaboration_components(spark, path):
     from melodia.plans.graph import artist_collaboration_components as components
 
     return components(_cat(spark, path))
+
+
+# ----------------------------------------------------------------------------- learning
+
+
+def predict_song_genre(spark, path):
+    from melodia.plans.learning import predict_song_genre as predict
+
+    return predict(_cat(spark, path))
+
+
+def listener_segments(spark, path):
+    from melodia.plans.learning import listener_segments as segments
+
+    return segments(_cat(spark, path))
+
+
+def recommend_songs(spark, path):
+    from melodia.plans.learning import recommend_songs as recommend
+
+    return recommend(_cat(spark, path))
