@@ -12,9 +12,10 @@ Scale notes:
 * Unique keys: values are counted per key with partial aggregation; only the
   repeated values are joined back, through :func:`skewed_join`, so a value
   shared by a huge number of rows never lands in a single task.
-* Foreign keys: a left anti join of the child against the parent's distinct
-  ids, through :func:`skewed_join` because a link column can be dominated by
-  one popular song or artist.
+* Foreign keys: the child's distinct key values are anti-joined with the
+  parent's ids (a popular song or artist folds to one value map-side); only
+  the orphan values, normally few and then broadcast by adaptive execution,
+  are matched back to child rows.
 """
 
 from __future__ import annotations
@@ -120,10 +121,16 @@ def audit_checks(cat: MusicCatalog) -> DataFrame:
 
 
 def orphans(cat: MusicCatalog, fk: schema.ForeignKey) -> DataFrame:
-    """Rows of ``fk.child`` whose non-null ``fk.column`` matches no id of ``fk.parent``."""
+    """Rows of ``fk.child`` whose non-null ``fk.column`` matches no id of ``fk.parent``.
+
+    Only the distinct key values meet the parent (a hot key folds to one row
+    map-side); the orphan values, normally few, are then matched back to the
+    child rows, and adaptive execution broadcasts them when they are small.
+    """
     child = cat.raw(fk.child).where(F.col(fk.column).isNotNull()).select("id", fk.column)
     parent = cat.ids(fk.parent).withColumnRenamed("id", fk.column)
-    return skewed_join(child, parent, fk.column, "left_anti")
+    missing = child.select(fk.column).distinct().join(parent, fk.column, "left_anti")
+    return child.join(missing, fk.column, "left_semi")
 
 
 def audit_foreign_keys(cat: MusicCatalog, tables=None) -> DataFrame:
