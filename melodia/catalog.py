@@ -29,8 +29,17 @@ class MusicCatalog:
         except KeyError as exc:
             raise KeyError(f"catalog has no table {name!r}") from exc
 
-    def table(self, name: str) -> DataFrame:
-        """The table with each id once (exact repeats collapsed)."""
+    def table(self, name: str, *columns: str) -> DataFrame:
+        """The table with each id once (exact repeats collapsed).
+
+        With ``columns``, only ``id`` and those columns are kept and the repeats
+        are collapsed with ``distinct``: rows that share an id are copies, so this
+        is the same set, and it runs as a hash aggregation with map-side
+        combining even for text columns (de-duplicating by id alone keeps text
+        through a sort-based aggregate).
+        """
+        if columns:
+            return self.raw(name).select("id", *columns).distinct()
         return self.raw(name).dropDuplicates(["id"])
 
     def ids(self, name: str) -> DataFrame:

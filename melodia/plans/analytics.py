@@ -57,7 +57,7 @@ def artists_below_song_count(cat: MusicCatalog, max_songs: int = 70) -> DataFram
     credits = cat.table("song_artist").select("song_id", "artist_id").where("artist_id IS NOT NULL")
     credits = credits.join(_ids(cat, "song", "song_id"), "song_id", "left_semi")
     per_artist = credits.groupBy("artist_id").agg(F.count(F.lit(1)).alias("n"))
-    artists = cat.table("artist").select(F.col("id").alias("artist_id"), "artist_name")
+    artists = cat.table("artist", "artist_name").select(F.col("id").alias("artist_id"), "artist_name")
     return (
         artists.join(per_artist, "artist_id")
         .groupBy("artist_name")
@@ -101,9 +101,9 @@ def longest_favourite_genres(
     song_ids = (
         cat.raw("song_playlist").join(playlists, "playlist_id", "left_semi").select("song_id").distinct()
     )
-    genres = cat.table("genre").select(F.col("id").alias("genre_id"), "genre_name")
+    genres = cat.table("genre", "genre_name").select(F.col("id").alias("genre_id"), "genre_name")
     songs = (
-        cat.table("song")
+        cat.table("song", "song_name", "duration_us", "genre_id")
         .select(F.col("id").alias("song_id"), "song_name", "duration_us", "genre_id")
         .join(genres, "genre_id")
     )
@@ -262,7 +262,7 @@ def top_artist_in_genre(cat: MusicCatalog, genre: str = "Мелодичный д
         .agg(F.count(F.lit(1)).alias("score"))
     )
     top = scores.orderBy(F.desc("score"), F.asc_nulls_last("artist_id")).limit(k)
-    artists = cat.table("artist").select(F.col("id").alias("artist_id"), "artist_name")
+    artists = cat.table("artist", "artist_name").select(F.col("id").alias("artist_id"), "artist_name")
     return artists.join(F.broadcast(top), "artist_id").select(F.col("artist_name").alias("best_artist"))
 
 
@@ -364,7 +364,7 @@ def playlist_stats_by_name(cat: MusicCatalog, name: str = "Сергей ", wrap_
     )
     needed = owned.select("playlist_id").distinct()
     entries = cat.table("song_playlist").select("song_id", "playlist_id").join(needed, "playlist_id", "left_semi")
-    songs = cat.table("song").select(F.col("id").alias("song_id"), "duration_us")
+    songs = cat.table("song", "duration_us").select(F.col("id").alias("song_id"), "duration_us")
     means = (
         skewed_join(entries, songs, "song_id")
         .groupBy("playlist_id")
@@ -417,7 +417,7 @@ def song_popularity_rank(cat: MusicCatalog) -> DataFrame:
         .groupBy("song_id")
         .agg(F.count("playlist_id").alias("n"))
     )
-    songs = cat.table("song").select(F.col("id").alias("song_id"), "song_name")
+    songs = cat.table("song", "song_name").select(F.col("id").alias("song_id"), "song_name")
     titled = (
         songs.join(per_song, "song_id")
         .groupBy("song_name")
@@ -516,7 +516,7 @@ def long_song_totals(
     per_person = per_pair.groupBy("person_id").agg(
         F.count(F.lit(1)).cast("bigint").alias("num_playlists"), F.sum("amount").alias("total")
     )
-    people = cat.table("person").select(F.col("id").alias("person_id"), "full_name")
+    people = cat.table("person", "full_name").select(F.col("id").alias("person_id"), "full_name")
     total = F.col("total")
     if wrap_24h:
         total = wrap_day(total)
@@ -603,7 +603,7 @@ def album_size_rank(cat: MusicCatalog, per_album: bool = False) -> DataFrame:
         .groupBy("album_id")
         .agg(F.count(F.lit(1)).alias("song_count"))
     )
-    albums = cat.table("album").select(F.col("id").alias("album_id"), "album_name")
+    albums = cat.table("album", "album_name").select(F.col("id").alias("album_id"), "album_name")
     sized = albums.join(counts, "album_id")
     if per_album:
         return rank_by_score(sized, "song_count", "album_rank").select(
@@ -643,7 +643,7 @@ SELECT album_name, CAST(c AS BIGINT) AS song_count, CAST(rank() OVER (ORDER BY c
 
 def genre_duration_stats(cat: MusicCatalog) -> DataFrame:
     """Per genre id (NULL included): song and podcast counts and min / max / mean / total length."""
-    songs = cat.table("song").select("genre_id", "duration_us", "is_podcast")
+    songs = cat.table("song", "genre_id", "duration_us", "is_podcast")
     stats = songs.groupBy("genre_id").agg(
         F.count(F.lit(1)).cast("bigint").alias("songs"),
         F.count(F.when(F.col("is_podcast"), F.lit(1))).cast("bigint").alias("podcasts"),
@@ -652,7 +652,7 @@ def genre_duration_stats(cat: MusicCatalog) -> DataFrame:
         rounded_mean("duration_us").cast("bigint").alias("mean_duration_us"),
         exact_sum("duration_us").alias("total_duration_us"),
     )
-    genres = cat.table("genre").select(F.col("id").alias("genre_id"), "genre_name")
+    genres = cat.table("genre", "genre_name").select(F.col("id").alias("genre_id"), "genre_name")
     return stats.join(genres, "genre_id", "left").select(
         "genre_id", "genre_name", "songs", "podcasts",
         "min_duration_us", "max_duration_us", "mean_duration_us", "total_duration_us",
@@ -734,7 +734,7 @@ def favourite_album_popularity(cat: MusicCatalog) -> DataFrame:
         .groupBy("album_id")
         .agg(F.count(F.lit(1)).cast("bigint").alias("fans"))
     )
-    albums = cat.table("album").select(F.col("id").alias("album_id"), "album_name")
+    albums = cat.table("album", "album_name").select(F.col("id").alias("album_id"), "album_name")
     return rank_by_score(albums.join(fans, "album_id"), "fans", "fan_rank").select(
         "album_id", "album_name", "fans", "fan_rank"
     )
