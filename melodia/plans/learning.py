@@ -250,27 +250,42 @@ def recommend_songs(
     """
     from pyspark.ml.recommendation import ALS
 
+    from melodia.plans.generate import indexed
+
     feedback = listener_songs(cat) if feedback is None else feedback
     checkpoint_dir(feedback.sparkSession)
-    feedback = feedback.checkpoint(eager=True)
+    # ALS takes 32-bit ids: listeners and songs get dense indices, mapped back at the end.
+    people = indexed(feedback.select(F.col("person_id").alias("id")), "u")
+    songs = indexed(feedback.select(F.col("song_id").alias("id")), "i")
+    feedback = (
+        feedback.join(people.withColumnRenamed("id", "person_id"), "person_id")
+        .join(songs.withColumnRenamed("id", "song_id"), "song_id")
+        .select("person_id", "song_id", F.col("u").cast("int"), F.col("i").cast("int"), "plays")
+        .checkpoint(eager=True)
+    )
     model = ALS(
         rank=rank, regParam=reg, alpha=alpha, implicitPrefs=True, seed=seed, maxIter=10,
-        userCol="person_id", itemCol="song_id", ratingCol="plays", coldStartStrategy="drop",
+        userCol="u", itemCol="i", ratingCol="plays", coldStartStrategy="drop",
     ).fit(feedback)
-    tiers = feedback.groupBy("person_id").agg(
+    tiers = feedback.groupBy("u").agg(
         F.ceil(F.log2(F.count(F.lit(1)) + F.lit(1))).cast("int").alias("tier")
     )
     tier_values = sorted(r.tier for r in tiers.select("tier").distinct().collect())  # at most ~64 values
     parts = []
     for t in tier_values:
-        users = tiers.where(F.col("tier") == t).select("person_id")
+        users = tiers.where(F.col("tier") == t).select("u")
         parts.append(model.recommendForUserSubset(users, int(k + 2**t)))
     recs = parts[0]
     for p in parts[1:]:
         recs = recs.unionByName(p)
-    candidates = recs.select("person_id", F.explode("recommendations").alias("r")).select(
-        "person_id", F.col("r.song_id").alias("song_id"), F.col("r.rating").cast("double").alias("score")
+    candidates = recs.select("u", F.explode("recommendations").alias("r")).select(
+        "u", F.col("r.i").alias("i"), F.col("r.rating").cast("double").alias("score")
+    )
+    unseen = candidates.join(feedback.select("u", "i"), ["u", "i"], "left_anti")
+    named = (
+        unseen.join(people.withColumnRenamed("id", "person_id"), "u")
+        .join(songs.withColumnRenamed("id", "song_id"), "i")
+        .select(F.col("person_id").cast("bigint"), F.col("song_id").cast("bigint"), "score")
     )
-    unseen = candidates.join(feedback.select("person_id", "song_id"), ["person_id", "song_id"], "left_anti")
-    top = top_k_per_group(unseen, "person_id", [F.desc("score"), F.asc("song_id")], k)
+    top = top_k_per_group(named, "person_id", [F.desc("score"), F.asc("song_id")], k)
     return top.select("person_id", "song_id", F.col("rank").cast("int"), "score")
