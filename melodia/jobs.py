@@ -199,14 +199,14 @@ def delete_artists_cascade(spark, path):
     """Delete artists that break the play-count rule, with their credits."""
     cat = _cat(spark, path)
     change = mutations.delete_artists_cascade(cat, invalid_artists(cat))
-    return change.apply(new_work_dir(spark, "delete_artists_cascade"))
+    return change.apply(new_work_dir(spark, "delete_artists_cascade"), base=path)
 
 
 def delete_albums_cascade(spark, path):
     """Delete the placeholder-dated albums and their songs under the hand-written rules."""
     cat = _cat(spark, path)
     change = mutations.delete_albums_cascade(cat, placeholder_albums(cat), "ddl")
-    return change.apply(new_work_dir(spark, "delete_albums_cascade"))
+    return change.apply(new_work_dir(spark, "delete_albums_cascade"), base=path)
 
 
 def delete_persons_cascade(spark, path):
@@ -214,14 +214,14 @@ def delete_persons_cascade(spark, path):
     hand-written rules."""
     cat = _cat(spark, path)
     change = mutations.delete_persons_cascade(cat, people_sharing_contacts(cat), "ddl")
-    return change.apply(new_work_dir(spark, "delete_persons_cascade"))
+    return change.apply(new_work_dir(spark, "delete_persons_cascade"), base=path)
 
 
 def delete_genres_set_null(spark, path):
     """Delete duplicate genre ids and clear their songs' genre."""
     cat = _cat(spark, path)
     change = mutations.delete_genres_set_null(cat, duplicate_genre_ids(cat), "ddl")
-    return change.apply(new_work_dir(spark, "delete_genres_set_null"))
+    return change.apply(new_work_dir(spark, "delete_genres_set_null"), base=path)
 
 
 def rekey_genres_cascade(spark, path):
@@ -229,7 +229,7 @@ def rekey_genres_cascade(spark, path):
     cat = _cat(spark, path)
     mapping = shifted_ids(cat, "genre", cat.ids("genre"))
     change = mutations.rekey_genres_cascade(cat, mapping, "ddl")
-    return change.apply(new_work_dir(spark, "rekey_genres_cascade"))
+    return change.apply(new_work_dir(spark, "rekey_genres_cascade"), base=path)
 
 
 def rekey_albums_cascade(spark, path):
@@ -237,12 +237,12 @@ def rekey_albums_cascade(spark, path):
     cat = _cat(spark, path)
     mapping = shifted_ids(cat, "album", unreferenced_albums(cat))
     change = mutations.rekey_albums_cascade(cat, mapping, "ddl")
-    return change.apply(new_work_dir(spark, "rekey_albums_cascade"))
+    return change.apply(new_work_dir(spark, "rekey_albums_cascade"), base=path)
 
 
 def purge_orphan_links(spark, path):
     cat = _cat(spark, path)
-    return mutations.purge_orphan_links(cat).apply(new_work_dir(spark, "purge_orphan_links"))
+    return mutations.purge_orphan_links(cat).apply(new_work_dir(spark, "purge_orphan_links"), base=path)
 
 
 def assign_ids(spark, path):

@@ -1,8 +1,9 @@
 """Deletes and re-keys that follow the catalog's referential actions.
 
 Parquet tables cannot be updated in place, so every change produces a *new*
-catalog (lazy DataFrames) plus a change log, and ``apply`` writes the new
-catalog to a fresh snapshot folder with the change log beside it.  Nothing is
+catalog (lazy DataFrames) plus a change log, and ``apply`` writes the changed
+tables to a fresh snapshot folder (unchanged ones are referenced, not copied)
+with the change log beside it.  Nothing is
 written when the change is blocked: the blocking rows are returned instead.
 
 Ids to delete and re-key mappings are DataFrames, never driver-side lists, so
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 from melodia import schema
 from melodia.catalog import MusicCatalog
 from melodia.plans.integrity import blocking_references, orphans
-from melodia.sources.parquet import write_catalog
+from melodia.sources.parquet import write_catalog, write_marker
 
 CHANGE_COLUMNS = "table_name string, row_id bigint, action string"
 REKEY_COLUMNS = "table_name string, row_id bigint, column string, old_value bigint, new_value bigint"
@@ -35,20 +36,25 @@ class Change:
     changes: DataFrame
     blockers: DataFrame | None = None
     blocked: bool = False
+    changed: frozenset = frozenset()
 
-    def apply(self, folder: str) -> DataFrame:
+    def apply(self, folder: str, base: str | None = None) -> DataFrame:
         """Write the new catalog and the change log under ``folder``; return the log as written.
 
-        A blocked change writes nothing and returns an empty log.
+        With ``base``, the folder the unchanged catalog was read from, only the
+        changed tables are written and the snapshot's manifest points at
+        ``base`` for the others.  A blocked change writes nothing and returns
+        an empty log.
         """
         if self.blocked or self.catalog is None:
             return self.changes.limit(0)
-        write_catalog(self.catalog, f"{folder}/catalog", marker=False)
+        reuse = None
+        if base is not None:
+            reuse = {t: base for t in self.catalog.names if t not in self.changed}
+        write_catalog(self.catalog, f"{folder}/catalog", marker=False, reuse=reuse)
         log_path = f"{folder}/changes.parquet"
         self.changes.write.parquet(log_path)
         spark = self.changes.sparkSession
-        from melodia.sources.parquet import write_marker
-
         write_marker(spark, f"{folder}/catalog")
         return spark.read.schema(self.changes.schema).parquet(log_path)
 
@@ -132,7 +138,7 @@ def delete_rows(
             for c in base.columns
         ]
         new_tables[child] = base.join(flagged, "id", "left").select(*cols)
-    return Change(cat.replace(**new_tables), _union(changes).distinct())
+    return Change(cat.replace(**new_tables), _union(changes).distinct(), changed=frozenset(new_tables))
 
 
 def delete_artists_cascade(cat: MusicCatalog, ids: DataFrame, profile: str = schema.DEFAULT_PROFILE) -> Change:
@@ -220,7 +226,7 @@ def rekey(
             .withColumn(fk.column, F.coalesce(F.col("new_id"), F.col(fk.column)))
             .select(*schema.column_names(fk.child))
         )
-    return Change(cat.replace(**new_tables), _union(changes).distinct())
+    return Change(cat.replace(**new_tables), _union(changes).distinct(), changed=frozenset(new_tables))
 
 
 def rekey_genres_cascade(cat: MusicCatalog, mapping: DataFrame, profile: str = "ddl") -> Change:
@@ -248,4 +254,4 @@ def purge_orphan_links(cat: MusicCatalog) -> Change:
         ]
     )
     new_tables = {t: cat.raw(t).join(df, "id", "left_anti") for t, df in removed.items()}
-    return Change(cat.replace(**new_tables), changes)
+    return Change(cat.replace(**new_tables), changes, changed=frozenset(new_tables))

@@ -51,28 +51,77 @@ def write_table(df: DataFrame, folder: str, name: str, mode: str = "errorifexist
     return path
 
 
+MANIFEST = "_TABLES"
+
+
+def _write_text(spark: SparkSession, path: str, text: str) -> None:
+    fs, p = _jvm_fs(spark, path)
+    out = fs.create(p, False)
+    try:
+        out.write(bytearray(text.encode("utf-8")))
+    finally:
+        out.close()
+
+
+def _read_text(spark: SparkSession, path: str) -> str:
+    fs, p = _jvm_fs(spark, path)
+    jvm = spark.sparkContext._jvm
+    stream = fs.open(p)
+    try:
+        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
+        lines = []
+        line = reader.readLine()
+        while line is not None:
+            lines.append(line)
+            line = reader.readLine()
+        return "\n".join(lines)
+    finally:
+        stream.close()
+
+
 def write_catalog(
-    cat: MusicCatalog, folder: str, mode: str = "errorifexists", marker: bool = True
+    cat: MusicCatalog,
+    folder: str,
+    mode: str = "errorifexists",
+    marker: bool = True,
+    reuse: dict[str, str] | None = None,
 ) -> str:
-    """Write every table of ``cat`` under ``folder`` (parents first), then the marker.
+    """Write the tables of ``cat`` under ``folder`` (parents first), then the marker.
 
-    ``mode`` is a Spark save mode; the default refuses to overwrite.  Tables
-    are written one by one in parent-before-child order.
+    ``reuse`` maps tables that did not change to the folder already holding
+    them (an immutable earlier snapshot); those are not copied, and a
+    ``_TABLES`` manifest records where every table of the snapshot lives.
+    ``mode`` is a Spark save mode; the default refuses to overwrite.
     """
     spark = next(iter(cat.tables.values())).sparkSession
+    reuse = reuse or {}
+    locations = {}
     for name in schema.CREATE_ORDER:
-        if name in cat:
-            write_table(cat.raw(name), folder, name, mode)
+        if name in reuse:
+            locations[name] = table_path(reuse[name], name)
+        elif name in cat:
+            locations[name] = write_table(cat.raw(name), folder, name, mode)
+    if reuse:
+        _write_text(
+            spark, f"{folder.rstrip('/')}/{MANIFEST}", "".join(f"{n}\t{p}\n" for n, p in locations.items())
+        )
     if marker:
         write_marker(spark, folder)
     return folder
 
 
 def read_snapshot(spark: SparkSession, folder: str, tables=None) -> MusicCatalog:
-    """Read a completed snapshot; refuses an unmarked (partial) one."""
+    """Read a completed snapshot (following its manifest); refuses an unmarked one."""
     if not is_complete(spark, folder):
         raise RuntimeError(f"snapshot {folder} has no completion marker")
-    return read_catalog(spark, folder, tables)
+    manifest = f"{folder.rstrip('/')}/{MANIFEST}"
+    if not path_exists(spark, manifest):
+        return read_catalog(spark, folder, tables)
+    locations = dict(line.split("\t", 1) for line in _read_text(spark, manifest).splitlines() if line)
+    names = [n for n in schema.TABLE_NAMES if n in locations and (tables is None or n in tables)]
+    return MusicCatalog(
+        {n: spark.read.schema(schema.struct_type(n)).parquet(locations[n]) for n in names}
+    )
 
 
 def check_declared_types(spark: SparkSession, path: str, tables=None) -> None:

@@ -148,3 +148,17 @@ def test_apply_writes_snapshot(spark, edge, scratch):
     assert sorted(tuple(r) for r in log.collect()) == [("artist", 4, "deleted")]
     snap = read_snapshot(spark, f"{scratch}/change/catalog")
     assert snap.raw("artist").count() == 3
+
+
+def test_apply_on_base_writes_only_changed_tables(spark, edge, scratch):
+    import os
+
+    from melodia.sources.parquet import read_snapshot, write_catalog
+
+    write_catalog(edge, f"{scratch}/base")
+    log = M.delete_artists_cascade(edge, ids(spark, 3)).apply(f"{scratch}/next", base=f"{scratch}/base")
+    assert log.count() == 4
+    written = sorted(n for n in os.listdir(f"{scratch}/next/catalog") if n.endswith(".parquet"))
+    assert written == ["album_artist.parquet", "artist.parquet", "song_artist.parquet"]
+    snap = read_snapshot(spark, f"{scratch}/next/catalog")
+    assert snap.raw("song").count() == 8 and snap.raw("artist").count() == 3 and snap.raw("song_artist").count() == 6
