@@ -433,8 +433,12 @@ def stream_catalog_ingest(spark, path):
     from melodia.streaming.sources import table_stream
 
     folder = new_work_dir(spark, "stream_catalog_ingest")
-    for table in schema.CREATE_ORDER:
-        query = run_ingest(table_stream(spark, path, table), table, f"{folder}/out", f"{folder}/checkpoint/{table}")
+    # The tables' streams are independent and run side by side.
+    queries = [
+        run_ingest(table_stream(spark, path, table), table, f"{folder}/out", f"{folder}/checkpoint/{table}")
+        for table in schema.CREATE_ORDER
+    ]
+    for query in queries:
         query.awaitTermination()
     return ingest_counts(spark, f"{folder}/out")
 

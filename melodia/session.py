@@ -24,6 +24,10 @@ RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.parquet.filterPushdown": "true",
+    # Large inputs: set spark.sql.shuffle.partitions high (for example input
+    # size / 128 MB) and let adaptive execution merge partitions towards this size.
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
+    "spark.sql.files.maxPartitionBytes": "128m",
     # Streaming state (seen link ids, per-song counts) lives in RocksDB on the
     # executors, so it can grow past memory.
     "spark.sql.streaming.stateStore.providerClass":
