@@ -245,6 +245,14 @@ def purge_orphan_links(spark, path):
     return mutations.purge_orphan_links(cat).apply(new_work_dir(spark, "purge_orphan_links"), base=path)
 
 
+# Dense ids for playlist entries in (playlist, song) order, as DuckDB states them.
+ASSIGN_IDS_SQL = """
+SELECT id AS old_id,
+       row_number() OVER (ORDER BY playlist_id ASC NULLS FIRST, song_id ASC NULLS FIRST, id ASC NULLS FIRST) AS new_id
+FROM song_playlist
+"""
+
+
 def assign_ids(spark, path):
     """Dense ids for playlist entries ordered by playlist, then song."""
     cat = _cat(spark, path)

@@ -824,3 +824,17 @@ def catalog_row_counts(cat: MusicCatalog) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+CATALOG_ROW_COUNTS_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, CAST(count(*) AS BIGINT) AS row_count, "
+    f"CAST(count(DISTINCT id) AS BIGINT) AS distinct_ids FROM {t}"
+    for t in ("person", "playlist", "genre", "album", "song", "artist", "person_playlist",
+              "person_album", "song_playlist", "song_artist", "album_artist")
+)
+
+DUPLICATE_GENRE_NAMES_SQL = """
+WITH g AS (SELECT DISTINCT id, lower(regexp_replace(genre_name, '^\\s+|\\s+$', '', 'g')) AS name
+           FROM genre WHERE genre_name IS NOT NULL AND id IS NOT NULL)
+SELECT name, list_sort(list(id)) AS genre_ids, CAST(count(*) AS BIGINT) AS ids FROM g GROUP BY name HAVING count(*) >= 2
+"""

@@ -205,3 +205,85 @@ def blocking_references(
         spark = ids.sparkSession
         return spark.createDataFrame([], "table_name string, column string, row_id bigint")
     return _union(frames).distinct()
+
+
+# DuckDB statements of the same results, over the raw tables registered as views.
+
+AUDIT_NOT_NULL_SQL = """
+SELECT DISTINCT table_name, rule, row_id FROM (
+  SELECT 'person' AS table_name, 'not_null:' || c AS rule, id AS row_id FROM (
+    SELECT id, unnest(list_filter([CASE WHEN full_name IS NULL THEN 'full_name' END,
+                                   CASE WHEN phone_number IS NULL THEN 'phone_number' END,
+                                   CASE WHEN password IS NULL THEN 'password' END,
+                                   CASE WHEN email IS NULL THEN 'email' END], lambda x: x IS NOT NULL)) AS c FROM person)
+  UNION ALL
+  SELECT 'playlist', 'not_null:' || c, id FROM (
+    SELECT id, unnest(list_filter([CASE WHEN playlist_name IS NULL THEN 'playlist_name' END,
+                                   CASE WHEN creation_date IS NULL THEN 'creation_date' END,
+                                   CASE WHEN image IS NULL THEN 'image' END], lambda x: x IS NOT NULL)) AS c FROM playlist)
+  UNION ALL
+  SELECT 'genre', 'not_null:genre_name', id FROM genre WHERE genre_name IS NULL
+  UNION ALL
+  SELECT 'album', 'not_null:' || c, id FROM (
+    SELECT id, unnest(list_filter([CASE WHEN album_name IS NULL THEN 'album_name' END,
+                                   CASE WHEN drop_date IS NULL THEN 'drop_date' END,
+                                   CASE WHEN image IS NULL THEN 'image' END], lambda x: x IS NOT NULL)) AS c FROM album)
+  UNION ALL
+  SELECT 'song', 'not_null:' || c, id FROM (
+    SELECT id, unnest(list_filter([CASE WHEN song_name IS NULL THEN 'song_name' END,
+                                   CASE WHEN duration_us IS NULL THEN 'duration_us' END,
+                                   CASE WHEN is_podcast IS NULL THEN 'is_podcast' END,
+                                   CASE WHEN image IS NULL THEN 'image' END,
+                                   CASE WHEN audio IS NULL THEN 'audio' END], lambda x: x IS NOT NULL)) AS c FROM song)
+  UNION ALL
+  SELECT 'artist', 'not_null:' || c, id FROM (
+    SELECT id, unnest(list_filter([CASE WHEN artist_name IS NULL THEN 'artist_name' END,
+                                   CASE WHEN number_of_auditions IS NULL THEN 'number_of_auditions' END,
+                                   CASE WHEN image IS NULL THEN 'image' END], lambda x: x IS NOT NULL)) AS c FROM artist)
+)
+"""
+
+AUDIT_PRIMARY_KEYS_SQL = " UNION ".join(
+    f"""SELECT '{t}' AS table_name, 'repeated_id' AS rule, id AS row_id FROM {t}
+        WHERE id IS NOT NULL GROUP BY id HAVING count(*) > 1
+        UNION SELECT DISTINCT '{t}', 'null_id', CAST(NULL AS BIGINT) FROM {t} WHERE id IS NULL"""
+    for t in schema.TABLE_NAMES
+)
+
+AUDIT_UNIQUE_CONTACTS_SQL = """
+WITH p AS (SELECT DISTINCT id, email, phone_number FROM person)
+SELECT DISTINCT 'person' AS table_name, 'unique:email' AS rule, id AS row_id FROM p
+WHERE email IN (SELECT email FROM p WHERE email IS NOT NULL GROUP BY email HAVING count(DISTINCT id) > 1)
+UNION
+SELECT DISTINCT 'person', 'unique:phone_number', id FROM p
+WHERE phone_number IN (SELECT phone_number FROM p WHERE phone_number IS NOT NULL
+                       GROUP BY phone_number HAVING count(DISTINCT id) > 1)
+"""
+
+AUDIT_UNIQUE_CONTACT_PAIRS_SQL = """
+WITH p AS (SELECT DISTINCT id, email, phone_number FROM person WHERE email IS NOT NULL AND phone_number IS NOT NULL),
+     shared AS (SELECT phone_number, email FROM p GROUP BY phone_number, email HAVING count(DISTINCT id) > 1)
+SELECT DISTINCT 'person' AS table_name, 'unique:phone_number,email' AS rule, p.id AS row_id
+FROM p JOIN shared USING (phone_number, email)
+"""
+
+AUDIT_CHECKS_SQL = """
+SELECT DISTINCT 'artist' AS table_name, 'check:number_of_auditions' AS rule, id AS row_id
+FROM artist WHERE number_of_auditions <= 0
+"""
+
+AUDIT_FOREIGN_KEYS_SQL = " UNION ".join(
+    f"""SELECT '{fk.child}' AS table_name, 'foreign_key:{fk.column}' AS rule, id AS row_id FROM {fk.child}
+        WHERE {fk.column} IS NOT NULL AND {fk.column} NOT IN (SELECT id FROM {fk.parent} WHERE id IS NOT NULL)"""
+    for fk in schema.FOREIGN_KEYS
+)
+
+INTEGRITY_REPORT_SQL = " UNION ".join(
+    f"SELECT * FROM ({q})"
+    for q in (AUDIT_NOT_NULL_SQL, AUDIT_PRIMARY_KEYS_SQL, AUDIT_CHECKS_SQL, AUDIT_FOREIGN_KEYS_SQL,
+              AUDIT_UNIQUE_CONTACTS_SQL)
+)
+
+INTEGRITY_SUMMARY_SQL = f"""
+SELECT table_name, rule, CAST(count(*) AS BIGINT) AS offenders FROM ({INTEGRITY_REPORT_SQL}) GROUP BY table_name, rule
+"""

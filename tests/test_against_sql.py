@@ -6,10 +6,12 @@ import os
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
 from melodia import schema
 from melodia.catalog import read_catalog
-from melodia.plans import analytics
+from melodia import jobs
+from melodia.plans import analytics, approx, integrity
 
 JOBS = [
     "artists_below_song_count", "longest_favourite_genres", "large_albums_after", "search_songs",
@@ -45,6 +47,14 @@ def tables(request, spark, data_root):
     return read_catalog(spark, folder), con
 
 
+MORE = [
+    (analytics, "catalog_row_counts"), (analytics, "duplicate_genre_names"),
+    (integrity, "audit_not_null"), (integrity, "audit_primary_keys"), (integrity, "audit_unique_contacts"),
+    (integrity, "audit_unique_contact_pairs"), (integrity, "audit_checks"), (integrity, "audit_foreign_keys"),
+    (integrity, "integrity_report"), (integrity, "integrity_summary"), (approx, "approx_top_songs"),
+]
+
+
 @pytest.mark.parametrize("name", JOBS)
 def test_job_matches_sql(tables, name):
     cat, con = tables
@@ -53,6 +63,24 @@ def test_job_matches_sql(tables, name):
     assert got == expected
 
 
+@pytest.mark.parametrize("module, name", MORE, ids=[n for _, n in MORE])
+def test_more_jobs_match_sql(tables, module, name):
+    cat, con = tables
+    got = as_bag(getattr(module, name)(cat).collect())
+    expected = as_bag(con.sql(getattr(module, name.upper() + "_SQL")).fetchall())
+    assert got == expected
+
+
+def test_dense_ids_match_sql(spark, tables):
+    from melodia.operators.ids import assign_dense_ids
+
+    cat, con = tables
+    got = assign_dense_ids(cat.raw("song_playlist"), ["playlist_id", "song_id"], start=1).select(
+        F.col("id").alias("old_id"), "new_id"
+    )
+    assert as_bag(got.collect()) == as_bag(con.sql(jobs.ASSIGN_IDS_SQL).fetchall())
+
+
 def test_ordered_outputs_keep_order(tables):
     cat, _ = tables
     rows = analytics.artists_below_song_count(cat).collect()
