@@ -498,3 +498,100 @@ def recommend_songs(spark, path):
     from melodia.plans.learning import recommend_songs as recommend
 
     return recommend(_cat(spark, path))
+
+
+# ----------------------------------------------------------------------------- the same results in DuckDB SQL
+# Each statement runs over the raw tables registered as views under their names.
+
+BLOCKING_REFERENCES_SQL = """
+SELECT DISTINCT 'song' AS table_name, 'album_id' AS column, id AS row_id FROM song
+WHERE album_id IN (SELECT id FROM album WHERE drop_date = DATE '1900-01-01')
+"""
+
+DELETE_ARTISTS_CASCADE_SQL = """
+WITH gone AS (SELECT DISTINCT id FROM artist WHERE number_of_auditions <= 0)
+SELECT DISTINCT 'artist' AS table_name, id AS row_id, 'deleted' AS action FROM artist WHERE id IN (SELECT id FROM gone)
+UNION SELECT DISTINCT 'song_artist', id, 'deleted' FROM song_artist WHERE artist_id IN (SELECT id FROM gone)
+UNION SELECT DISTINCT 'album_artist', id, 'deleted' FROM album_artist WHERE artist_id IN (SELECT id FROM gone)
+"""
+
+DELETE_ALBUMS_CASCADE_SQL = """
+WITH gone AS (SELECT DISTINCT id FROM album WHERE drop_date = DATE '1900-01-01'),
+     songs AS (SELECT DISTINCT id FROM song WHERE album_id IN (SELECT id FROM gone))
+SELECT DISTINCT 'album' AS table_name, id AS row_id, 'deleted' AS action FROM gone
+UNION SELECT DISTINCT 'song', id, 'deleted' FROM songs
+UNION SELECT DISTINCT 'person_album', id, 'deleted' FROM person_album WHERE album_id IN (SELECT id FROM gone)
+UNION SELECT DISTINCT 'album_artist', id, 'deleted' FROM album_artist WHERE album_id IN (SELECT id FROM gone)
+UNION SELECT DISTINCT 'song_playlist', id, 'deleted' FROM song_playlist WHERE song_id IN (SELECT id FROM songs)
+UNION SELECT DISTINCT 'song_artist', id, 'deleted' FROM song_artist WHERE song_id IN (SELECT id FROM songs)
+"""
+
+DELETE_PERSONS_CASCADE_SQL = """
+WITH p AS (SELECT DISTINCT id, email, phone_number FROM person),
+     gone AS (
+       SELECT id FROM p WHERE email IN (SELECT email FROM p WHERE email IS NOT NULL GROUP BY email HAVING count(DISTINCT id) > 1)
+       UNION
+       SELECT id FROM p WHERE phone_number IN (
+         SELECT phone_number FROM p WHERE phone_number IS NOT NULL GROUP BY phone_number HAVING count(DISTINCT id) > 1))
+SELECT DISTINCT 'person' AS table_name, id AS row_id, 'deleted' AS action FROM gone
+UNION SELECT DISTINCT 'person_album', id, 'deleted' FROM person_album WHERE person_id IN (SELECT id FROM gone)
+UNION SELECT DISTINCT 'person_playlist', id, 'deleted' FROM person_playlist WHERE person_id IN (SELECT id FROM gone)
+"""
+
+DELETE_GENRES_SET_NULL_SQL = """
+WITH g AS (SELECT DISTINCT id, lower(regexp_replace(genre_name, '^\\s+|\\s+$', '', 'g')) AS name
+           FROM genre WHERE genre_name IS NOT NULL AND id IS NOT NULL),
+     gone AS (SELECT id FROM g WHERE id > (SELECT min(id) FROM g AS h WHERE h.name = g.name))
+SELECT DISTINCT 'genre' AS table_name, id AS row_id, 'deleted' AS action FROM gone
+UNION SELECT DISTINCT 'song', id, 'set_null' FROM song WHERE genre_id IN (SELECT id FROM gone)
+"""
+
+PURGE_ORPHAN_LINKS_SQL = """
+SELECT DISTINCT table_name, row_id, 'deleted' AS action FROM (
+  SELECT 'person_playlist' AS table_name, id AS row_id FROM person_playlist
+   WHERE person_id NOT IN (SELECT id FROM person WHERE id IS NOT NULL)
+      OR playlist_id NOT IN (SELECT id FROM playlist WHERE id IS NOT NULL)
+  UNION ALL SELECT 'person_album', id FROM person_album
+   WHERE person_id NOT IN (SELECT id FROM person WHERE id IS NOT NULL)
+      OR album_id NOT IN (SELECT id FROM album WHERE id IS NOT NULL)
+  UNION ALL SELECT 'song_playlist', id FROM song_playlist
+   WHERE song_id NOT IN (SELECT id FROM song WHERE id IS NOT NULL)
+      OR playlist_id NOT IN (SELECT id FROM playlist WHERE id IS NOT NULL)
+  UNION ALL SELECT 'song_artist', id FROM song_artist
+   WHERE song_id NOT IN (SELECT id FROM song WHERE id IS NOT NULL)
+      OR artist_id NOT IN (SELECT id FROM artist WHERE id IS NOT NULL)
+  UNION ALL SELECT 'album_artist', id FROM album_artist
+   WHERE album_id NOT IN (SELECT id FROM album WHERE id IS NOT NULL)
+      OR artist_id NOT IN (SELECT id FROM artist WHERE id IS NOT NULL))
+"""
+
+REKEY_GENRES_CASCADE_SQL = """
+WITH ids AS (SELECT DISTINCT id FROM genre WHERE id IS NOT NULL),
+     m AS (SELECT id AS old_id, (SELECT max(id) FROM genre) + row_number() OVER (ORDER BY id) AS new_id FROM ids)
+SELECT DISTINCT 'genre' AS table_name, g.id AS row_id, 'id' AS column, g.id AS old_value, m.new_id AS new_value
+FROM genre g JOIN m ON g.id = m.old_id
+UNION
+SELECT DISTINCT 'song', s.id, 'genre_id', s.genre_id, m.new_id FROM song s JOIN m ON s.genre_id = m.old_id
+"""
+
+STREAM_SONG_POPULARITY_SQL = """
+WITH sp AS (SELECT DISTINCT ON (id) * FROM song_playlist)
+SELECT song_id, CAST(count(playlist_id) AS BIGINT) AS entries FROM sp WHERE song_id IS NOT NULL GROUP BY song_id
+"""
+
+STREAM_ORPHAN_LINKS_SQL = """
+SELECT DISTINCT 'song_playlist' AS table_name, 'foreign_key:song_id' AS rule, id AS row_id FROM song_playlist
+WHERE song_id IS NOT NULL AND song_id NOT IN (SELECT id FROM song WHERE id IS NOT NULL)
+UNION
+SELECT DISTINCT 'song_playlist', 'foreign_key:playlist_id', id FROM song_playlist
+WHERE playlist_id IS NOT NULL AND playlist_id NOT IN (SELECT id FROM playlist WHERE id IS NOT NULL)
+"""
+
+DEDUPE_SNAPSHOT_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, CAST((SELECT count(*) FROM {t}) AS BIGINT) AS rows_in, "
+    f"CAST((SELECT count(*) FROM (SELECT DISTINCT * FROM {t})) AS BIGINT) AS rows_out"
+    for t in ("person", "playlist", "genre", "album", "song", "artist", "person_playlist",
+              "person_album", "song_playlist", "song_artist", "album_artist")
+)
+
+SEED_GENRES_IF_EMPTY_SQL = "SELECT id, genre_name FROM genre"
