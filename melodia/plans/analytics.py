@@ -593,8 +593,9 @@ def album_size_rank(cat: MusicCatalog, per_album: bool = False) -> DataFrame:
 
     ``per_album=False``: one row per album song, ranked among all song rows
     (sizes 3, 2, 2 give ranks 1, 4, 4).  The rank weighs each album by its size
-    in the histogram, and the per-song rows are produced by expanding each
-    ranked album row, so songs are never shuffled a second time.
+    in the histogram; the ranked albums then meet the songs through a
+    skew-safe join, so an album with a huge number of songs is spread over
+    many tasks.
     ``per_album=True``: one row per album (ranks 1, 2, 2).
     """
     counts = (
@@ -610,12 +611,10 @@ def album_size_rank(cat: MusicCatalog, per_album: bool = False) -> DataFrame:
             "album_name", F.col("song_count").cast("bigint"), "album_rank"
         )
     ranked = rank_by_score(sized, "song_count", "album_rank", weight="song_count")
-    return ranked.select(
-        "album_name",
-        F.col("song_count").cast("bigint").alias("song_count"),
-        "album_rank",
-        F.explode(F.sequence(F.lit(1), F.col("song_count").cast("int"))).alias("_n"),
-    ).drop("_n")
+    songs = cat.table("song").where(F.col("album_id").isNotNull()).select("album_id")
+    return skewed_join(songs, ranked, "album_id").select(
+        "album_name", F.col("song_count").cast("bigint").alias("song_count"), "album_rank"
+    )
 
 
 def album_size_rank_per_album(cat: MusicCatalog) -> DataFrame:
