@@ -595,3 +595,58 @@ DEDUPE_SNAPSHOT_SQL = " UNION ALL ".join(
 )
 
 SEED_GENRES_IF_EMPTY_SQL = "SELECT id, genre_name FROM genre"
+
+FLATTEN_NESTED_ALBUMS_SQL = """
+WITH sa AS (SELECT DISTINCT ON (id) * FROM song_artist),
+     s AS (SELECT DISTINCT ON (id) * FROM song)
+SELECT sa.song_id, sa.artist_id FROM sa JOIN s ON sa.song_id = s.id
+WHERE s.album_id IN (SELECT id FROM album)
+"""
+
+FLATTEN_NESTED_PERSONS_SQL = """
+WITH pp AS (SELECT DISTINCT ON (id) * FROM person_playlist)
+SELECT person_id, playlist_id FROM pp
+WHERE person_id IN (SELECT id FROM person) AND playlist_id IN (SELECT id FROM playlist)
+"""
+
+
+def _ingest_sql(table: str) -> str:
+    from melodia import schema
+
+    broken = " OR ".join(["id IS NULL"] + [f"{c} IS NULL" for c in schema.required_columns(table)])
+    return (
+        f"SELECT '{table}' AS table_name, "
+        f"CAST(count(*) FILTER (WHERE NOT ({broken})) AS BIGINT) AS accepted, "
+        f"CAST(count(*) FILTER (WHERE {broken}) AS BIGINT) AS quarantined "
+        f"FROM (SELECT DISTINCT * FROM {table})"
+    )
+
+
+STREAM_CATALOG_INGEST_SQL = " UNION ALL ".join(
+    _ingest_sql(t)
+    for t in ("person", "playlist", "genre", "album", "song", "artist", "person_playlist",
+              "person_album", "song_playlist", "song_artist", "album_artist")
+)
+
+LOAD_CATALOG_SNAPSHOT_SQL = (
+    "WITH r AS (SELECT table_name, count(*) AS n FROM ("
+    + integrity.INTEGRITY_REPORT_SQL
+    + ") GROUP BY table_name) "
+    + " UNION ALL ".join(
+        f"SELECT '{t}' AS table_name, CAST(count(*) AS BIGINT) AS rows_read, CAST(count(*) AS BIGINT) AS rows_written, "
+        f"CAST(coalesce((SELECT n FROM r WHERE table_name = '{t}'), 0) AS BIGINT) AS violations FROM {t}"
+        for t in ("person", "playlist", "genre", "album", "song", "artist", "person_playlist",
+                  "person_album", "song_playlist", "song_artist", "album_artist")
+    )
+)
+
+REKEY_ALBUMS_CASCADE_SQL = """
+WITH ids AS (SELECT DISTINCT id FROM album WHERE id IS NOT NULL
+             AND id NOT IN (SELECT album_id FROM album_artist WHERE album_id IS NOT NULL)
+             AND id NOT IN (SELECT album_id FROM person_album WHERE album_id IS NOT NULL)),
+     m AS (SELECT id AS old_id, (SELECT max(id) FROM album) + row_number() OVER (ORDER BY id) AS new_id FROM ids)
+SELECT DISTINCT 'album' AS table_name, a.id AS row_id, 'id' AS column, a.id AS old_value, m.new_id AS new_value
+FROM album a JOIN m ON a.id = m.old_id
+UNION
+SELECT DISTINCT 'song', s.id, 'album_id', s.album_id, m.new_id FROM song s JOIN m ON s.album_id = m.old_id
+"""

@@ -11,7 +11,8 @@ from melodia import jobs, schema
 NAMES = [
     "blocking_references", "delete_artists_cascade", "delete_albums_cascade", "delete_persons_cascade",
     "delete_genres_set_null", "purge_orphan_links", "rekey_genres_cascade", "stream_song_popularity",
-    "stream_orphan_links", "dedupe_snapshot", "seed_genres_if_empty",
+    "stream_orphan_links", "dedupe_snapshot", "seed_genres_if_empty", "flatten_nested_albums",
+    "flatten_nested_persons", "stream_catalog_ingest", "load_catalog_snapshot", "rekey_albums_cascade",
 ]
 
 
