@@ -65,11 +65,11 @@ def audit_primary_keys(cat: MusicCatalog) -> DataFrame:
     more rows (``repeated_id``)."""
     frames = []
     for table in cat.names:
-        raw = cat.raw(table).select("id")
-        null_ids = raw.where(F.col("id").isNull()).limit(1)
-        frames.append(_finding(null_ids, table, "null_id", F.lit(None)))
-        repeated = raw.where(F.col("id").isNotNull()).groupBy("id").count().where(F.col("count") > 1)
-        frames.append(_finding(repeated, table, "repeated_id"))
+        # One counting pass per table: the NULL id forms its own group.
+        counts = cat.raw(table).groupBy("id").count()
+        offenders = counts.where(F.col("id").isNull() | (F.col("count") > 1))
+        rule = F.when(F.col("id").isNull(), F.lit("null_id")).otherwise(F.lit("repeated_id"))
+        frames.append(_finding(offenders, table, rule))
     return _union(frames).distinct()
 
 
