@@ -7,6 +7,10 @@ aggregation (bounded: at most ``hot_limit`` keys, so broadcasting them is
 safe).  Rows of hot keys are spread over ``buckets`` salts by a hash of the row,
 and the matching rows of the small-per-key side are copied once per salt.  Other
 keys keep salt 0 and join as usual.  The result is exactly the plain join.
+
+When the small side has at most ``broadcast_rows`` rows (counted first, the
+count stopping as soon as the bound is passed), it is broadcast instead: the
+large side is then not shuffled at all and skew cannot arise.
 """
 
 from __future__ import annotations
@@ -16,6 +20,8 @@ from pyspark.sql import functions as F
 
 HOT_LIMIT = 64
 BUCKETS = 32
+# A small side of at most this many rows is broadcast (checked by counting it).
+BROADCAST_ROWS = 2_000_000
 
 
 def hot_keys(df: DataFrame, key: str, hot_limit: int = HOT_LIMIT) -> DataFrame:
@@ -37,6 +43,7 @@ def skewed_join(
     how: str = "inner",
     hot_limit: int = HOT_LIMIT,
     buckets: int = BUCKETS,
+    broadcast_rows: int = BROADCAST_ROWS,
 ) -> DataFrame:
     """``big.join(small, on, how)`` for a ``big`` side whose key may be skewed.
 
@@ -46,6 +53,8 @@ def skewed_join(
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"skewed_join does not support how={how!r}")
+    if broadcast_rows and small.limit(broadcast_rows + 1).count() <= broadcast_rows:
+        return big.join(F.broadcast(small), on=on, how=how)
     hot = F.broadcast(hot_keys(big, on, hot_limit).withColumn("_hot", F.lit(True)))
     big_cols = big.columns
     salted_big = big.join(hot, on=on, how="left").withColumn(

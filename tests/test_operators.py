@@ -53,6 +53,8 @@ def test_skewed_join_equals_plain_join(spark):
     b = spark.createDataFrame(big, "id bigint, k bigint")
     s = spark.createDataFrame(small, "k bigint, v string")
     for how in ("inner", "left", "left_semi", "left_anti"):
-        got = sorted((tuple(r) for r in skewed_join(b, s, "k", how, hot_limit=2, buckets=5).collect()), key=repr)
+        got = sorted((tuple(r) for r in skewed_join(b, s, "k", how, hot_limit=2, buckets=5, broadcast_rows=0).collect()), key=repr)
+        small_path = sorted((tuple(r) for r in skewed_join(b, s, "k", how).collect()), key=repr)
+        assert small_path == got, how
         exp = sorted((tuple(r) for r in b.join(s, "k", how).select(*skewed_join(b, s, "k", how).columns).collect()), key=repr)
         assert got == exp, how
