@@ -29,9 +29,6 @@ from melodia import schema
 from melodia.catalog import MusicCatalog
 from melodia.operators.joins import skewed_join
 
-AUDIT_COLUMNS = ("table_name", "rule", "row_id")
-
-
 def _finding(df: DataFrame, table: str, rule, row_id="id") -> DataFrame:
     rule_col = F.lit(rule) if isinstance(rule, str) else rule
     id_col = F.col(row_id) if isinstance(row_id, str) else row_id
@@ -40,7 +37,7 @@ def _finding(df: DataFrame, table: str, rule, row_id="id") -> DataFrame:
     )
 
 
-def _union(frames: list[DataFrame], spark=None) -> DataFrame:
+def _union(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 

@@ -245,3 +245,42 @@ def write_tables(tables: dict[str, DataFrame], folder: str) -> None:
         if name in tables:
             write_table(tables[name], folder, name)
     write_marker(spark, folder)
+
+
+# --------------------------------------------------------------------------- any relationship
+
+
+def _element(cat: MusicCatalog, target: str) -> tuple[DataFrame, list[str]]:
+    """Target rows (each id once) with their non-binary columns."""
+    cols = [c.name for c in schema.TABLES[target] if c.name != "id" and c.dtype.simpleString() != "binary"]
+    return cat.table(target, *cols), ["id", *cols]
+
+
+def nest_related(cat: MusicCatalog, table: str, relation: str) -> DataFrame:
+    """Each row of ``table`` (id once) with its related rows along ``relation``.
+
+    Many-valued relationships give an array of the related rows' non-binary
+    columns, one element per link row to an existing target (a pair linked
+    twice appears twice), sorted by target id; no related row gives an empty
+    array.  ``song.genre`` and ``song.album`` give one struct, or NULL.
+    """
+    rel = schema.relationship(table, relation)
+    targets, cols = _element(cat, rel.target)
+    element = F.struct(*[F.col(c) for c in cols])
+    parents = cat.ids(table)
+    if rel.via == "fk":
+        refs = cat.table(table, rel.key).select("id", F.col(rel.key).alias("_ref"))
+        found = targets.select(F.col("id").alias("_ref"), element.alias(relation))
+        return refs.join(found, "_ref", "left").select("id", relation)
+    if rel.via is None:
+        children = targets.where(F.col(rel.key).isNotNull()).select(F.col(rel.key).alias("_parent"), element.alias("_e"))
+    else:
+        links = cat.table(rel.via).where(F.col(rel.key).isNotNull()).select(
+            F.col(rel.key).alias("_parent"), F.col(rel.other_key).alias("id")
+        )
+        children = links.join(targets, "id").select("_parent", element.alias("_e"))
+    grouped = children.groupBy("_parent").agg(F.array_sort(F.collect_list("_e")).alias(relation))
+    element_type = targets.select(element.alias("e")).schema["e"].dataType.simpleString()
+    return parents.join(grouped.withColumnRenamed("_parent", "id"), "id", "left").select(
+        "id", _or_empty(relation, element_type)
+    )

@@ -200,3 +200,46 @@ def foreign_keys_from(child: str) -> list[ForeignKey]:
 
 def foreign_keys_to(parent: str) -> list[ForeignKey]:
     return [fk for fk in FOREIGN_KEYS if fk.parent == parent]
+
+
+@dataclass(frozen=True)
+class Relationship:
+    """A navigable relationship from ``table`` to ``target`` rows.
+
+    ``via`` is a link table (many-to-many), or None when the target rows hold
+    ``key`` pointing at the table (one-to-many), or ``"fk"`` when the table
+    itself holds ``key`` pointing at one target row (many-to-one).
+    """
+
+    table: str
+    name: str
+    via: str | None
+    key: str
+    other_key: str | None
+    target: str
+
+
+# The fourteen navigable relationships between catalog rows.
+RELATIONSHIPS: tuple[Relationship, ...] = (
+    Relationship("person", "playlists", "person_playlist", "person_id", "playlist_id", "playlist"),
+    Relationship("playlist", "persons", "person_playlist", "playlist_id", "person_id", "person"),
+    Relationship("person", "albums", "person_album", "person_id", "album_id", "album"),
+    Relationship("album", "persons", "person_album", "album_id", "person_id", "person"),
+    Relationship("song", "playlists", "song_playlist", "song_id", "playlist_id", "playlist"),
+    Relationship("playlist", "songs", "song_playlist", "playlist_id", "song_id", "song"),
+    Relationship("song", "artists", "song_artist", "song_id", "artist_id", "artist"),
+    Relationship("artist", "songs", "song_artist", "artist_id", "song_id", "song"),
+    Relationship("album", "artists", "album_artist", "album_id", "artist_id", "artist"),
+    Relationship("artist", "albums", "album_artist", "artist_id", "album_id", "album"),
+    Relationship("genre", "songs", None, "genre_id", None, "song"),
+    Relationship("album", "songs", None, "album_id", None, "song"),
+    Relationship("song", "genre", "fk", "genre_id", None, "genre"),
+    Relationship("song", "album", "fk", "album_id", None, "album"),
+)
+
+
+def relationship(table: str, name: str) -> Relationship:
+    for rel in RELATIONSHIPS:
+        if rel.table == table and rel.name == name:
+            return rel
+    raise ValueError(f"{table} has no relationship {name!r}")

@@ -129,3 +129,21 @@ def test_flatten_persons_round_trip(edge):
         edge.raw("song_playlist"), ["id", "song_id", "playlist_id"])
     assert bag(tables["person_album"], ["id", "person_id", "album_id"]) == bag(
         edge.raw("person_album"), ["id", "person_id", "album_id"])
+
+
+def test_nest_related_every_relationship(spark, edge):
+    from melodia import schema as S
+
+    for rel in S.RELATIONSHIPS:
+        rows = {r.id: r[rel.name] for r in nesting.nest_related(edge, rel.table, rel.name).collect()}
+        assert set(rows) == {r.id for r in edge.raw(rel.table).select("id").collect()}, rel.name
+    person_lists = {r.id: [p.id for p in r.playlists] for r in nesting.nest_related(edge, "person", "playlists").collect()}
+    assert person_lists == {1: [1, 2, 5], 2: [3], 3: [5], 4: [4], 5: []}
+    playlist_songs = {r.id: [s.id for s in r.songs] for r in nesting.nest_related(edge, "playlist", "songs").collect()}
+    assert playlist_songs[5] == [1, 1, 3, 5] and playlist_songs[4] == []
+    genre_songs = {r.id: [s.id for s in r.songs] for r in nesting.nest_related(edge, "genre", "songs").collect()}
+    assert genre_songs == {1: [1, 3, 4], 2: [5], 3: [2, 6, 8], 4: []}
+    song_genre = {r.id: r.genre for r in nesting.nest_related(edge, "song", "genre").collect()}
+    assert song_genre[7] is None and song_genre[5].genre_name == "Транс"
+    artist_albums = {r.id: [a.id for a in r.albums] for r in nesting.nest_related(edge, "artist", "albums").collect()}
+    assert artist_albums == {1: [1, 3], 2: [2, 3], 3: [2], 4: []}
