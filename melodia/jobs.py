@@ -110,6 +110,14 @@ def catalog_row_counts(spark, path):
     return analytics.catalog_row_counts(_cat(spark, path))
 
 
+def artist_reach(spark, path):
+    return analytics.artist_reach(_cat(spark, path))
+
+
+def genre_release_trend(spark, path):
+    return analytics.genre_release_trend(_cat(spark, path))
+
+
 # ----------------------------------------------------------------------------- integrity
 
 

@@ -837,3 +837,90 @@ WITH g AS (SELECT DISTINCT id, lower(regexp_replace(genre_name, '^\\s+|\\s+$', '
            FROM genre WHERE genre_name IS NOT NULL AND id IS NOT NULL)
 SELECT name, list_sort(list(id)) AS genre_ids, CAST(count(*) AS BIGINT) AS ids FROM g GROUP BY name HAVING count(*) >= 2
 """
+
+
+# --------------------------------------------------------------------------- further catalog analytics
+
+
+def artist_reach(cat: MusicCatalog) -> DataFrame:
+    """Per existing artist: distinct listeners (people owning a playlist that holds one of
+    the artist's credited songs) and a rank by that reach (ties share, gaps follow).
+
+    Credits meet entries per song, entries meet owners per playlist, and the
+    (artist, listener) pairs are de-duplicated on both columns at once, so a
+    hugely credited artist is spread over many tasks; only the per-artist
+    counts are then aggregated map-side.
+    """
+    artists = cat.table("artist", "artist_name").select(F.col("id").alias("artist_id"), "artist_name")
+    credits = (
+        cat.raw("song_artist")
+        .where("song_id IS NOT NULL AND artist_id IS NOT NULL")
+        .select("song_id", "artist_id")
+        .distinct()
+        .join(artists.select("artist_id"), "artist_id", "left_semi")
+    )
+    entries = cat.raw("song_playlist").where("song_id IS NOT NULL AND playlist_id IS NOT NULL").select(
+        "song_id", "playlist_id"
+    ).distinct()
+    owners = cat.raw("person_playlist").where("person_id IS NOT NULL AND playlist_id IS NOT NULL").select(
+        "playlist_id", "person_id"
+    ).distinct()
+    listeners = (
+        skewed_join(entries, owners, "playlist_id")
+        .select("song_id", "person_id")
+        .distinct()
+        .join(credits, "song_id")
+        .select("artist_id", "person_id")
+        .distinct()
+        .groupBy("artist_id")
+        .agg(F.count(F.lit(1)).cast("bigint").alias("listeners"))
+    )
+    return rank_by_score(artists.join(listeners, "artist_id"), "listeners", "reach_rank").select(
+        "artist_id", "artist_name", "listeners", "reach_rank"
+    )
+
+
+ARTIST_REACH_SQL = """
+WITH a AS (SELECT DISTINCT ON (id) * FROM artist),
+     r AS (SELECT sa.artist_id, count(DISTINCT pp.person_id) AS listeners
+           FROM song_artist sa JOIN song_playlist sp ON sa.song_id = sp.song_id
+                               JOIN person_playlist pp ON sp.playlist_id = pp.playlist_id
+           WHERE pp.person_id IS NOT NULL GROUP BY sa.artist_id)
+SELECT a.id AS artist_id, a.artist_name, CAST(r.listeners AS BIGINT) AS listeners,
+       CAST(rank() OVER (ORDER BY r.listeners DESC) AS BIGINT) AS reach_rank
+FROM a JOIN r ON a.id = r.artist_id
+"""
+
+
+def genre_release_trend(cat: MusicCatalog) -> DataFrame:
+    """Per genre name and release year of the song's album: songs and mean length.
+
+    Songs count once per id; songs without a known genre or a dated album are
+    left out.  Means are rounded half up to a microsecond.
+    """
+    genres = cat.table("genre", "genre_name").select(F.col("id").alias("genre_id"), "genre_name")
+    albums = cat.table("album", "drop_date").where("drop_date IS NOT NULL").select(
+        F.col("id").alias("album_id"), F.year("drop_date").alias("release_year")
+    )
+    songs = cat.table("song", "duration_us", "genre_id", "album_id")
+    return (
+        songs.join(genres, "genre_id")
+        .join(albums, "album_id")
+        .groupBy("genre_name", "release_year")
+        .agg(
+            F.count(F.lit(1)).cast("bigint").alias("songs"),
+            rounded_mean("duration_us").cast("bigint").alias("mean_duration_us"),
+        )
+    )
+
+
+GENRE_RELEASE_TREND_SQL = """
+WITH s AS (SELECT DISTINCT ON (id) * FROM song),
+     g AS (SELECT DISTINCT ON (id) * FROM genre),
+     a AS (SELECT DISTINCT ON (id) * FROM album WHERE drop_date IS NOT NULL)
+SELECT g.genre_name, CAST(year(a.drop_date) AS INTEGER) AS release_year, CAST(count(*) AS BIGINT) AS songs,
+       CAST((2 * sum(CAST(s.duration_us AS HUGEINT)) + count(s.duration_us)) // nullif(2 * count(s.duration_us), 0)
+            AS BIGINT) AS mean_duration_us
+FROM s JOIN g ON s.genre_id = g.id JOIN a ON s.album_id = a.id
+GROUP BY g.genre_name, year(a.drop_date)
+"""

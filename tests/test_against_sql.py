@@ -18,7 +18,8 @@ JOBS = [
     "listeners_by_contact", "top_artist_in_genre", "top_song_from_year", "playlist_stats_by_name",
     "song_popularity_rank", "long_song_totals", "long_song_totals_song_genre", "album_size_rank",
     "album_size_rank_per_album", "genre_duration_stats", "listener_genre_profile",
-    "favourite_album_popularity", "playlist_size_histogram", "derive_album_credits",
+    "favourite_album_popularity", "playlist_size_histogram", "derive_album_credits", "artist_reach",
+    "genre_release_trend",
 ]
 
 
