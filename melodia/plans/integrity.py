@@ -41,8 +41,7 @@ def _union(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
-def audit_not_null(cat: MusicCatalog) -> DataFrame:
-    """Rows with a NULL in a required non-key column: rule ``not_null:<column>``."""
+def _not_null_rows(cat: MusicCatalog) -> DataFrame:
     frames = []
     for table in schema.ENTITY_TABLES:
         if table not in cat:
@@ -54,12 +53,15 @@ def audit_not_null(cat: MusicCatalog) -> DataFrame:
         )
         offenders = cat.raw(table).where(any_null).select("id", F.explode(rules).alias("rule"))
         frames.append(_finding(offenders, table, F.col("rule")))
-    return _union(frames).distinct()
+    return _union(frames)
 
 
-def audit_primary_keys(cat: MusicCatalog) -> DataFrame:
-    """NULL ids (``null_id``, row_id NULL, once per table) and ids carried by two or
-    more rows (``repeated_id``)."""
+def audit_not_null(cat: MusicCatalog) -> DataFrame:
+    """Rows with a NULL in a required non-key column: rule ``not_null:<column>``."""
+    return _not_null_rows(cat).distinct()
+
+
+def _primary_key_rows(cat: MusicCatalog) -> DataFrame:
     frames = []
     for table in cat.names:
         # One counting pass per table: the NULL id forms its own group.
@@ -67,7 +69,13 @@ def audit_primary_keys(cat: MusicCatalog) -> DataFrame:
         offenders = counts.where(F.col("id").isNull() | (F.col("count") > 1))
         rule = F.when(F.col("id").isNull(), F.lit("null_id")).otherwise(F.lit("repeated_id"))
         frames.append(_finding(offenders, table, rule))
-    return _union(frames).distinct()
+    return _union(frames)
+
+
+def audit_primary_keys(cat: MusicCatalog) -> DataFrame:
+    """NULL ids (``null_id``, row_id NULL, once per table) and ids carried by two or
+    more rows (``repeated_id``)."""
+    return _primary_key_rows(cat).distinct()
 
 
 def _shared_values(people: DataFrame, keys: tuple[str, ...]) -> DataFrame:
@@ -130,24 +138,29 @@ def orphans(cat: MusicCatalog, fk: schema.ForeignKey) -> DataFrame:
     return child.join(missing, fk.column, "left_semi")
 
 
-def audit_foreign_keys(cat: MusicCatalog, tables=None) -> DataFrame:
-    """References to missing rows on the twelve foreign keys: ``foreign_key:<column>``."""
+def _foreign_key_rows(cat: MusicCatalog, tables=None) -> DataFrame:
     frames = [
         _finding(orphans(cat, fk), fk.child, f"foreign_key:{fk.column}")
         for fk in schema.FOREIGN_KEYS
         if (tables is None or fk.child in tables) and fk.child in cat and fk.parent in cat
     ]
-    return _union(frames).distinct()
+    return _union(frames)
+
+
+def audit_foreign_keys(cat: MusicCatalog, tables=None) -> DataFrame:
+    """References to missing rows on the twelve foreign keys: ``foreign_key:<column>``."""
+    return _foreign_key_rows(cat, tables).distinct()
 
 
 def integrity_report(cat: MusicCatalog, profile: str = schema.DEFAULT_PROFILE) -> DataFrame:
     """Every finding of every rule under ``profile``, one row per offending row and rule."""
+    # Findings are de-duplicated once, over the union.
     return _union(
         [
-            audit_not_null(cat),
-            audit_primary_keys(cat),
-            audit_checks(cat),
-            audit_foreign_keys(cat),
+            _not_null_rows(cat),
+            _primary_key_rows(cat),
+            _finding(cat.raw("artist").where(F.col("number_of_auditions") <= 0), "artist", "check:number_of_auditions"),
+            _foreign_key_rows(cat),
             audit_unique(cat, profile),
         ]
     ).distinct()
