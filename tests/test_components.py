@@ -2,7 +2,6 @@
 
 import random
 
-from pyspark.sql import functions as F
 
 from melodia.operators.components import connected_components
 from melodia.plans.graph import artist_collaboration_components

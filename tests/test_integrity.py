@@ -1,8 +1,5 @@
 """Planted faults and referential changes on the edge-case catalog, under both profiles."""
 
-import pytest
-from pyspark.sql import functions as F
-
 from melodia.plans import integrity as I
 from melodia.plans import mutations as M
 from tests.conftest import edge_rows, make_catalog

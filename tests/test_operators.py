@@ -2,7 +2,6 @@
 
 import random
 
-from pyspark.sql import functions as F
 
 from melodia.operators.ids import assign_dense_ids, next_id
 from melodia.operators.joins import skewed_join

@@ -2,7 +2,6 @@
 
 import os
 
-from pyspark.sql import functions as F
 
 from melodia import schema
 from melodia.catalog import read_catalog
