@@ -43,7 +43,7 @@ def skewed_join(
     how: str = "inner",
     hot_limit: int = HOT_LIMIT,
     buckets: int = BUCKETS,
-    broadcast_rows: int = BROADCAST_ROWS,
+    broadcast_rows: int | None = None,
 ) -> DataFrame:
     """``big.join(small, on, how)`` for a ``big`` side whose key may be skewed.
 
@@ -53,7 +53,8 @@ def skewed_join(
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"skewed_join does not support how={how!r}")
-    if broadcast_rows and small.limit(broadcast_rows + 1).count() <= broadcast_rows:
+    limit = BROADCAST_ROWS if broadcast_rows is None else broadcast_rows
+    if limit and small.limit(limit + 1).count() <= limit:
         return big.join(F.broadcast(small), on=on, how=how)
     hot = F.broadcast(hot_keys(big, on, hot_limit).withColumn("_hot", F.lit(True)))
     big_cols = big.columns
