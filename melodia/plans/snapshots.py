@@ -268,3 +268,24 @@ def append_catalog_batch(
     if not findings.isEmpty():
         return None, findings
     return merged, findings
+
+
+def _quarantine_sql() -> str:
+    from melodia.plans.integrity import INTEGRITY_REPORT_SQL
+
+    deduped = ", ".join(f"{t} AS (SELECT DISTINCT * FROM {t})" for t in schema.TABLE_NAMES)
+    parts = []
+    for t in schema.TABLE_NAMES:
+        flagged = (
+            f"coalesce(id IN (SELECT row_id FROM r WHERE table_name = '{t}' AND row_id IS NOT NULL), false) "
+            f"OR (id IS NULL AND EXISTS (SELECT 1 FROM r WHERE table_name = '{t}' AND rule = 'null_id'))"
+        )
+        parts.append(
+            f"SELECT '{t}' AS table_name, CAST(count(*) FILTER (WHERE NOT q) AS BIGINT) AS valid_rows, "
+            f"CAST(count(*) FILTER (WHERE q) AS BIGINT) AS quarantined_rows FROM (SELECT {flagged} AS q FROM {t})"
+        )
+    return f"WITH {deduped}, r AS ({INTEGRITY_REPORT_SQL}) " + " UNION ALL ".join(parts)
+
+
+# The quarantine counts in DuckDB SQL (default profile), over the raw tables registered as views.
+QUARANTINE_INVALID_ROWS_SQL = _quarantine_sql()

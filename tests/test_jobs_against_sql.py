@@ -7,6 +7,7 @@ import duckdb
 import pytest
 
 from melodia import jobs, schema
+from melodia.plans import snapshots
 
 NAMES = [
     "blocking_references", "delete_artists_cascade", "delete_albums_cascade", "delete_persons_cascade",
@@ -38,3 +39,11 @@ def test_job_matches_sql(spark, folder, name):
     got = as_bag(getattr(jobs, name)(spark, folder).collect())
     expected = as_bag(con.sql(getattr(jobs, name.upper() + "_SQL")).fetchall())
     assert got and got == expected
+
+
+def test_quarantine_matches_sql(spark, folder):
+    con = duckdb.connect()
+    for t in schema.TABLE_NAMES:
+        con.sql(f"CREATE VIEW {t} AS SELECT * FROM '{folder}/{t}.parquet'")
+    got = as_bag(jobs.quarantine_invalid_rows(spark, folder).collect())
+    assert got == as_bag(con.sql(snapshots.QUARANTINE_INVALID_ROWS_SQL).fetchall())
