@@ -35,3 +35,21 @@ def artist_collaboration_components(cat: MusicCatalog) -> DataFrame:
     return comps.join(sizes, "component").select(
         F.col("id").alias("artist_id"), F.col("component").alias("component_id"), "component_size"
     )
+
+
+# The same components in DuckDB SQL, by reachability over co-credit edges.
+ARTIST_COLLABORATION_COMPONENTS_SQL = """
+WITH RECURSIVE
+  a AS (SELECT DISTINCT id FROM artist WHERE id IS NOT NULL),
+  c AS (SELECT DISTINCT song_id, artist_id FROM song_artist
+        WHERE song_id IS NOT NULL AND artist_id IN (SELECT id FROM a)),
+  e AS (SELECT c1.artist_id AS u, c2.artist_id AS v FROM c c1 JOIN c c2 USING (song_id)),
+  reach(node, origin) AS (
+    SELECT id, id FROM a
+    UNION
+    SELECT e.v, reach.origin FROM reach JOIN e ON e.u = reach.node),
+  comp AS (SELECT node AS artist_id, min(origin) AS component_id FROM reach GROUP BY node)
+SELECT artist_id, component_id,
+       CAST(count(*) OVER (PARTITION BY component_id) AS BIGINT) AS component_size
+FROM comp
+"""

@@ -41,3 +41,21 @@ def test_artist_components_on_edge_catalog(edge):
     got = {r.artist_id: (r.component_id, r.component_size) for r in artist_collaboration_components(edge).collect()}
     # Song 1 credits artists 1 and 3, song 5 credits 2 and 3: one component {1, 2, 3}; Idle is alone.
     assert got == {1: (1, 3), 2: (1, 3), 3: (1, 3), 4: (4, 1)}
+
+
+def test_artist_components_match_sql(spark, data_root):
+    import os
+
+    import duckdb
+
+    from melodia import schema
+    from melodia.catalog import read_catalog
+    from melodia.plans.graph import ARTIST_COLLABORATION_COMPONENTS_SQL
+
+    for sf in ("sf0.01", "odd"):
+        folder = os.path.join(data_root, sf)
+        con = duckdb.connect()
+        for t in schema.TABLE_NAMES:
+            con.sql(f"CREATE VIEW {t} AS SELECT * FROM '{folder}/{t}.parquet'")
+        got = sorted(tuple(r) for r in artist_collaboration_components(read_catalog(spark, folder)).collect())
+        assert got == sorted(con.sql(ARTIST_COLLABORATION_COMPONENTS_SQL).fetchall())
