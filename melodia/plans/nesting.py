@@ -40,14 +40,14 @@ ARTIST_ELEMENT = "struct<id:bigint,artist_name:string>"
 def nest_album_songs(cat: MusicCatalog) -> DataFrame:
     """Each album with the list of its songs (id, song_name, duration_us), sorted by id."""
     songs = (
-        cat.table("song")
+        cat.table("song", "song_name", "duration_us", "album_id")
         .where("album_id IS NOT NULL")
         .groupBy("album_id")
         .agg(
             _sorted_list(F.struct("id", "song_name", "duration_us"), F.lit(True)).alias("songs")
         )
     )
-    albums = cat.table("album").select(F.col("id").alias("album_id"), "album_name")
+    albums = cat.table("album", "album_name").select(F.col("id").alias("album_id"), "album_name")
     return albums.join(songs, "album_id", "left").select(
         "album_id", "album_name", _or_empty("songs", SONG_ELEMENT)
     )
@@ -55,7 +55,7 @@ def nest_album_songs(cat: MusicCatalog) -> DataFrame:
 
 def nest_person_library(cat: MusicCatalog) -> DataFrame:
     """Each person with their playlists and favourite albums, one element per link row."""
-    playlists = cat.table("playlist").select(
+    playlists = cat.table("playlist", "playlist_name", "creation_date").select(
         F.col("id").alias("playlist_id"), "playlist_name", "creation_date"
     )
     owned = (
@@ -70,7 +70,9 @@ def nest_person_library(cat: MusicCatalog) -> DataFrame:
             ).alias("playlists")
         )
     )
-    albums = cat.table("album").select(F.col("id").alias("album_id"), "album_name", "drop_date")
+    albums = cat.table("album", "album_name", "drop_date").select(
+        F.col("id").alias("album_id"), "album_name", "drop_date"
+    )
     favourites = (
         cat.table("person_album")
         .where("person_id IS NOT NULL")
@@ -83,7 +85,7 @@ def nest_person_library(cat: MusicCatalog) -> DataFrame:
             )
         )
     )
-    people = cat.table("person").select(F.col("id").alias("person_id"), "full_name")
+    people = cat.table("person", "full_name").select(F.col("id").alias("person_id"), "full_name")
     return (
         people.join(owned, "person_id", "left")
         .join(favourites, "person_id", "left")
@@ -98,7 +100,7 @@ def nest_person_library(cat: MusicCatalog) -> DataFrame:
 
 def nest_song_credits(cat: MusicCatalog) -> DataFrame:
     """Each song with its credited artists (sorted by id), its genre and its album."""
-    artists = cat.table("artist").select(F.col("id").alias("artist_id"), "artist_name")
+    artists = cat.table("artist", "artist_name").select(F.col("id").alias("artist_id"), "artist_name")
     credits = cat.table("song_artist").where("song_id IS NOT NULL").select("song_id", "artist_id")
     per_song = (
         skewed_join(credits, artists, "artist_id")
@@ -107,13 +109,15 @@ def nest_song_credits(cat: MusicCatalog) -> DataFrame:
             _sorted_list(F.struct(F.col("artist_id").alias("id"), "artist_name"), F.lit(True)).alias("artists")
         )
     )
-    genres = cat.table("genre").select(
+    genres = cat.table("genre", "genre_name").select(
         F.col("id").alias("genre_id"), F.struct("id", "genre_name").alias("genre")
     )
-    albums = cat.table("album").select(
+    albums = cat.table("album", "album_name", "drop_date").select(
         F.col("id").alias("album_id"), F.struct("id", "album_name", "drop_date").alias("album")
     )
-    songs = cat.table("song").select(F.col("id").alias("song_id"), "song_name", "genre_id", "album_id")
+    songs = cat.table("song", "song_name", "genre_id", "album_id").select(
+        F.col("id").alias("song_id"), "song_name", "genre_id", "album_id"
+    )
     return (
         songs.join(per_song, "song_id", "left")
         .join(genres, "genre_id", "left")
