@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from melodia import schema
 from melodia.catalog import MusicCatalog
+from melodia.operators.joins import skewed_join
 from melodia.plans.integrity import blocking_references, orphans
 from melodia.sources.parquet import write_catalog, write_marker
 
@@ -106,8 +107,9 @@ def delete_rows(
             if fk.parent not in removed or child not in cat:
                 continue
             action = fk.delete_action(profile)
-            gone = removed[fk.parent].withColumnRenamed("id", fk.column)
-            hits = cat.raw(child).join(gone, fk.column, "left_semi").select("id")
+            gone = removed[fk.parent].withColumnRenamed("id", fk.column).distinct()
+            # A removed parent may be referenced by a large share of the child rows.
+            hits = skewed_join(cat.raw(child).select("id", fk.column), gone, fk.column, "left_semi").select("id")
             if action == "cascade":
                 removed[child] = hits if child not in removed else removed[child].unionByName(hits)
             elif action == "set_null":
