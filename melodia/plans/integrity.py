@@ -62,14 +62,16 @@ def audit_not_null(cat: MusicCatalog) -> DataFrame:
 
 
 def _primary_key_rows(cat: MusicCatalog) -> DataFrame:
-    frames = []
-    for table in cat.names:
-        # One counting pass per table: the NULL id forms its own group.
-        counts = cat.raw(table).groupBy("id").count()
-        offenders = counts.where(F.col("id").isNull() | (F.col("count") > 1))
-        rule = F.when(F.col("id").isNull(), F.lit("null_id")).otherwise(F.lit("repeated_id"))
-        frames.append(_finding(offenders, table, rule))
-    return _union(frames)
+    # The ids of all tables, tagged with their table, are counted in one
+    # aggregation; the NULL id of a table forms its own group.
+    ids = _union([cat.raw(t).select(F.lit(t).alias("table_name"), "id") for t in cat.names])
+    counts = ids.groupBy("table_name", "id").count()
+    offenders = counts.where(F.col("id").isNull() | (F.col("count") > 1))
+    return offenders.select(
+        "table_name",
+        F.when(F.col("id").isNull(), F.lit("null_id")).otherwise(F.lit("repeated_id")).alias("rule"),
+        F.col("id").cast("bigint").alias("row_id"),
+    )
 
 
 def audit_primary_keys(cat: MusicCatalog) -> DataFrame:
@@ -139,6 +141,8 @@ def orphans(cat: MusicCatalog, fk: schema.ForeignKey) -> DataFrame:
 
 
 def _foreign_key_rows(cat: MusicCatalog, tables=None) -> DataFrame:
+    # One orphan search per key: each parent's ids are small enough to be
+    # broadcast far more often than the union of all parents would be.
     frames = [
         _finding(orphans(cat, fk), fk.child, f"foreign_key:{fk.column}")
         for fk in schema.FOREIGN_KEYS
