@@ -143,3 +143,20 @@ def write_jdbc(cat: MusicCatalog, url: str, properties: dict) -> DataFrame:
         frames[table].write.jdbc(url, f'"{SOURCE_TABLES[table]}"', mode="append", properties=properties)
         rows.append((step, table, cat.raw(table).count()))
     return spark.createDataFrame(rows, "step int, table_name string, rows_written bigint")
+
+
+def import_catalog(spark: SparkSession, url: str, properties: dict, folder: str, partitions: int = 8) -> DataFrame:
+    """Import the operational tables into a new snapshot folder (marker last) and
+    return (table_name, row_count) as written."""
+    from functools import reduce
+
+    from melodia.catalog import read_catalog
+    from melodia.sources.parquet import write_catalog
+
+    write_catalog(read_jdbc(spark, url, properties, partitions), folder)
+    written = read_catalog(spark, folder)
+    parts = [
+        written.raw(t).agg(F.lit(t).alias("table_name"), F.count(F.lit(1)).cast("bigint").alias("row_count"))
+        for t in written.names
+    ]
+    return reduce(lambda a, b: a.unionByName(b), parts)
