@@ -134,16 +134,17 @@ def load_catalog_snapshot(spark: SparkSession, source: str, folder: str) -> Data
     return spark.read.parquet(f"{folder}/_load_report.parquet")
 
 
-def seed_genres_if_empty(genre: DataFrame, names=schema.GENRES) -> DataFrame:
-    """The genre table unchanged if it has any row, else the fixed list with ids 1, 2, ...
+def seed_if_empty(target: DataFrame, rows: DataFrame) -> DataFrame:
+    """``target`` unchanged if it has any row, else ``rows``.  Only the first row
+    of ``target`` is read to decide; running it twice equals running it once."""
+    return target if not target.isEmpty() else rows
 
-    Running it twice gives the same table as running it once.
-    """
+
+def seed_genres_if_empty(genre: DataFrame, names=schema.GENRES) -> DataFrame:
+    """The genre table unchanged if it has any row, else the fixed list with ids 1, 2, ..."""
     spark = genre.sparkSession
-    if not genre.isEmpty():
-        return genre
-    rows = [(i + 1, n) for i, n in enumerate(names)]
-    return spark.createDataFrame(rows, "id bigint, genre_name string")
+    fixed = spark.createDataFrame([(i + 1, n) for i, n in enumerate(names)], "id bigint, genre_name string")
+    return seed_if_empty(genre, fixed)
 
 
 def write_genres_if_empty(spark: SparkSession, folder: str, names=schema.GENRES) -> DataFrame:
