@@ -94,37 +94,48 @@ def _shared_values(people: DataFrame, keys: tuple[str, ...]) -> DataFrame:
     return keyed.join(shared, "_key", "left_semi").select("id")
 
 
+def _unique_rows(cat: MusicCatalog, profile: str) -> DataFrame:
+    """Findings for every unique key the profile declares on ``person``."""
+    people = cat.raw("person")
+    return _union(
+        [
+            _finding(_shared_values(people, key), "person", "unique:" + ",".join(key))
+            for key in schema.UNIQUE_KEYS[schema.check_profile(profile)]
+        ]
+    )
+
+
 def audit_unique_contacts(cat: MusicCatalog) -> DataFrame:
     """People sharing an email (``unique:email``) or a phone number
     (``unique:phone_number``) with another person; values compare exactly."""
-    people = cat.raw("person")
-    frames = [
-        _finding(_shared_values(people, (c,)), "person", f"unique:{c}") for c in ("email", "phone_number")
-    ]
-    return _union(frames).distinct()
+    return _unique_rows(cat, "migration").distinct()
 
 
 def audit_unique_contact_pairs(cat: MusicCatalog) -> DataFrame:
     """People sharing both phone number and email with another person
     (``unique:phone_number,email``)."""
-    return _finding(
-        _shared_values(cat.raw("person"), ("phone_number", "email")),
-        "person",
-        "unique:phone_number,email",
-    ).distinct()
+    return _unique_rows(cat, "ddl").distinct()
 
 
 def audit_unique(cat: MusicCatalog, profile: str = schema.DEFAULT_PROFILE) -> DataFrame:
     """Unique-key findings under a profile."""
-    if schema.check_profile(profile) == "migration":
-        return audit_unique_contacts(cat)
-    return audit_unique_contact_pairs(cat)
+    return _unique_rows(cat, profile).distinct()
+
+
+def _check_rows(cat: MusicCatalog) -> DataFrame:
+    # Each declared check is "column > 0"; a NULL passes, as in SQL.
+    return _union(
+        [
+            _finding(cat.raw(table).where(F.col(column) <= 0), table, f"check:{column}")
+            for table, column in schema.CHECKS
+            if table in cat
+        ]
+    )
 
 
 def audit_checks(cat: MusicCatalog) -> DataFrame:
     """Artists whose play count is zero or negative (a NULL count passes)."""
-    bad = cat.raw("artist").where(F.col("number_of_auditions") <= 0)
-    return _finding(bad, "artist", "check:number_of_auditions").distinct()
+    return _check_rows(cat).distinct()
 
 
 def orphans(cat: MusicCatalog, fk: schema.ForeignKey) -> DataFrame:
@@ -163,9 +174,9 @@ def integrity_report(cat: MusicCatalog, profile: str = schema.DEFAULT_PROFILE) -
         [
             _not_null_rows(cat),
             _primary_key_rows(cat),
-            _finding(cat.raw("artist").where(F.col("number_of_auditions") <= 0), "artist", "check:number_of_auditions"),
+            _check_rows(cat),
             _foreign_key_rows(cat),
-            audit_unique(cat, profile),
+            _unique_rows(cat, profile),
         ]
     ).distinct()
 
