@@ -96,3 +96,19 @@ def test_floyd_sample_distinct_and_bounded(spark):
     assert all(sorted(r.s) == [0, 1, 2] for r in tiny)
     counts = Counter(v for r in out for v in r.s)
     assert min(counts.values()) > 0.6 * max(counts.values())  # roughly uniform
+
+
+def test_more_generators_ignore_layout(spark, small):
+    def rows(df):
+        return sorted(map(tuple, df.collect()), key=repr)
+
+    lists = small["playlist"].select("id")
+    songs = small["song"].select("id")
+    a = G.gen_playlist_songs(lists.repartition(1), songs.repartition(1), seed=9)
+    b = G.gen_playlist_songs(lists.repartition(5), songs.repartition(3), seed=9)
+    assert rows(a) == rows(b)
+    owned = G.gen_albums(small["artist"], small["genre"], seed=9)
+    s1 = G.gen_songs(owned.repartition(1), small["genre"].repartition(1), seed=9)
+    s2 = G.gen_songs(owned.repartition(6), small["genre"].repartition(2), seed=9)
+    assert rows(s1) == rows(s2)
+    assert rows(G.gen_persons(spark, 50, seed=9)) == rows(G.gen_persons(spark, 50, seed=9).repartition(4))

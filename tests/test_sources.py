@@ -57,3 +57,20 @@ def test_append_batch_accepts_and_rejects(spark, edge):
     merged, findings = append_catalog_batch(edge, bad)
     assert merged is None
     assert [tuple(r) for r in findings.collect()] == [("song_playlist", "foreign_key:song_id", 13)]
+
+
+def test_read_name_pool_keeps_file_order_across_splits(spark, scratch):
+    path = os.path.join(scratch, "many.txt")
+    # Made-up titles, one per line, numbered so the order can be checked.
+    with open(path, "w", encoding="utf-8", newline="") as f:
+        for i in range(1, 20001):
+            f.write(f'"title {i:05d}"\n')
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "16k")
+    try:
+        df = read_name_pool(spark, path)
+        rows = df.orderBy("line_no").collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    assert [r.line_no for r in rows] == list(range(1, 20001))
+    assert [r.title for r in rows] == [f"title {i:05d}" for i in range(1, 20001)]
