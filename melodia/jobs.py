@@ -118,6 +118,10 @@ def genre_release_trend(spark, path):
     return analytics.genre_release_trend(_cat(spark, path))
 
 
+def listener_activity_by_year(spark, path):
+    return analytics.listener_activity_by_year(_cat(spark, path))
+
+
 # ----------------------------------------------------------------------------- integrity
 
 

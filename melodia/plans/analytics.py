@@ -924,3 +924,47 @@ SELECT g.genre_name, CAST(year(a.drop_date) AS INTEGER) AS release_year, CAST(co
 FROM s JOIN g ON s.genre_id = g.id JOIN a ON s.album_id = a.id
 GROUP BY g.genre_name, year(a.drop_date)
 """
+
+
+def listener_activity_by_year(cat: MusicCatalog) -> DataFrame:
+    """Per existing person and creation year of the existing playlists they own:
+    playlists (distinct ids) and entries in them (each link id once; an entry of
+    a playlist counts for every owner).  Follows listener activity over time."""
+    people = cat.ids("person").withColumnRenamed("id", "person_id")
+    playlists = cat.table("playlist", "creation_date").where("creation_date IS NOT NULL").select(
+        F.col("id").alias("playlist_id"), F.year("creation_date").alias("year")
+    )
+    owned = (
+        cat.raw("person_playlist")
+        .select("person_id", "playlist_id")
+        .join(people, "person_id", "left_semi")
+        .distinct()
+        .join(playlists, "playlist_id")
+    )
+    sizes = (
+        cat.table("song_playlist")
+        .where("playlist_id IS NOT NULL")
+        .groupBy("playlist_id")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    return (
+        owned.join(sizes, "playlist_id", "left")
+        .groupBy("person_id", "year")
+        .agg(
+            F.count(F.lit(1)).cast("bigint").alias("playlists"),
+            F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("entries"),
+        )
+    )
+
+
+LISTENER_ACTIVITY_BY_YEAR_SQL = """
+WITH pl AS (SELECT DISTINCT ON (id) * FROM playlist WHERE creation_date IS NOT NULL),
+     sp AS (SELECT DISTINCT ON (id) * FROM song_playlist),
+     o AS (SELECT DISTINCT person_id, playlist_id FROM person_playlist
+           WHERE person_id IN (SELECT id FROM person)),
+     sizes AS (SELECT playlist_id, count(*) AS n FROM sp WHERE playlist_id IS NOT NULL GROUP BY playlist_id)
+SELECT o.person_id, CAST(year(pl.creation_date) AS INTEGER) AS year, CAST(count(*) AS BIGINT) AS playlists,
+       CAST(coalesce(sum(sizes.n), 0) AS BIGINT) AS entries
+FROM o JOIN pl ON o.playlist_id = pl.id LEFT JOIN sizes ON sizes.playlist_id = o.playlist_id
+GROUP BY o.person_id, year(pl.creation_date)
+"""
