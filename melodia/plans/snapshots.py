@@ -193,10 +193,17 @@ def _table_exists(spark: SparkSession, database: str, name: str) -> bool:
     return spark.catalog.tableExists(f"{database}.{name}")
 
 
+# Databases this process created; only their tables may be dropped here.
+_CREATED_DATABASES: set[str] = set()
+
+
 def register_catalog_tables(cat: MusicCatalog, database: str, location: str) -> None:
-    """Save the catalog as tables of a Spark database stored under ``location``."""
+    """Save the catalog as tables of a new Spark database stored under ``location``."""
     spark = next(iter(cat.tables.values())).sparkSession
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{location}'")
+    if spark.catalog.databaseExists(database):
+        raise RuntimeError(f"database {database} already exists")
+    spark.sql(f"CREATE DATABASE `{database}` LOCATION '{location}'")
+    _CREATED_DATABASES.add(database)
     for name in schema.CREATE_ORDER:
         if name in cat:
             cat.raw(name).write.format("parquet").saveAsTable(f"`{database}`.`{name}`")
@@ -207,7 +214,11 @@ def drop_catalog_schema(spark: SparkSession, database: str) -> DataFrame:
 
     Spark removes each managed table's data and metadata.  A missing table is
     skipped; each dropped table is reported with its step in the drop order.
+    Only databases created by :func:`register_catalog_tables` in this process
+    are accepted, so nothing this job did not make is ever removed.
     """
+    if database not in _CREATED_DATABASES:
+        raise PermissionError(f"database {database} was not created by this process; not dropping it")
     rows = []
     for step, name in enumerate(schema.DROP_ORDER, start=1):
         if _table_exists(spark, database, name):

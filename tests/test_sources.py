@@ -74,3 +74,15 @@ def test_read_name_pool_keeps_file_order_across_splits(spark, scratch):
         spark.conf.set("spark.sql.files.maxPartitionBytes", old)
     assert [r.line_no for r in rows] == list(range(1, 20001))
     assert [r.title for r in rows] == [f"title {i:05d}" for i in range(1, 20001)]
+
+
+def test_drop_only_what_this_run_created(spark, edge, scratch):
+    import pytest
+
+    from melodia.plans.snapshots import drop_catalog_schema, register_catalog_tables
+
+    register_catalog_tables(edge, "catalog_case_db", f"{scratch}/db")
+    steps = [tuple(r) for r in drop_catalog_schema(spark, "catalog_case_db").collect()]
+    assert steps == [(i + 1, t) for i, t in enumerate(schema.DROP_ORDER)]
+    with pytest.raises(PermissionError):
+        drop_catalog_schema(spark, "default")
