@@ -122,6 +122,10 @@ def listener_activity_by_year(spark, path):
     return analytics.listener_activity_by_year(_cat(spark, path))
 
 
+def artist_genre_mix(spark, path):
+    return analytics.artist_genre_mix(_cat(spark, path))
+
+
 # ----------------------------------------------------------------------------- integrity
 
 

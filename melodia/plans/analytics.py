@@ -968,3 +968,42 @@ SELECT o.person_id, CAST(year(pl.creation_date) AS INTEGER) AS year, CAST(count(
 FROM o JOIN pl ON o.playlist_id = pl.id LEFT JOIN sizes ON sizes.playlist_id = o.playlist_id
 GROUP BY o.person_id, year(pl.creation_date)
 """
+
+
+def artist_genre_mix(cat: MusicCatalog) -> DataFrame:
+    """Per existing artist and genre id: credited songs of that genre and their share
+    of the artist's credited songs with a known genre.
+
+    A song counts once per artist however often the credit is repeated.  The
+    (artist, song) pairs are de-duplicated before the per-artist counts, and the
+    share is taken over at most one row per genre for each artist.
+    """
+    genres = cat.ids("genre").withColumnRenamed("id", "genre_id")
+    songs = cat.table("song", "genre_id").join(genres, "genre_id", "left_semi").select(
+        F.col("id").alias("song_id"), "genre_id"
+    )
+    artists = cat.ids("artist").withColumnRenamed("id", "artist_id")
+    credits = (
+        cat.raw("song_artist")
+        .where("song_id IS NOT NULL AND artist_id IS NOT NULL")
+        .select("artist_id", "song_id")
+        .distinct()
+        .join(artists, "artist_id", "left_semi")
+    )
+    counts = credits.join(songs, "song_id").groupBy("artist_id", "genre_id").agg(
+        F.count(F.lit(1)).cast("bigint").alias("songs")
+    )
+    total = F.sum("songs").over(Window.partitionBy("artist_id"))
+    return counts.select("artist_id", "genre_id", "songs", (F.col("songs") / total).cast("double").alias("share"))
+
+
+ARTIST_GENRE_MIX_SQL = """
+WITH s AS (SELECT DISTINCT ON (id) * FROM song WHERE genre_id IN (SELECT id FROM genre)),
+     c AS (SELECT DISTINCT artist_id, song_id FROM song_artist
+           WHERE song_id IS NOT NULL AND artist_id IN (SELECT id FROM artist)),
+     n AS (SELECT c.artist_id, s.genre_id, count(*) AS songs FROM c JOIN s ON c.song_id = s.id
+           GROUP BY c.artist_id, s.genre_id)
+SELECT artist_id, genre_id, CAST(songs AS BIGINT) AS songs,
+       CAST(songs AS DOUBLE) / sum(songs) OVER (PARTITION BY artist_id) AS share
+FROM n
+"""

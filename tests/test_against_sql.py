@@ -19,7 +19,7 @@ JOBS = [
     "song_popularity_rank", "long_song_totals", "long_song_totals_song_genre", "album_size_rank",
     "album_size_rank_per_album", "genre_duration_stats", "listener_genre_profile",
     "favourite_album_popularity", "playlist_size_histogram", "derive_album_credits", "artist_reach",
-    "genre_release_trend", "listener_activity_by_year",
+    "genre_release_trend", "listener_activity_by_year", "artist_genre_mix",
 ]
 
 
