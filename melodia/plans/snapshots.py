@@ -12,6 +12,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.storagelevel import StorageLevel
 
 from melodia import schema
 from melodia.catalog import MusicCatalog, read_catalog, table_path
@@ -85,8 +86,14 @@ def quarantine_invalid_rows(
         flagged = by_id.join(F.broadcast(null_rules.limit(1)), F.col("id").isNull(), "left").withColumn(
             "rules", F.coalesce(F.col("rules"), F.col("null_rules"))
         ).drop("null_rules")
-        write_table(flagged.where(F.col("rules").isNull()), f"{folder}/valid", name)
-        flagged.where(F.col("rules").isNotNull()).write.parquet(table_path(f"{folder}/quarantine", name))
+        # Both splits read the flagged rows; keep them for the second write
+        # (memory, spilling to disk; a lost block is recomputed from lineage).
+        flagged = flagged.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            write_table(flagged.where(F.col("rules").isNull()), f"{folder}/valid", name)
+            flagged.where(F.col("rules").isNotNull()).write.parquet(table_path(f"{folder}/quarantine", name))
+        finally:
+            flagged.unpersist()
     write_marker(spark, f"{folder}/valid")
     write_marker(spark, folder)
     return _union(
