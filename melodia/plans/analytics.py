@@ -356,8 +356,9 @@ def playlist_stats_by_name(cat: MusicCatalog, name: str = "Сергей ", wrap_
     people = cat.raw("person").where(contains_ignoring_case(F.col("full_name"), name)).select(
         F.col("id").alias("person_id"), "full_name"
     )
+    links = cat.raw("person_playlist").where("person_id IS NOT NULL").select("person_id", "playlist_id")
     owned = (
-        people.join(cat.raw("person_playlist").select("person_id", "playlist_id"), "person_id")
+        skewed_join(links, people, "person_id")
         .join(_ids(cat, "playlist", "playlist_id"), "playlist_id", "left_semi")
         .select("full_name", "playlist_id")
         .distinct()
