@@ -5,7 +5,8 @@ Components in MapReduce and Beyond", 2014): each round rewires every edge to
 point at the smallest node seen in a neighbourhood, shrinking each component
 towards a star around its smallest node.  It reaches that fixed point in
 O(log^2 n) rounds, each a few aggregations and joins; the edge set is
-checkpointed every round to cut the lineage.  A node of huge degree is handled
+checkpointed every round to cut the lineage, and the rounds end once its
+checksum no longer changes.  A node of huge degree is handled
 by partial aggregation for its minimum and by the skew-safe join when its
 neighbours are rewired.
 """
@@ -48,7 +49,13 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return _normalise(rewired.unionByName(centres))
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 200) -> DataFrame:
+def _checksum(edges: DataFrame) -> tuple:
+    """Row count and two order-free hash sums of a set of edges."""
+    sums = [F.sum(F.xxhash64(*cols).cast("decimal(38,0)")) for cols in (("u", "v"), ("v", "u"))]
+    return tuple(edges.agg(F.count(F.lit(1)), *sums).first())
+
+
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Component of every node: (``id``, ``component``), the smallest id in its component.
 
     ``nodes`` has a column ``id``; ``edges`` columns ``u`` and ``v``.  Isolated
@@ -56,14 +63,10 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 2
     """
     checkpoint_dir(nodes.sparkSession)
     current = _normalise(edges).checkpoint(eager=True)
-    for _ in range(max_rounds):
-        nxt = _small_star(_large_star(current)).checkpoint(eager=True)
-        unchanged = nxt.exceptAll(current).isEmpty() and current.exceptAll(nxt).isEmpty()
-        current = nxt
-        if unchanged:
-            break
-    else:
-        raise RuntimeError(f"components did not settle within {max_rounds} rounds")
+    before, now = None, _checksum(current)
+    while now != before:
+        current = _small_star(_large_star(current)).checkpoint(eager=True)
+        before, now = now, _checksum(current)
     labels = _both_ways(current).groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("component"))
     return (
         nodes.select("id")

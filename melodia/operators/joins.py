@@ -2,38 +2,36 @@
 
 Playlist entries are skewed: one song can hold a tenth (or more) of all
 entries.  A plain shuffle join sends every row of that song to one task.  Here
-the few hottest keys of the large side are found first with a partial
-aggregation (bounded: at most ``hot_limit`` keys, so broadcasting them is
-safe).  Rows of hot keys are spread over ``buckets`` salts by a hash of the row,
-and the matching rows of the small-per-key side are copied once per salt.  Other
-keys keep salt 0 and join as usual.  The result is exactly the plain join.
-
-When the small side has at most ``broadcast_rows`` rows (counted first, the
-count stopping as soon as the bound is passed), it is broadcast instead: the
-large side is then not shuffled at all and skew cannot arise.
+the keys that hold a thousandth of the large side's rows or more are found
+first; there can be at most a thousand, so broadcasting them is safe however
+large the data is.  Their rows are spread over ``buckets`` salts by a hash of
+the row's identity, and the matching rows of the other side are copied once per
+salt.  Other keys keep salt 0 and join as usual.  The result is exactly the
+plain join, and whether a side is broadcast is left to Spark's size estimates.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-HOT_LIMIT = 64
+HOT_KEYS = 1000
 BUCKETS = 32
-# A small side of at most this many rows is broadcast (checked by counting it).
-BROADCAST_ROWS = 2_000_000
 
 
-def hot_keys(df: DataFrame, key: str, hot_limit: int = HOT_LIMIT) -> DataFrame:
-    """The ``hot_limit`` most frequent non-null values of ``key`` (one column ``key``)."""
-    return (
-        df.where(F.col(key).isNotNull())
-        .groupBy(key)
-        .count()
-        .orderBy(F.desc("count"), F.asc(key))
-        .limit(hot_limit)
-        .select(key)
-    )
+def hot_keys(df: DataFrame, key: str, most: int = HOT_KEYS) -> DataFrame:
+    """All non-null values of ``key`` with at least one in ``most`` rows (one column ``key``).
+
+    At most ``most`` values can hold that share, so the ``most`` largest include
+    them all.
+    """
+    counts = df.where(F.col(key).isNotNull()).groupBy(key).count()
+    return counts.orderBy(F.desc("count"), F.asc(key)).limit(most).where("count > 1").select(key)
+
+
+def salt_of(rows: list[str], buckets: int = BUCKETS) -> Column:
+    """A row's salt, from the columns that tell it from other rows of its key."""
+    return F.pmod(F.xxhash64(*[F.col(c) for c in rows]), F.lit(buckets)).cast("int")
 
 
 def skewed_join(
@@ -41,39 +39,26 @@ def skewed_join(
     small: DataFrame,
     on: str,
     how: str = "inner",
-    hot_limit: int = HOT_LIMIT,
+    row_id: str | None = None,
+    keys: DataFrame | None = None,
     buckets: int = BUCKETS,
-    broadcast_rows: int | None = None,
 ) -> DataFrame:
     """``big.join(small, on, how)`` for a ``big`` side whose key may be skewed.
 
     ``small`` should hold few rows per key (a dimension), since its hot rows are
-    copied ``buckets`` times.  ``how`` is ``inner``, ``left``, ``left_semi`` or
-    ``left_anti``: the kinds that keep ``big`` on the left.
+    copied ``buckets`` times.  ``row_id`` names a column of ``big`` that differs
+    between rows of one key; without it all columns are used.  ``keys`` is a
+    cheaper frame with the column ``on`` in which to look for hot keys, such as
+    the table that ``big`` was made from.  ``how`` is ``inner``, ``left``,
+    ``left_semi`` or ``left_anti``: the kinds that keep ``big`` on the left.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"skewed_join does not support how={how!r}")
-    limit = BROADCAST_ROWS if broadcast_rows is None else broadcast_rows
-    if limit and small.limit(limit + 1).count() <= limit:
-        return big.join(F.broadcast(small), on=on, how=how)
-    hot = F.broadcast(hot_keys(big, on, hot_limit).withColumn("_hot", F.lit(True)))
-    big_cols = big.columns
-    salted_big = big.join(hot, on=on, how="left").withColumn(
-        "_salt",
-        F.when(F.col("_hot"), F.pmod(F.xxhash64(*[F.col(c) for c in big_cols]), F.lit(buckets)))
-        .otherwise(F.lit(0))
-        .cast("int"),
-    ).drop("_hot")
-    salted_small = (
-        small.join(hot, on=on, how="left")
-        .withColumn(
-            "_salt",
-            F.explode(
-                F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(
-                    F.array(F.lit(0))
-                )
-            ),
-        )
-        .drop("_hot")
+    hot = F.broadcast(hot_keys(big if keys is None else keys, on).withColumn("_hot", F.lit(True)))
+    salt = salt_of([row_id] if row_id else big.columns, buckets)
+    salted_big = (
+        big.join(hot, on, "left").withColumn("_salt", F.when(F.col("_hot"), salt).otherwise(F.lit(0))).drop("_hot")
     )
-    return salted_big.join(salted_small, on=[on, "_salt"], how=how).drop("_salt")
+    copies = F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(F.array(F.lit(0)))
+    salted_small = small.join(hot, on, "left").withColumn("_salt", F.explode(copies)).drop("_hot")
+    return salted_big.join(salted_small, [on, "_salt"], how).drop("_salt")

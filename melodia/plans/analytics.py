@@ -367,7 +367,7 @@ def playlist_stats_by_name(cat: MusicCatalog, name: str = "Сергей ", wrap_
     entries = cat.table("song_playlist").select("song_id", "playlist_id").join(needed, "playlist_id", "left_semi")
     songs = cat.table("song", "duration_us").select(F.col("id").alias("song_id"), "duration_us")
     means = (
-        skewed_join(entries, songs, "song_id")
+        skewed_join(entries, songs, "song_id", keys=cat.raw("song_playlist"))
         .groupBy("playlist_id")
         .agg(rounded_mean("duration_us").cast("bigint").alias("playlist_mean"))
     )
@@ -488,9 +488,7 @@ def long_song_totals(
         raise ValueError("genre_match must be 'album_id' or 'song_genre'")
 
     song_weight = (
-        cat.table("song_artist")
-        .select("song_id", "artist_id")
-        .join(weights, "artist_id")
+        skewed_join(cat.table("song_artist"), weights, "artist_id", row_id="id", keys=cat.raw("song_artist"))
         .groupBy("song_id")
         .agg(F.sum("w").alias("w"))
     )
@@ -504,7 +502,7 @@ def long_song_totals(
     )
     entries = cat.table("song_playlist").select("song_id", "playlist_id").where("playlist_id IS NOT NULL")
     per_playlist = (
-        skewed_join(entries, long_songs, "song_id")
+        skewed_join(entries, long_songs, "song_id", keys=cat.raw("song_playlist"))
         .groupBy("playlist_id")
         .agg(F.sum("amount").alias("amount"))
     )
@@ -612,8 +610,8 @@ def album_size_rank(cat: MusicCatalog, per_album: bool = False) -> DataFrame:
             "album_name", F.col("song_count").cast("bigint"), "album_rank"
         )
     ranked = rank_by_score(sized, "song_count", "album_rank", weight="song_count")
-    songs = cat.table("song").where(F.col("album_id").isNotNull()).select("album_id")
-    return skewed_join(songs, ranked, "album_id").select(
+    songs = cat.table("song").where(F.col("album_id").isNotNull()).select("id", "album_id")
+    return skewed_join(songs, ranked, "album_id", row_id="id", keys=cat.raw("song")).select(
         "album_name", F.col("song_count").cast("bigint").alias("song_count"), "album_rank"
     )
 
@@ -694,7 +692,7 @@ def listener_genre_profile(cat: MusicCatalog) -> DataFrame:
     )
     entries = cat.table("song_playlist").select("song_id", "playlist_id").where("playlist_id IS NOT NULL")
     per_playlist = (
-        skewed_join(entries, song_genre, "song_id")
+        skewed_join(entries, song_genre, "song_id", keys=cat.raw("song_playlist"))
         .groupBy("playlist_id", "genre_id")
         .agg(F.count(F.lit(1)).alias("n"))
     )
@@ -867,10 +865,10 @@ def artist_reach(cat: MusicCatalog) -> DataFrame:
         "playlist_id", "person_id"
     ).distinct()
     listeners = (
-        skewed_join(entries, owners, "playlist_id")
+        skewed_join(entries, owners, "playlist_id", keys=cat.raw("song_playlist"))
         .select("song_id", "person_id")
         .distinct()
-        .join(credits, "song_id")
+        .transform(lambda pairs: skewed_join(pairs, credits, "song_id", row_id="person_id"))
         .select("artist_id", "person_id")
         .distinct()
         .groupBy("artist_id")

@@ -2,9 +2,10 @@
 
 import random
 
+from pyspark.sql import functions as F
 
 from melodia.operators.ids import assign_dense_ids, next_id
-from melodia.operators.joins import skewed_join
+from melodia.operators.joins import BUCKETS, hot_keys, salt_of, skewed_join
 from melodia.operators.ranking import rank_by_score
 
 
@@ -52,8 +53,20 @@ def test_skewed_join_equals_plain_join(spark):
     b = spark.createDataFrame(big, "id bigint, k bigint")
     s = spark.createDataFrame(small, "k bigint, v string")
     for how in ("inner", "left", "left_semi", "left_anti"):
-        got = sorted((tuple(r) for r in skewed_join(b, s, "k", how, hot_limit=2, buckets=5, broadcast_rows=0).collect()), key=repr)
-        small_path = sorted((tuple(r) for r in skewed_join(b, s, "k", how).collect()), key=repr)
-        assert small_path == got, how
-        exp = sorted((tuple(r) for r in b.join(s, "k", how).select(*skewed_join(b, s, "k", how).columns).collect()), key=repr)
-        assert got == exp, how
+        exp = b.join(s, "k", how)
+        for options in ({}, {"row_id": "id"}, {"keys": b.select("k"), "buckets": 5}):
+            got = skewed_join(b, s, "k", how, **options)
+            assert got.columns == exp.columns
+            assert sorted(map(repr, got.collect())) == sorted(map(repr, exp.collect())), (how, options)
+
+
+def test_hot_keys_are_all_of_a_share(spark):
+    rows = [(k,) for k in range(50) for _ in range(40)] + [(100 + i,) for i in range(2000)] + [(None,)] * 500
+    found = {r.k for r in hot_keys(spark.createDataFrame(rows, "k bigint"), "k", most=100).collect()}
+    assert set(range(50)) <= found and None not in found  # each holds one row in a hundred or more
+
+
+def test_salts_spread_a_hot_key(spark):
+    songs = spark.range(20_000).select("id", F.lit(7).alias("album_id"))  # one album with all songs
+    sizes = [r["count"] for r in songs.groupBy(salt_of(["id"])).count().collect()]
+    assert len(sizes) == BUCKETS and max(sizes) < 2 * 20_000 / BUCKETS

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from melodia import schema
 from melodia.catalog import read_catalog, table_path
-from melodia.operators import joins
 from melodia.plans import analytics
 from tests.test_against_sql import as_bag
 
@@ -46,8 +45,7 @@ def test_hot_song_holds_a_third(spark, skewed):
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_salted_paths_match_sql(spark, skewed, name, monkeypatch):
-    monkeypatch.setattr(joins, "BROADCAST_ROWS", 0)
+def test_salted_paths_match_sql(spark, skewed, name):
     old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
