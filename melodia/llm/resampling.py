@@ -26,7 +26,8 @@ from melodia.operators.ids import assign_dense_ids
 from melodia.session import checkpoint_dir
 
 BUCKETS = 1 << 16
-SHARE = 0.5  # of the documents that are selected
+PRIOR = 10.0
+SHARE = 0.8  # of the documents that are selected
 SEED = 17
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
@@ -64,21 +65,23 @@ def _counted(texts: DataFrame) -> DataFrame:
     return made.groupBy("bucket").agg(F.sum("raw").alias("raw"), F.sum("target").alias("target"))
 
 
-def log_ratios(texts: DataFrame) -> np.ndarray:
-    """Log-likelihood ratio of each bucket, target to raw, both smoothed by one."""
-    counts = np.zeros((2, BUCKETS))
-    for bucket, raw, target in _counted(texts).collect():  # at most BUCKETS rows
-        counts[:, bucket] = raw, target
-    counts += 1
-    raw, target = counts / counts.sum(1, keepdims=True)
-    return np.log(target / raw)
+def log_ratios(texts: DataFrame, prior: float = PRIOR) -> np.ndarray:
+    """Log-likelihood ratio of each bucket, target to raw.
+
+    ``prior`` pseudo-counts draw a rare bucket's ratio towards none, so documents
+    are not judged by words that hardly occur elsewhere.
+    """
+    raw, target = np.zeros((2, BUCKETS))
+    for bucket, in_all, in_target in _counted(texts).collect():  # at most BUCKETS rows
+        raw[bucket], target[bucket] = in_all, in_target
+    expected = raw * (target.sum() / max(1, raw.sum()))
+    return np.log((target + prior) / (expected + prior))
 
 
 def score_quality(docs: DataFrame, targets: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """``doc_id`` and ``log_weight`` of every document; ``targets`` has the column ``doc_id`` of good ones.
 
-    The weight is the mean over a document's n-grams, so long documents are not
-    favoured.  Texts without words weigh as much as an unknown n-gram, 0.
+    Texts without words weigh 0, as texts of unknown words do.
     """
     good = targets.select(F.col("doc_id").alias("good_id")).where("good_id is not null").distinct()
     marked = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
@@ -90,23 +93,22 @@ def score_quality(docs: DataFrame, targets: DataFrame, doc_id: str = "doc_id", t
 
         def weigh(value: bytes | None) -> tuple[float]:
             buckets = ngram_buckets(value)
-            return (float(table[buckets].mean()) if len(buckets) else 0.0,)
+            return (float(table[buckets].sum()),)
 
         return weigh
 
     return with_struct(marked, "text", "score", "log_weight double", make, ["doc_id"]).select("doc_id", "score.log_weight")
 
 
-def resample(scores: DataFrame, share: float = SHARE, sharpness: float = 100.0, seed: int = SEED) -> DataFrame:
+def resample(scores: DataFrame, share: float = SHARE, seed: int = SEED) -> DataFrame:
     """``scores`` with ``selected``: the ``share`` of rows with the largest noisy weights.
 
-    ``sharpness`` stands for the number of n-grams that the mean weight speaks for.
     Noise is a hash of ``doc_id`` and ``seed``, so a rerun selects the same rows.
     Ties are broken by id.
     """
     checkpoint_dir(scores.sparkSession)
     uniform = (F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(1 << 52)) + 0.5) / float(1 << 52)
-    noisy = scores.withColumn("noisy", -(F.col("log_weight") * sharpness - F.log(-F.log(uniform))))
+    noisy = scores.withColumn("noisy", -(F.col("log_weight") - F.log(-F.log(uniform))))
     noisy = noisy.checkpoint()
     ranked = assign_dense_ids(noisy, ["noisy", "doc_id"], start=0, id_col="place")
     return ranked.withColumn("selected", F.col("place") < int(share * noisy.count())).drop("noisy", "place")
