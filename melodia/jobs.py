@@ -19,6 +19,7 @@ from melodia.catalog import read_catalog
 from melodia.operators.ids import assign_dense_ids, next_id
 from melodia.plans import analytics, approx, generate, integrity, mutations, nesting, snapshots
 from melodia.session import new_work_dir
+from melodia.sources.parquet import write_table
 
 PLACEHOLDER_RELEASE_DATE = _dt.date(1900, 1, 1)
 
@@ -30,6 +31,10 @@ def _cat(spark: SparkSession, path: str):
 # ----------------------------------------------------------------------------- analytics
 
 
+def podcast_share_by_listener(spark, path):
+    return analytics.podcast_share_by_listener(_cat(spark, path))
+
+
 def artists_below_song_count(spark, path):
     return analytics.artists_below_song_count(_cat(spark, path))
 
@@ -277,6 +282,18 @@ def assign_ids(spark, path):
     return numbered.select(F.col("id").alias("old_id"), "new_id")
 
 
+def merge_duplicate_genres(spark, path):
+    """Fold genres entered again under a new id into the first one; returns the merged ids."""
+    merged, change = mutations.merge_duplicate_genres(_cat(spark, path))
+    change.apply(new_work_dir(spark, "merge_duplicate_genres"), base=path)
+    return merged
+
+
+def repair_album_credits(spark, path):
+    """Bring album credits in line with the songs' credits; returns the changed pairs."""
+    return mutations.repair_album_credits(_cat(spark, path), new_work_dir(spark, "repair_album_credits"))
+
+
 # ----------------------------------------------------------------------------- snapshots
 
 
@@ -292,31 +309,10 @@ def load_catalog_snapshot(spark, path):
     return snapshots.load_catalog_snapshot(spark, path, new_work_dir(spark, "load_catalog_snapshot"))
 
 
-def create_catalog_schema(spark, path):
-    """Create the empty catalog tables in a fresh folder and describe them.
-
-    The given tables are checked against the declared types first.
-    """
-    from melodia.sources.parquet import check_declared_types
-
-    check_declared_types(spark, path)
-    return snapshots.create_catalog_schema(spark, new_work_dir(spark, "create_catalog_schema"))
-
-
-def drop_catalog_schema(spark, path):
-    """Save the catalog as tables of a fresh Spark database, then drop them in order."""
-    folder = new_work_dir(spark, "drop_catalog_schema")
-    database = "catalog_" + folder.rsplit("-", 1)[-1][:12]
-    snapshots.register_catalog_tables(_cat(spark, path), database, folder)
-    out = snapshots.drop_catalog_schema(spark, database)
-    spark.sql(f"DROP DATABASE IF EXISTS `{database}`")
-    return out
-
-
 def seed_genres_if_empty(spark, path):
-    """The genre table after seeding: unchanged, since the given table has rows."""
-    return snapshots.seed_genres_if_empty(_cat(spark, path).raw("genre"))
-
+    """The genre table if it has rows, else the fixed list, written to a fresh folder."""
+    genre = _cat(spark, path).raw("genre")
+    return genre if not genre.isEmpty() else snapshots.write_genres_if_empty(spark, new_work_dir(spark, "genres"))
 
 
 # ----------------------------------------------------------------------------- approximate statistics
@@ -379,10 +375,15 @@ def flatten_nested_persons(spark, path):
 SEED = 42
 
 
+def _seed_config(spark, path):
+    """The scale at which a generated catalog has as many artists as the given one."""
+    artists = _cat(spark, path).ids("artist").count()
+    return generate.SeedConfig(scale=max(1, artists) / generate.SeedConfig.artists_per_scale, seed=SEED)
+
+
 def gen_artists(spark, path):
     """As many synthetic artists as the catalog has distinct artist ids."""
-    count = _cat(spark, path).ids("artist").count()
-    return generate.gen_artists(spark, count, SEED)
+    return generate.gen_artists(spark, _seed_config(spark, path).artist_count, SEED)
 
 
 def gen_albums(spark, path):
@@ -407,9 +408,8 @@ def gen_song_credits(spark, path):
 
 
 def gen_persons(spark, path):
-    """As many synthetic people as the catalog has distinct person ids."""
-    count = _cat(spark, path).ids("person").count()
-    return generate.gen_persons(spark, count, SEED)
+    """Synthetic people, at the scale given by the catalog's artists."""
+    return generate.gen_persons(spark, _seed_config(spark, path).person_count, SEED)
 
 
 def gen_favourite_albums(spark, path):
@@ -419,8 +419,12 @@ def gen_favourite_albums(spark, path):
 
 
 def gen_playlists(spark, path):
-    """Synthetic playlists for the catalog's people."""
-    return generate.gen_playlists(_cat(spark, path).raw("person"), SEED)
+    """Write synthetic playlists for the catalog's people, and their owner links."""
+    playlists = generate.gen_playlists(_cat(spark, path).raw("person"), SEED)
+    folder = new_work_dir(spark, "gen_playlists")
+    write_table(playlists, folder, "playlist")
+    write_table(generate.owner_links(playlists), folder, "person_playlist")
+    return playlists
 
 
 def gen_playlist_songs(spark, path):
@@ -431,9 +435,7 @@ def gen_playlist_songs(spark, path):
 
 def seed_catalog(spark, path):
     """A synthetic catalog scaled to the given one (one unit of scale per 40 artists)."""
-    artists = _cat(spark, path).ids("artist").count()
-    cfg = generate.SeedConfig(scale=max(1, artists) / 40.0, seed=SEED)
-    return generate.seed_catalog(spark, cfg, new_work_dir(spark, "seed_catalog"))
+    return generate.seed_catalog(spark, _seed_config(spark, path), new_work_dir(spark, "seed_catalog"))
 
 
 # ----------------------------------------------------------------------------- streams

@@ -1006,3 +1006,41 @@ SELECT artist_id, genre_id, CAST(songs AS BIGINT) AS songs,
        CAST(songs AS DOUBLE) / sum(songs) OVER (PARTITION BY artist_id) AS share
 FROM n
 """
+
+
+def podcast_share_by_listener(cat: MusicCatalog) -> DataFrame:
+    """Per listener, how many of their playlist entries are podcasts, and the podcasts' total length.
+
+    Entries whose song is missing do not count; a playlist linked twice to a
+    person counts once.  Entries are summed per playlist before they meet owners.
+    """
+    songs = cat.table("song", "is_podcast", "duration_us").select(
+        F.col("id").alias("song_id"),
+        F.col("is_podcast").cast("bigint").alias("podcast"),
+        F.when(F.col("is_podcast"), F.col("duration_us")).otherwise(0).cast("decimal(38,0)").alias("length"),
+    )
+    entries = cat.table("song_playlist").where("playlist_id IS NOT NULL")
+    per_playlist = (
+        skewed_join(entries, songs, "song_id", row_id="id", keys=cat.raw("song_playlist"))
+        .groupBy("playlist_id")
+        .agg(F.count(F.lit(1)).alias("entries"), F.sum("podcast").alias("podcasts"), F.sum("length").alias("length"))
+    )
+    owners = cat.raw("person_playlist").where("person_id IS NOT NULL").select("person_id", "playlist_id").distinct()
+    per_person = owners.join(per_playlist, "playlist_id").groupBy("person_id").agg(
+        F.sum("entries").cast("bigint").alias("entries"),
+        F.sum("podcasts").cast("bigint").alias("podcast_entries"),
+        F.sum("length").cast("decimal(38,0)").alias("podcast_duration_us"),
+    )
+    share = (F.col("podcast_entries") / F.col("entries")).alias("podcast_share")
+    return per_person.select("person_id", "entries", "podcast_entries", share, "podcast_duration_us")
+
+
+PODCAST_SHARE_BY_LISTENER_SQL = """
+WITH s AS (SELECT DISTINCT id, is_podcast, duration_us FROM song),
+     sp AS (SELECT DISTINCT id, song_id, playlist_id FROM song_playlist),
+     o AS (SELECT DISTINCT person_id, playlist_id FROM person_playlist WHERE person_id IS NOT NULL)
+SELECT person_id, count(*) AS entries, count(*) FILTER (WHERE is_podcast) AS podcast_entries,
+       count(*) FILTER (WHERE is_podcast) / count(*) AS podcast_share,
+       coalesce(sum(duration_us) FILTER (WHERE is_podcast), 0) AS podcast_duration_us
+FROM o JOIN sp USING (playlist_id) JOIN s ON sp.song_id = s.id GROUP BY person_id
+"""

@@ -8,11 +8,12 @@ written when the change is blocked: the blocking rows are returned instead.
 
 Ids to delete and re-key mappings are DataFrames, never driver-side lists, so
 a change can touch any number of rows.  Propagation walks the foreign keys
-parents-first with semi joins, and rows are removed with anti joins.
+parents-first with semi joins, and rows are removed with anti joins.  Ids count as given, also those that only links still know.
 """
 
 from __future__ import annotations
 
+import warnings
 from dataclasses import dataclass
 from functools import reduce
 
@@ -21,9 +22,12 @@ from pyspark.sql import functions as F
 
 from melodia import schema
 from melodia.catalog import MusicCatalog
+from melodia.functions.text import normalise_name
+from melodia.operators.ids import assign_dense_ids, next_id
 from melodia.operators.joins import skewed_join
+from melodia.plans.analytics import derive_album_credits
 from melodia.plans.integrity import blocking_references, orphans
-from melodia.sources.parquet import write_catalog, write_marker
+from melodia.sources.parquet import write_catalog, write_marker, write_table
 
 CHANGE_COLUMNS = "table_name string, row_id bigint, action string"
 REKEY_COLUMNS = "table_name string, row_id bigint, column string, old_value bigint, new_value bigint"
@@ -44,10 +48,13 @@ class Change:
 
         With ``base``, the folder the unchanged catalog was read from, only the
         changed tables are written and the snapshot's manifest points at
-        ``base`` for the others.  A blocked change writes nothing and returns
-        an empty log.
+        ``base`` for the others.  A blocked change changes nothing: its blocking
+        rows are written to ``<folder>/blockers.parquet``, a warning names that
+        folder, and the log is empty.
         """
         if self.blocked or self.catalog is None:
+            self.blockers.write.parquet(f"{folder}/blockers.parquet")
+            warnings.warn(f"change blocked; the rows in its way are in {folder}/blockers.parquet", stacklevel=2)
             return self.changes.limit(0)
         reuse = None
         if base is not None:
@@ -101,17 +108,19 @@ def delete_rows(
     removed: dict[str, DataFrame] = {
         table: cat.raw(table).join(targets, "id", "left_semi").select("id")
     }
+    keys = {table: targets}  # what references are compared with
     cleared: dict[tuple[str, str], DataFrame] = {}
     for child in schema.CREATE_ORDER:
         for fk in schema.foreign_keys_from(child):
-            if fk.parent not in removed or child not in cat:
+            if fk.parent not in keys or child not in cat:
                 continue
             action = fk.delete_action(profile)
-            gone = removed[fk.parent].withColumnRenamed("id", fk.column).distinct()
+            gone = keys[fk.parent].withColumnRenamed("id", fk.column).distinct()
             # A removed parent may be referenced by a large share of the child rows.
             hits = skewed_join(cat.raw(child).select("id", fk.column), gone, fk.column, "left_semi").select("id")
             if action == "cascade":
                 removed[child] = hits if child not in removed else removed[child].unionByName(hits)
+                keys[child] = removed[child]
             elif action == "set_null":
                 cleared[(child, fk.column)] = hits
     removed = {t: df.distinct() for t, df in removed.items()}
@@ -174,7 +183,8 @@ def rekey(
     """Give rows of ``table`` new ids (``mapping``: old_id, new_id) and carry cascading references.
 
     Blocked when a "no action" reference points at an old id, or when a new id
-    would repeat an id kept by another row (or two old ids share a new id).
+    would repeat an id kept by another row, two old ids share a new id, or one old
+    id has several new ones.
     """
     schema.check_profile(profile)
     spark = mapping.sparkSession
@@ -193,7 +203,11 @@ def rekey(
     shared_rows = m.join(shared, "new_id", "left_semi").select(
         F.lit(table).alias("table_name"), F.lit("id").alias("column"), F.col("old_id").alias("row_id")
     )
-    problems = blockers.unionByName(collisions).unionByName(shared_rows).distinct()
+    forked = (
+        m.groupBy("old_id").agg(F.count("new_id").alias("n")).where("n > 1")
+        .select(F.lit(table).alias("table_name"), F.lit("id").alias("column"), F.col("old_id").alias("row_id"))
+    )
+    problems = blockers.unionByName(collisions).unionByName(shared_rows).unionByName(forked).distinct()
     if _is_blocked(problems):
         return Change(None, _empty(spark, REKEY_COLUMNS), problems, blocked=True)
 
@@ -257,3 +271,69 @@ def purge_orphan_links(cat: MusicCatalog) -> Change:
     )
     new_tables = {t: cat.raw(t).join(df, "id", "left_anti") for t, df in removed.items()}
     return Change(cat.replace(**new_tables), changes, changed=frozenset(new_tables))
+
+
+def merge_duplicate_genres(cat: MusicCatalog) -> tuple[DataFrame, Change]:
+    """Fold genres whose names differ only in case or outer white space into the smallest id.
+
+    Returns one row per merged genre (``genre_id``, ``kept_id``, ``songs_moved``) and the
+    change, in which those genres are gone and their songs have the kept genre.
+    """
+    genres = cat.raw("genre").where("id IS NOT NULL").select("id", normalise_name(F.col("genre_name")).alias("name"))
+    kept = genres.where("name IS NOT NULL").groupBy("name").agg(F.min("id").alias("kept_id"))
+    moved = genres.join(kept, "name").where("id != kept_id").select(F.col("id").alias("genre_id"), "kept_id").distinct()
+    songs = cat.raw("song").select("id", "genre_id").distinct().groupBy("genre_id").agg(F.count("id").alias("songs"))
+    merged = moved.join(songs, "genre_id", "left").select(
+        "genre_id", "kept_id", F.coalesce("songs", F.lit(0)).cast("bigint").alias("songs_moved")
+    )
+    song = cat.raw("song")
+    new_song = song.join(moved, "genre_id", "left").withColumn("genre_id", F.coalesce("kept_id", "genre_id"))
+    new_genre = cat.raw("genre").join(moved.withColumnRenamed("genre_id", "id"), "id", "left_anti")
+    changes = merged.select(
+        F.lit("genre").alias("table_name"), F.col("genre_id").alias("row_id"), F.lit("deleted").alias("action")
+    )
+    new = cat.replace(genre=new_genre, song=new_song.select(*song.columns))
+    return merged, Change(new, changes, changed=frozenset({"genre", "song"}))
+
+
+MERGE_DUPLICATE_GENRES_SQL = """
+WITH g AS (SELECT DISTINCT id, lower(trim(genre_name)) AS name FROM genre),
+     k AS (SELECT name, min(id) AS kept_id FROM g GROUP BY name)
+SELECT g.id AS genre_id, k.kept_id, (SELECT count(DISTINCT s.id) FROM song s WHERE s.genre_id = g.id) AS songs_moved
+FROM g JOIN k USING (name) WHERE g.id <> k.kept_id
+"""
+
+
+def repair_album_credits(cat: MusicCatalog, folder: str) -> DataFrame:
+    """Add missing album credits and remove wrong ones; writes the new table to ``folder``.
+
+    An album's right artists are the existing ones credited on its songs; albums
+    without any keep their credits.  Returns (``album_id``, ``artist_id``, ``change``),
+    ``change`` being ``added`` or ``removed``.  Added pairs get ids above all others.
+    """
+    pair = ["album_id", "artist_id"]
+    right = (
+        derive_album_credits(cat)
+        .join(cat.ids("album").withColumnRenamed("id", "album_id"), "album_id", "left_semi")
+        .join(cat.ids("artist").withColumnRenamed("id", "artist_id"), "artist_id", "left_semi")
+        .select(*pair)
+    )
+    stored = cat.raw("album_artist")
+    present = stored.where("album_id IS NOT NULL AND artist_id IS NOT NULL").select(*pair).distinct()
+    added = right.join(present, pair, "left_anti")
+    judged = present.join(right.select("album_id").distinct(), "album_id", "left_semi")
+    removed = judged.join(right, pair, "left_anti")
+    new = assign_dense_ids(added, pair, start=next_id(stored), id_col="id").select("id", *pair)
+    write_table(stored.join(removed, pair, "left_anti").select("id", *pair).unionByName(new), folder, "album_artist")
+    return added.withColumn("change", F.lit("added")).unionByName(removed.withColumn("change", F.lit("removed")))
+
+
+REPAIR_ALBUM_CREDITS_SQL = """
+WITH r AS (SELECT DISTINCT s.album_id, sa.artist_id FROM song_artist sa JOIN song s ON sa.song_id = s.id
+           WHERE s.album_id IN (SELECT id FROM album) AND sa.artist_id IN (SELECT id FROM artist)),
+     p AS (SELECT DISTINCT album_id, artist_id FROM album_artist WHERE album_id IS NOT NULL AND artist_id IS NOT NULL)
+SELECT album_id, artist_id, 'added' AS change FROM (SELECT * FROM r EXCEPT SELECT * FROM p)
+UNION ALL
+SELECT album_id, artist_id, 'removed' AS change FROM (SELECT * FROM p EXCEPT SELECT * FROM r)
+WHERE album_id IN (SELECT album_id FROM r)
+"""

@@ -20,6 +20,7 @@ from melodia.operators.ids import assign_dense_ids, next_id
 from melodia.plans.integrity import integrity_report
 from melodia.sources.parquet import (
     check_declared_types,
+    read_snapshot,
     write_catalog,
     write_marker,
     write_table,
@@ -270,7 +271,8 @@ def append_catalog_batch(
                 df.join(m, fk.column, "left")
                 .withColumn(
                     fk.column,
-                    F.when(F.col(fk.column) <= 0, F.col("_new")).otherwise(F.col(fk.column)),
+                    # An unknown provisional id stays as it is and is found as a missing parent.
+                    F.when(F.col(fk.column) <= 0, F.coalesce("_new", fk.column)).otherwise(F.col(fk.column)),
                 )
                 .drop("_new")
             )
@@ -279,8 +281,10 @@ def append_catalog_batch(
     new_ids = _union(
         [df.select(F.lit(n).alias("table_name"), F.col("id").alias("row_id")) for n, df in new_tables.items()]
     )
+    # Only tables that the batch touches are audited, with the two that have rules of their own.
+    touched = {"artist", "person", *new_tables, *(fk.parent for n in new_tables for fk in schema.foreign_keys_from(n))}
     findings = (
-        integrity_report(merged, profile)
+        integrity_report(MusicCatalog({n: merged.raw(n) for n in merged.names if n in touched}), profile)
         .join(new_ids, ["table_name", "row_id"], "left_semi")
         .select("table_name", "rule", "row_id")
     )
@@ -289,6 +293,22 @@ def append_catalog_batch(
     return merged, findings
 
 
+def write_catalog_batch(
+    cat: MusicCatalog, batch: dict[str, DataFrame], folder: str, base: str, profile: str = schema.DEFAULT_PROFILE
+) -> tuple[MusicCatalog | None, DataFrame]:
+    """:func:`append_catalog_batch`, stored: an accepted batch becomes a new snapshot in ``folder``.
+
+    ``base`` is the folder that ``cat`` was read from; tables without new rows are
+    referenced there.  The completion marker is written last.  A rejected batch
+    writes nothing.  Returns (the snapshot as stored or None, findings).
+    """
+    merged, findings = append_catalog_batch(cat, batch, profile)
+    if merged is None:
+        return None, findings
+    write_catalog(merged, folder, reuse={n: base for n in cat.names if n not in batch})
+    return read_snapshot(findings.sparkSession, folder), findings
+
+
 def _quarantine_sql() -> str:
     from melodia.plans.integrity import INTEGRITY_REPORT_SQL
 

@@ -1,5 +1,7 @@
 """Planted faults and referential changes on the edge-case catalog, under both profiles."""
 
+import pytest
+
 from melodia.plans import integrity as I
 from melodia.plans import mutations as M
 from tests.conftest import edge_rows, make_catalog
@@ -159,3 +161,21 @@ def test_apply_on_base_writes_only_changed_tables(spark, edge, scratch):
     assert written == ["album_artist.parquet", "artist.parquet", "song_artist.parquet"]
     snap = read_snapshot(spark, f"{scratch}/next/catalog")
     assert snap.raw("song").count() == 8 and snap.raw("artist").count() == 3 and snap.raw("song_artist").count() == 6
+
+
+def test_delete_follows_ids_known_only_from_links(spark):
+    cat = make_catalog(spark, extra={"song_artist": [{"id": 90, "song_id": 1, "artist_id": 77}]})
+    log = M.delete_artists_cascade(cat, ids(spark, 77)).changes.collect()
+    assert [tuple(r) for r in log] == [("song_artist", 90, "deleted")]
+
+
+def test_blocked_changes_report_their_rows(spark, edge, scratch):
+    with pytest.warns(UserWarning, match="blocked"):
+        log = M.delete_albums_cascade(edge, ids(spark, 1), "migration").apply(f"{scratch}/c")
+    assert log.count() == 0
+    assert {r.row_id for r in spark.read.parquet(f"{scratch}/c/blockers.parquet").collect()} == {1, 2}
+
+
+def test_rekey_rejects_several_new_ids_for_one(spark, edge):
+    mapping = spark.createDataFrame([(1, 101), (1, 102)], "old_id bigint, new_id bigint")
+    assert M.rekey_genres_cascade(edge, mapping).blocked

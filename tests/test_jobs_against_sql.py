@@ -7,7 +7,7 @@ import duckdb
 import pytest
 
 from melodia import jobs, schema
-from melodia.plans import snapshots
+from melodia.plans import analytics, mutations, snapshots
 
 NAMES = [
     "blocking_references", "delete_artists_cascade", "delete_albums_cascade", "delete_persons_cascade",
@@ -31,6 +31,19 @@ def folder(request, data_root):
     return os.path.join(data_root, request.param)
 
 
+@pytest.mark.parametrize("name, sql", [
+    ("podcast_share_by_listener", analytics.PODCAST_SHARE_BY_LISTENER_SQL),
+    ("merge_duplicate_genres", mutations.MERGE_DUPLICATE_GENRES_SQL),
+    ("repair_album_credits", mutations.REPAIR_ALBUM_CREDITS_SQL),
+])
+def test_analysis_and_repair_match_sql(spark, folder, name, sql):
+    con = duckdb.connect()
+    for t in schema.TABLE_NAMES:
+        con.sql(f"CREATE VIEW {t} AS SELECT * FROM '{folder}/{t}.parquet'")
+    got = as_bag(getattr(jobs, name)(spark, folder).collect())
+    assert got and got == as_bag(con.sql(sql).fetchall())
+
+
 @pytest.mark.parametrize("name", NAMES)
 def test_job_matches_sql(spark, folder, name):
     con = duckdb.connect()

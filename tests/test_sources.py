@@ -5,7 +5,13 @@ import os
 
 from melodia import schema
 from melodia.catalog import read_catalog
-from melodia.plans.snapshots import append_catalog_batch, create_catalog_schema, seed_genres_if_empty
+from melodia.plans.snapshots import (
+    append_catalog_batch,
+    create_catalog_schema,
+    seed_genres_if_empty,
+    write_catalog_batch,
+)
+from melodia.sources.parquet import read_snapshot, write_catalog
 from melodia.sources.parquet import check_declared_types, read_snapshot, write_catalog
 from melodia.sources.text import read_name_pool
 from tests.conftest import build_table
@@ -59,6 +65,22 @@ def test_append_batch_accepts_and_rejects(spark, edge):
     assert [tuple(r) for r in findings.collect()] == [("song_playlist", "foreign_key:song_id", 13)]
 
 
+def test_append_batch_is_stored_or_writes_nothing(spark, edge, scratch):
+    write_catalog(edge, f"{scratch}/base")
+    batch = {
+        "playlist": build_table(spark, "playlist", [{"id": -1, "playlist_name": "new"}]),
+        "person_playlist": build_table(spark, "person_playlist", [{"id": -1, "person_id": 5, "playlist_id": -7}]),
+    }
+    none, findings = write_catalog_batch(edge, batch, f"{scratch}/bad", f"{scratch}/base")  # no playlist -7
+    assert none is None and [r.rule for r in findings.collect()] == ["foreign_key:playlist_id"]
+    assert not os.path.exists(f"{scratch}/bad")
+    batch["person_playlist"] = build_table(spark, "person_playlist", [{"id": -1, "person_id": 5, "playlist_id": -1}])
+    write_catalog_batch(edge, batch, f"{scratch}/good", f"{scratch}/base")
+    stored = read_snapshot(spark, f"{scratch}/good")
+    assert stored.raw("person_playlist").where("playlist_id = 6").first().person_id == 5
+    assert stored.raw("song").count() == edge.raw("song").count()
+
+
 def test_read_name_pool_keeps_file_order_across_splits(spark, scratch):
     path = os.path.join(scratch, "many.txt")
     # Made-up titles, one per line, numbered so the order can be checked.
