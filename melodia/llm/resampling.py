@@ -26,6 +26,7 @@ from melodia.operators.ids import assign_dense_ids
 from melodia.session import checkpoint_dir
 
 BUCKETS = 1 << 16
+MAX_TARGETS = 200_000
 PRIOR = 10.0
 SHARE = 0.8  # of the documents that are selected
 SEED = 17
@@ -78,12 +79,17 @@ def log_ratios(texts: DataFrame, prior: float = PRIOR) -> np.ndarray:
     return np.log((target + prior) / (expected + prior))
 
 
-def score_quality(docs: DataFrame, targets: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def score_quality(
+    docs: DataFrame, targets: DataFrame, doc_id: str = "doc_id", text: str = "text", max_targets: int = MAX_TARGETS
+) -> DataFrame:
     """``doc_id`` and ``log_weight`` of every document; ``targets`` has the column ``doc_id`` of good ones.
 
+    The target model is fitted on at most ``max_targets`` of them, a random sample
+    if there are more, so that texts need no shuffle; the raw model counts all texts.
     Texts without words weigh 0, as texts of unknown words do.
     """
-    good = targets.select(F.col("doc_id").alias("good_id")).where("good_id is not null").distinct()
+    ids = targets.select(F.col("doc_id").alias("good_id")).where("good_id is not null").distinct()
+    good = F.broadcast(ids.orderBy(F.xxhash64("good_id"), "good_id").limit(max_targets))
     marked = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
     texts = marked.join(good, marked.doc_id == good.good_id, "left").select("text", F.col("good_id").isNotNull().alias("target"))
     ratios = docs.sparkSession.sparkContext.broadcast(log_ratios(texts))
