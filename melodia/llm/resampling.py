@@ -25,9 +25,11 @@ from melodia.llm.texts import LOWER, ROWS_AT_ONCE, utf8, with_struct
 from melodia.operators.ids import assign_dense_ids
 from melodia.session import checkpoint_dir
 
-BUCKETS = 1 << 16
+BUCKET_BITS = 18
+BUCKETS = 1 << BUCKET_BITS
 MAX_TARGETS = 200_000
-PRIOR = 10.0
+PRIOR = 1.0
+MIN_DEVIATIONS = 3.0  # standard deviations from which on a ratio counts
 SHARE = 0.8  # of the documents that are selected
 SEED = 17
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
@@ -43,7 +45,7 @@ def ngram_buckets(text: bytes | None) -> np.ndarray:
     words = (text or b"").translate(LOWER).split()
     codes = np.fromiter(map(_code, words), np.uint64, len(words))
     pairs = (codes[:-1] * _MULTIPLIER) ^ codes[1:]
-    return (np.concatenate([codes, pairs * _MULTIPLIER]) >> np.uint64(48)).astype(np.int64)
+    return (np.concatenate([codes, pairs * _MULTIPLIER]) >> np.uint64(64 - BUCKET_BITS)).astype(np.int64)
 
 
 def _counted(texts: DataFrame) -> DataFrame:
@@ -66,17 +68,21 @@ def _counted(texts: DataFrame) -> DataFrame:
     return made.groupBy("bucket").agg(F.sum("raw").alias("raw"), F.sum("target").alias("target"))
 
 
-def log_ratios(texts: DataFrame, prior: float = PRIOR) -> np.ndarray:
+def log_ratios(texts: DataFrame, prior: float = PRIOR, min_deviations: float = MIN_DEVIATIONS) -> np.ndarray:
     """Log-likelihood ratio of each bucket, target to raw.
 
-    ``prior`` pseudo-counts draw a rare bucket's ratio towards none, so documents
-    are not judged by words that hardly occur elsewhere.
+    A long text adds up thousands of ratios, whose chance errors would drown the few
+    words that set it apart.  So a ratio is shrunk by how far its count is from the
+    expected one: to nothing within ``min_deviations`` standard deviations, and less
+    and less beyond.
     """
     raw, target = np.zeros((2, BUCKETS))
     for bucket, in_all, in_target in _counted(texts).collect():  # at most BUCKETS rows
         raw[bucket], target[bucket] = in_all, in_target
     expected = raw * (target.sum() / max(1, raw.sum()))
-    return np.log((target + prior) / (expected + prior))
+    deviations = np.abs(target - expected) / np.sqrt(expected + 1)
+    certainty = 1 - min_deviations / np.maximum(deviations, min_deviations)
+    return certainty * np.log((target + prior) / (expected + prior))
 
 
 def score_quality(

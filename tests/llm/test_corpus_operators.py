@@ -161,6 +161,22 @@ def test_resampling_prefers_held_out_good_texts(spark):
     assert resampling.resample(resampling.score_quality(frame.limit(0), labels)).count() == 0
 
 
+def test_resampling_sees_few_bad_words_in_long_texts(spark):
+    rnd = random.Random(8)
+    plain = [f"w{i}" for i in range(3000)]
+    docs = []
+    for i in range(800):  # made-up texts; every fifth holds four rude words among 300 others
+        words = [rnd.choice(plain) for _ in range(300)]
+        for _ in range(0 if i % 5 else 4):
+            words[rnd.randrange(300)] = rnd.choice(["rude", "nasty"])
+        docs.append((i, " ".join(words)))
+    frame = spark.createDataFrame(docs, "doc_id long, text string")
+    labels = spark.createDataFrame([(i,) for i in range(400) if i % 5], "doc_id long")
+    got = resampling.resample(resampling.score_quality(frame, labels)).where("doc_id >= 400").collect()
+    assert np.mean([r.selected for r in got if r.doc_id % 5 == 0]) < 0.2
+    assert np.mean([r.selected for r in got if r.doc_id % 5]) > 0.9
+
+
 def test_pipeline_on_odd_rows(spark, scratch):
     clean = " ".join(f"word{i}" for i in range(70))
     texts = [*ODD, clean, clean, clean + " mail me@example.org", " ".join(f"other{i}" for i in range(90)), " ".join(f"item{i}" for i in range(60))]
