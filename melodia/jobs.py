@@ -11,13 +11,25 @@ session's shared checkpoint folder.
 from __future__ import annotations
 
 import datetime as _dt
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from melodia.catalog import read_catalog
 from melodia.operators.ids import assign_dense_ids, next_id
-from melodia.plans import analytics, approx, generate, integrity, mutations, nesting, snapshots
+from melodia.plans import (
+    analytics,
+    approx,
+    charts,
+    generate,
+    integrity,
+    listeners,
+    mutations,
+    nesting,
+    search_index,
+    snapshots,
+)
 from melodia.session import new_work_dir
 from melodia.sources.parquet import write_table
 
@@ -35,6 +47,18 @@ def podcast_share_by_listener(spark, path):
     return analytics.podcast_share_by_listener(_cat(spark, path))
 
 
+def monthly_song_chart(spark, path):
+    return charts.monthly_song_chart(_cat(spark, path))
+
+
+def new_releases_for_listeners(spark, path):
+    return charts.new_releases_for_listeners(_cat(spark, path))
+
+
+def build_song_search_index(spark, path):
+    return search_index.build_song_search_index(_cat(spark, path), new_work_dir(spark, "song_search_index"))
+
+
 def artists_below_song_count(spark, path):
     return analytics.artists_below_song_count(_cat(spark, path))
 
@@ -289,6 +313,19 @@ def merge_duplicate_genres(spark, path):
     return merged
 
 
+def merge_duplicate_listeners(spark, path):
+    """Merge accounts that share an email or phone number; returns the merged ids."""
+    merged, change = listeners.merge_duplicate_listeners(_cat(spark, path))
+    change.apply(new_work_dir(spark, "merge_duplicate_listeners"), base=path)
+    return merged
+
+
+def pseudonymise_listeners(spark, path):
+    """Listener data for analysts, under a new secret that is not kept."""
+    folder = new_work_dir(spark, "pseudonymise_listeners")
+    return listeners.pseudonymise_listeners(_cat(spark, path), folder, secrets.token_hex(32))
+
+
 def repair_album_credits(spark, path):
     """Bring album credits in line with the songs' credits; returns the changed pairs."""
     return mutations.repair_album_credits(_cat(spark, path), new_work_dir(spark, "repair_album_credits"))
