@@ -390,7 +390,8 @@ def flatten_nested_albums(spark, path):
     """Nest albums with songs and credits, flatten them back, write the tables and
     return the song credits as written."""
     folder = new_work_dir(spark, "flatten_nested_albums")
-    tables = nesting.flatten_nested_albums(nesting.nest_albums_with_credits(_cat(spark, path)))
+    nesting.nest_albums_with_credits(_cat(spark, path)).write.parquet(f"{folder}/nested")
+    tables = nesting.flatten_nested_albums(spark.read.parquet(f"{folder}/nested"))
     nesting.write_tables(tables, folder)
     return read_catalog(spark, folder, ["song_artist"]).raw("song_artist").select("song_id", "artist_id")
 
@@ -399,7 +400,8 @@ def flatten_nested_persons(spark, path):
     """Nest people with playlists and favourites, flatten them back, write the tables and
     return the ownership links as written."""
     folder = new_work_dir(spark, "flatten_nested_persons")
-    tables = nesting.flatten_nested_persons(nesting.nest_persons_with_playlists(_cat(spark, path)))
+    nesting.nest_persons_with_playlists(_cat(spark, path)).write.parquet(f"{folder}/nested")
+    tables = nesting.flatten_nested_persons(spark.read.parquet(f"{folder}/nested"))
     nesting.write_tables(tables, folder)
     return read_catalog(spark, folder, ["person_playlist"]).raw("person_playlist").select(
         "person_id", "playlist_id"

@@ -12,7 +12,6 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.storagelevel import StorageLevel
 
 from melodia import schema
 from melodia.catalog import MusicCatalog, read_catalog, table_path
@@ -63,10 +62,15 @@ def quarantine_invalid_rows(
     Exact repeats are kept once first.  A row is quarantined when its table and
     id (or a NULL id, when the table has one) appear in the integrity report;
     its rules are kept as a sorted array.  Valid rows go to ``folder/valid``,
-    quarantined rows with their rules to ``folder/quarantine``.
+    quarantined rows with their rules to ``folder/quarantine``; ``folder/distinct``
+    holds both together.
     """
     spark = next(iter(cat.tables.values())).sparkSession
-    deduped = MusicCatalog({n: cat.raw(n).distinct() for n in cat.names})
+    # Stored once: the audit then reads only the columns it checks, and each table is
+    # split without sorting out its repeats again.
+    for name in cat.names:
+        write_table(cat.raw(name).distinct(), f"{folder}/distinct", name)
+    deduped = read_catalog(spark, f"{folder}/distinct", cat.names)
     # The report is written once and read back, so the eleven table splits
     # below share one audit run.  It holds at most a few rules per offending row.
     report_path = f"{folder}/_report.parquet"
@@ -87,14 +91,8 @@ def quarantine_invalid_rows(
         flagged = by_id.join(F.broadcast(null_rules.limit(1)), F.col("id").isNull(), "left").withColumn(
             "rules", F.coalesce(F.col("rules"), F.col("null_rules"))
         ).drop("null_rules")
-        # Both splits read the flagged rows; keep them for the second write
-        # (memory, spilling to disk; a lost block is recomputed from lineage).
-        flagged = flagged.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            write_table(flagged.where(F.col("rules").isNull()), f"{folder}/valid", name)
-            flagged.where(F.col("rules").isNotNull()).write.parquet(table_path(f"{folder}/quarantine", name))
-        finally:
-            flagged.unpersist()
+        write_table(flagged.where(F.col("rules").isNull()), f"{folder}/valid", name)
+        flagged.where(F.col("rules").isNotNull()).write.parquet(table_path(f"{folder}/quarantine", name))
     write_marker(spark, f"{folder}/valid")
     write_marker(spark, folder)
     return _union(

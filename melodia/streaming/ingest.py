@@ -1,9 +1,8 @@
 """Streaming ingest of catalog rows with quarantine and exact-repeat removal.
 
 Each table is its own stream.  A row with a NULL id or a NULL in a required
-column is quarantined with the rules it breaks; other rows are appended to the
-catalog table.  Exact repeats are dropped on a 256-bit digest of the whole row
-(binary columns included), so the de-duplication state holds 32 bytes per
+column is quarantined with the rules it breaks; other rows are accepted.  Exact repeats are dropped on a 256-bit digest of the whole row
+(binary columns included), so the de-duplication state holds one digest per
 distinct row rather than the rows themselves, and it survives restarts in the
 checkpoint.  References are not checked here, since parents may arrive later.
 """
@@ -45,20 +44,12 @@ def classify(rows: DataFrame, table: str) -> DataFrame:
 
 
 def run_ingest(rows: DataFrame, table: str, out: str, checkpoint: str):
-    """Start ingest of one table's stream; accepted and quarantined rows of each batch
-    are published exactly once under ``out/accepted/<table>`` and ``out/quarantine/<table>``."""
-    spark = rows.sparkSession
-    accepted = BatchLog(spark, f"{out}/accepted/{table}")
-    quarantined = BatchLog(spark, f"{out}/quarantine/{table}")
-    cols = schema.column_names(table)
+    """Start ingest of one table's stream; each batch's rows are published exactly once
+    under ``out/<table>``, to be read with ``accepted_rows`` and ``quarantined_rows``."""
+    log = BatchLog(rows.sparkSession, f"{out}/{table}")
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            accepted.write_once(batch.where(F.size("rules") == 0).select(*cols), batch_id)
-            quarantined.write_once(batch.where(F.size("rules") > 0), batch_id)
-        finally:
-            batch.unpersist()
+        log.write_once(batch, batch_id)
 
     return (
         classify(rows, table)
@@ -69,21 +60,27 @@ def run_ingest(rows: DataFrame, table: str, out: str, checkpoint: str):
     )
 
 
+def _published(spark: SparkSession, out: str, table: str) -> DataFrame:
+    return BatchLog(spark, f"{out}/{table}").read(schema.struct_type(table).add("rules", ArrayType(StringType())))
+
+
+def accepted_rows(spark: SparkSession, out: str, table: str) -> DataFrame:
+    """The valid rows of ``table`` ingested so far."""
+    return _published(spark, out, table).where(F.size("rules") == 0).select(*schema.column_names(table))
+
+
+def quarantined_rows(spark: SparkSession, out: str, table: str) -> DataFrame:
+    """The rejected rows of ``table`` so far, with the ``rules`` they break."""
+    return _published(spark, out, table).where(F.size("rules") > 0).drop("batch_id")
+
+
 def ingest_counts(spark: SparkSession, out: str, tables=schema.TABLE_NAMES) -> DataFrame:
     """Per table: distinct rows accepted and quarantined so far."""
-    parts = []
-    for t in tables:
-        acc = BatchLog(spark, f"{out}/accepted/{t}").read(schema.struct_type(t))
-        qua = BatchLog(spark, f"{out}/quarantine/{t}").read(
-            schema.struct_type(t).add("rules", ArrayType(StringType()))
-        )
-        parts.append(
-            acc.agg(F.count(F.lit(1)).cast("bigint").alias("accepted")).select(F.lit(t).alias("table_name"), "accepted")
-            .join(
-                qua.agg(F.count(F.lit(1)).cast("bigint").alias("quarantined")).select(
-                    F.lit(t).alias("table_name"), "quarantined"
-                ),
-                "table_name",
-            )
-        )
+    valid = F.size("rules") == 0
+    parts = [
+        _published(spark, out, t)
+        .agg(F.count_if(valid).alias("accepted"), F.count_if(~valid).alias("quarantined"))
+        .select(F.lit(t).alias("table_name"), "accepted", "quarantined")
+        for t in tables
+    ]
     return reduce(lambda a, b: a.unionByName(b), parts)

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from melodia.operators.joins import skewed_join
+from melodia.session import checkpoint_dir
 from melodia.streaming.batches import BatchLog
 
 PENDING_SCHEMA = "id bigint, song_id bigint, playlist_id bigint"
@@ -39,7 +40,8 @@ def run_orphan_tracking(
 ):
     """Start tracking; ``parents()`` returns (song ids, playlist ids) as they are now."""
     spark = entries.sparkSession
-    log = BatchLog(spark, out)
+    log = BatchLog(spark, out, merge=False)  # only the latest pending set counts
+    checkpoint_dir(spark)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         if log.is_committed(batch_id):
@@ -48,8 +50,9 @@ def run_orphan_tracking(
         candidates = batch.select("id", "song_id", "playlist_id")
         if previous is not None:
             candidates = candidates.unionByName(previous)
-        songs, playlists = parents()
-        log.write_once(unresolved(candidates.dropDuplicates(["id"]), songs, playlists), batch_id)
+        # Stored, since the batch is read several times and each reading would run its stream again.
+        candidates = candidates.dropDuplicates(["id"]).checkpoint()
+        log.write_once(unresolved(candidates, *parents()), batch_id)
 
     return (
         entries.dropDuplicates(["id"])

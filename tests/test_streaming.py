@@ -4,7 +4,8 @@ import os
 from collections import Counter
 
 from melodia import schema
-from melodia.streaming.ingest import ingest_counts, run_ingest
+from melodia.streaming.batches import FAN, BatchLog
+from melodia.streaming.ingest import accepted_rows, ingest_counts, quarantined_rows, run_ingest
 from melodia.streaming.orphans import orphan_report, run_orphan_tracking
 from melodia.streaming.popularity import current_counts, run_song_popularity
 from melodia.streaming.sources import stream_files
@@ -43,7 +44,10 @@ def test_ingest_quarantines_and_drops_exact_repeats(spark, scratch):
     land(spark, landing, "b", "genre", [(1, "Rock"), (3, "Jazz"), (2, None)])
     run_ingest(stream_files(spark, landing, "genre"), "genre", out, f"{scratch}/ck").awaitTermination()
     counts = {r.table_name: (r.accepted, r.quarantined) for r in ingest_counts(spark, out, ["genre"]).collect()}
-    assert counts == {"genre": (2, 2)}  # accepted: (1, Rock), (3, Jazz)
+    assert counts == {"genre": (2, 2)}
+    assert sorted(tuple(r) for r in accepted_rows(spark, out, "genre").collect()) == [(1, "Rock"), (3, "Jazz")]
+    rules = {(r.id, *r.rules) for r in quarantined_rows(spark, out, "genre").collect()}
+    assert rules == {(2, "not_null:genre_name"), (None, "null_id")}
 
 
 def test_orphans_clear_when_parents_arrive(spark, scratch):
@@ -65,3 +69,16 @@ def test_orphans_clear_when_parents_arrive(spark, scratch):
     songs, lists = parents()
     got = sorted(tuple(r) for r in orphan_report(spark, out, songs, lists).collect())
     assert got == [("song_playlist", "foreign_key:playlist_id", 3), ("song_playlist", "foreign_key:song_id", 5)]
+
+
+def test_many_batches_are_read_from_few_folders(spark, scratch):
+    log = BatchLog(spark, f"{scratch}/log")
+    for batch in range(2 * FAN + 3):
+        rows = spark.createDataFrame([(batch, batch % 3)], "id long, v long").coalesce(1)
+        assert log.write_once(rows, batch)
+        assert not log.write_once(rows, batch)
+    assert len(log.committed()) == 2 + 3
+    assert not log.write_once(rows, 4)  # merged, and still known
+    got = sorted(tuple(r) for r in log.read("id long, v long").collect())
+    assert got == [(b, b % 3, b) for b in range(2 * FAN + 3)]
+    assert [tuple(r) for r in log.latest("id long, v long").collect()] == [(2 * FAN + 2, (2 * FAN + 2) % 3)]
