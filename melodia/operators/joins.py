@@ -6,7 +6,8 @@ the keys that hold a thousandth of the large side's rows or more are found
 first; there can be at most a thousand, so broadcasting them is safe however
 large the data is.  Their rows are spread over ``buckets`` salts by a hash of
 the row's identity, and the matching rows of the other side are copied once per
-salt.  Other keys keep salt 0 and join as usual.  The result is exactly the
+salt.  Rows without a key match nothing and are spread too.  Other keys keep salt 0
+and join as usual.  The result is exactly the
 plain join, and whether a side is broadcast is left to Spark's size estimates.
 """
 
@@ -57,7 +58,9 @@ def skewed_join(
     hot = F.broadcast(hot_keys(big if keys is None else keys, on).withColumn("_hot", F.lit(True)))
     salt = salt_of([row_id] if row_id else big.columns, buckets)
     salted_big = (
-        big.join(hot, on, "left").withColumn("_salt", F.when(F.col("_hot"), salt).otherwise(F.lit(0))).drop("_hot")
+        big.join(hot, on, "left")
+        .withColumn("_salt", F.when(F.col("_hot") | F.col(on).isNull(), salt).otherwise(F.lit(0)))
+        .drop("_hot")
     )
     copies = F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(F.array(F.lit(0)))
     salted_small = small.join(hot, on, "left").withColumn("_salt", F.explode(copies)).drop("_hot")

@@ -91,7 +91,7 @@ def _shared_values(people: DataFrame, keys: tuple[str, ...]) -> DataFrame:
     key_col = F.struct(*keys).alias("_key")
     keyed = pairs.select("id", key_col)
     shared = keyed.groupBy("_key").agg(F.count("id").alias("n")).where("n > 1").select("_key")
-    return keyed.join(shared, "_key", "left_semi").select("id")
+    return skewed_join(keyed, shared, "_key", "left_semi", row_id="id").select("id")
 
 
 def _unique_rows(cat: MusicCatalog, profile: str) -> DataFrame:
@@ -216,9 +216,8 @@ def blocking_references(
     targets = ids.select(F.col("id").cast("bigint")).where("id IS NOT NULL").distinct()
     frames = []
     for fk in blocking_fks(table, profile, action):
-        hits = cat.raw(fk.child).join(
-            targets.withColumnRenamed("id", fk.column), fk.column, "left_semi"
-        )
+        keys = targets.withColumnRenamed("id", fk.column)
+        hits = skewed_join(cat.raw(fk.child).select("id", fk.column), keys, fk.column, "left_semi", row_id="id")
         frames.append(
             hits.select(
                 F.lit(fk.child).alias("table_name"),

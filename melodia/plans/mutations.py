@@ -231,14 +231,14 @@ def rekey(
         mm = m.withColumnRenamed("old_id", fk.column)
         child = cat.raw(fk.child)
         changes.append(
-            child.join(mm, fk.column).select(
+            skewed_join(child.select("id", fk.column), mm, fk.column, row_id="id").select(
                 F.lit(fk.child).alias("table_name"), F.col("id").alias("row_id"),
                 F.lit(fk.column).alias("column"), F.col(fk.column).alias("old_value"),
                 F.col("new_id").alias("new_value"),
             )
         )
         new_tables[fk.child] = (
-            child.join(mm, fk.column, "left")
+            skewed_join(child, mm, fk.column, "left", row_id="id")
             .withColumn(fk.column, F.coalesce(F.col("new_id"), F.col(fk.column)))
             .select(*schema.column_names(fk.child))
         )

@@ -121,7 +121,7 @@ def nest_song_credits(cat: MusicCatalog) -> DataFrame:
     return (
         songs.join(per_song, "song_id", "left")
         .join(genres, "genre_id", "left")
-        .join(albums, "album_id", "left")
+        .transform(lambda s: skewed_join(s, albums, "album_id", "left", row_id="song_id"))
         .select("song_id", "song_name", _or_empty("artists", ARTIST_ELEMENT), "genre", "album")
     )
 
@@ -275,7 +275,7 @@ def nest_related(cat: MusicCatalog, table: str, relation: str) -> DataFrame:
     if rel.via == "fk":
         refs = cat.table(table, rel.key).select("id", F.col(rel.key).alias("_ref"))
         found = targets.select(F.col("id").alias("_ref"), element.alias(relation))
-        return refs.join(found, "_ref", "left").select("id", relation)
+        return skewed_join(refs, found, "_ref", "left", row_id="id").select("id", relation)
     if rel.via is None:
         children = targets.where(F.col(rel.key).isNotNull()).select(F.col(rel.key).alias("_parent"), element.alias("_e"))
     else:

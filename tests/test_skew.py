@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from melodia import schema
 from melodia.catalog import read_catalog, table_path
+from melodia.operators.joins import skewed_join
 from melodia.plans import analytics
 from tests.test_against_sql import as_bag
 
@@ -56,3 +57,18 @@ def test_salted_paths_match_sql(spark, skewed, name):
     for t in schema.TABLE_NAMES:
         con.sql(f"CREATE VIEW {t} AS SELECT * FROM '{skewed}/{t}.parquet/*.parquet'")
     assert got == as_bag(con.sql(getattr(analytics, name.upper() + "_SQL")).fetchall())
+
+
+def test_rows_without_a_key_are_spread(spark):
+    big = spark.range(20_000).select("id", F.when(F.col("id") % 2 == 0, F.col("id")).alias("k"))
+    small = spark.range(10).select(F.col("id").alias("k"), F.lit("x").alias("v"))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        joined = skewed_join(big, small, "k", "left", row_id="id").withColumn("part", F.spark_partition_id())
+        parts = joined.where("k is null").groupBy("part").count().collect()
+        assert joined.count() == 20_000 and joined.where("v is not null").count() == 5
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert max(r[1] for r in parts) < 10_000 / 2
