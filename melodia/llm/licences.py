@@ -1,8 +1,9 @@
 """Licence recognition by sentence rules.
 
-Texts are cut into sentences, each sentence is normalised and looked up among
-known licence sentences, and the sequence of identifiers found is matched against
-ordered rules: a licence is recognised where its sentences follow each other.
+Texts are cut into sentences, wrapped lines being joined, each sentence is
+normalised and searched for known licence wordings, and the sequence of
+identifiers found is matched against ordered rules: a licence is recognised where
+its sentences follow each other.
 """
 
 from __future__ import annotations
@@ -37,7 +38,7 @@ SENTENCES = {
 }
 
 # Rules: licence and the sentences that must follow each other, others between them allowed.
-# Of rules that start at one sentence, the longest that fits counts.
+# Of rules that start at one sentence, the longest that fits counts, then the one that ends first.
 RULES = [
     ("Apache-2.0", ("apache-2-notice",)),
     ("Apache-2.0", ("apache-2-notice", "apache-2-use")),
@@ -56,33 +57,32 @@ RULES = [
 ]
 
 _PLAIN = bytes(b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b >= 128 else 32 for b in range(256))
-_SENTENCE_END = re.compile(rb"[.?](?=\s|$)|\n")
+# A full stop or question mark, or a line without words; other line ends only wrap.
+_SENTENCE_END = re.compile(rb"[.?](?=\s|$)|\n[^0-9A-Za-z\x80-\xff\n]*+(?=\n)")
 
 
-def _words(text: bytes) -> list[bytes]:
-    return text.translate(_PLAIN).split()
+def _plain(text: bytes) -> bytes:
+    """The words of a text in lower case, each between single spaces, with a full stop between sentences."""
+    return b" %b " % b" . ".join(b" ".join(s.translate(_PLAIN).split()) for s in _SENTENCE_END.split(text))
 
 
-def _by_first_word(sentences: dict[str, str]) -> dict[bytes, list[tuple[list[bytes], str]]]:
-    """Known sentences by their first word, longest first."""
-    known: dict[bytes, list[tuple[list[bytes], str]]] = {}
-    for name, wording in sentences.items():
-        words = _words(wording.encode())
-        known.setdefault(words[0], []).append((words, name))
-    for same in known.values():
-        same.sort(key=lambda s: -len(s[0]))
-    return known
+def find_sentences(text: bytes | None, known: dict[str, bytes]) -> list[str]:
+    """Identifiers of the known sentences in a text, in order; of overlapping ones the first, then the longest.
 
-
-def find_sentences(text: bytes | None, known: dict[bytes, list[tuple[list[bytes], str]]]) -> list[str]:
-    """Identifiers of the known sentences in a text, in order; a sentence may go on after the known wording."""
-    found = []
-    for sentence in _SENTENCE_END.split(text or b""):
-        words = _words(sentence)
-        for wording, name in known.get(words[0], ()) if words else ():
-            if words[: len(wording)] == wording:
-                found.append(name)
-                break
+    ``known`` has their wordings as ``_plain`` gives them.  A wording may stand
+    anywhere in a sentence and go over wrapped lines.
+    """
+    plain, places = _plain(text or b""), []
+    for name, wording in known.items():
+        at = plain.find(wording)
+        while at >= 0:
+            places.append((at, -len(wording), name))
+            at = plain.find(wording, at + len(wording) - 1)
+    found, end = [], 0
+    for at, size, name in sorted(places):
+        if at >= end:
+            found.append(name)
+            end = at - size - 1
     return found
 
 
@@ -103,7 +103,9 @@ def match_rules(found: list[str], rules: list[tuple[str, tuple[str, ...]]] = RUL
                     break
                 places.append(next_at)
                 next_at += 1
-            if len(places) == len(sequence) and (best is None or len(places) > len(best[1])):
+            if len(places) < len(sequence):
+                continue
+            if best is None or (len(places), -places[-1]) > (len(best[1]), -best[1][-1]):
                 best = licence, places
         if best:
             used.update(best[1])
@@ -119,7 +121,7 @@ def with_licences(docs: DataFrame, name: str, text: str = "text", keep: list[str
     """
 
     def make():
-        known = _by_first_word(SENTENCES)
+        known = {name: _plain(wording.encode()) for name, wording in SENTENCES.items()}
 
         def describe(value: bytes | None) -> tuple[list[str], list[str]]:
             found = find_sentences(value, known)

@@ -128,3 +128,41 @@ def test_licence_rules(spark):
              "All rights reserved. All rights reserved."]
     got = licences.with_licences(spark.createDataFrame(rows(texts), SCHEMA), "l").select("l.licences").collect()
     assert [r[0] for r in got] == [["MIT"], [], ["Apache-2.0"], [], [], ["all-rights-reserved"]]
+
+
+def test_licences_in_wrapped_texts(spark):
+    mit = """Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction.
+
+The above copyright notice and this permission notice shall be included in all
+copies or substantial portions of the Software.
+
+THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR
+IMPLIED."""
+    bsd2 = """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer.
+2. Redistributions in binary form must reproduce the above copyright
+   notice, this list of conditions and the following disclaimer."""
+    bsd3 = bsd2 + """
+3. Neither the name of the copyright holder nor the names of its
+   contributors may be used to endorse or promote products derived from
+   this software without specific prior written permission."""
+    gpl3 = """This program is free software: you can redistribute it and/or modify
+it under the terms of the GNU General Public License as published by
+the Free Software Foundation, either version 3 of the License, or
+(at your option) any later version."""
+    gpl2 = gpl3.replace("software:", "software;").replace("Foundation,", "Foundation;").replace("version 3", "version 2")
+    wanted = {mit: ["MIT"], bsd2: ["BSD-2-Clause"], bsd3: ["BSD-3-Clause"], gpl3: ["GPL-3.0-or-later"], gpl2: ["GPL-2.0-or-later"]}
+    forms = [lambda t: t, lambda t: t.replace("\n", "\r\n"), lambda t: "/*\n * " + t.replace("\n", "\n * ") + "\n */", lambda t: " ".join(t.split())]
+    cases = [(form(text), found) for text, found in wanted.items() for form in forms]
+    cases += [
+        (gpl2 + "\n\n" + gpl3, ["GPL-2.0-or-later", "GPL-3.0-or-later"]),
+        ("All rights\n\nreserved", []),
+        ("Small rights reserved. All rights. Reserved", []),
+    ]
+    got = licences.with_licences(spark.createDataFrame(rows([t for t, _ in cases]), SCHEMA), "l").select("l.licences").collect()
+    assert [r[0] for r in got] == [found for _, found in cases]
