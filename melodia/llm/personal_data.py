@@ -7,10 +7,14 @@ stands in (the words before it, or around it, and whether it is a number).  A
 pattern is trusted as far as its distinct instances are known identifiers, an
 instance as far as its best pattern; a few rounds of joins over this graph
 settle both.  Patterns above a confidence then disclose identifiers that no
-fixed format covers.
-
-Texts are read once.  The graph holds distinct (pattern, instance) edges only,
-so a value that is copied everywhere weighs no more than any other.
+fixed format covers: whatever stands in their slot, also values that are short,
+quoted or written in groups.  Plain words and small numbers are disclosed only
+where a pattern stays above that confidence with them counted in, so that prose in
+a similar context is left alone.
+
+The graph holds distinct (pattern, instance) edges only, so a value that is copied
+everywhere weighs no more than any other.  Texts are read once to learn, once to
+count plain values and once for the result; the trusted patterns go to every task.
 """
 
 from __future__ import annotations
@@ -22,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from melodia.llm.texts import free_name, with_struct
+from melodia.llm.texts import with_struct
 from melodia.session import checkpoint_dir
 
 KINDS = ("email", "ip", "card", "phone", "secret")
@@ -39,14 +43,18 @@ _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 
 _TOKEN = re.compile(r"[0-9A-Za-z](?:[0-9A-Za-z._-]*[0-9A-Za-z])?")
 _SECRET = re.compile(r"[0-9a-f]{40}")
-_CONTEXT_WORD = re.compile(r"[^\s\"'`#*$%&|<>!?,;()\[\]{}]+")
+_MARKS = r"\s\"'`#*$%&|<>!?,;()\[\]{}"
+_CONTEXT_WORD = re.compile(rf"[^{_MARKS}]+")
+# What may stand in a slot: all between two quotes, or a word, with the groups after it if all have digits.
+_GAP = re.compile(r"[\s#*$%&|<>!?,;()\[\]{}]*+")
+_QUOTED = re.compile(r"([\"'`])((?:(?!\1)[^\n])*+)\1")
+_GROUP = rf"(?=[^{_MARKS}0-9]*+[0-9])[^{_MARKS}]++"
+_VALUE = re.compile(rf"{_GROUP}(?: {_GROUP})*+|[^{_MARKS}]++")
 _CONTEXT_CHARS = 48
 _MIN_TOKEN, _MIN_DIGITS = 8, 4  # of an identifier-like mention
 
-FIELDS = (
-    "base array<struct<start: long, kind: int, end: long>>, "
-    "mentions array<struct<start: long, end: long, kind: int, instance: long, patterns: array<string>>>"
-)
+SPANS = "array<struct<start: long, kind: int, end: long>>"
+MENTIONS = "mentions array<struct<kind: int, instance: long, patterns: array<string>>>"
 
 
 def _luhn(digits: str) -> bool:
@@ -87,11 +95,11 @@ def base_spans(text: str) -> list[tuple[int, int, int]]:
     return sorted(found)
 
 
-def _patterns(text: str, start: int, end: int) -> list[str]:
+def _patterns(text: str, start: int, end: int, shape: str | None = None) -> list[str]:
     """The lexical patterns of a mention; words are in lower case, without marks around them."""
     before = [w.lower() for w in _CONTEXT_WORD.findall(text, max(0, start - _CONTEXT_CHARS), start)][-2:]
     after = [w.lower() for w in _CONTEXT_WORD.findall(text, end, end + _CONTEXT_CHARS)][:1]
-    shape = "<text>" if re.search(r"[A-Za-z]", text[start:end]) else "<number>"
+    shape = shape or ("<text>" if re.search(r"[A-Za-z]", text[start:end]) else "<number>")
     found = []
     if len(before) == 2:
         found.append(f"{before[0]} {before[1]} {shape}")
@@ -100,38 +108,117 @@ def _patterns(text: str, start: int, end: int) -> list[str]:
     return found
 
 
-def describe(text: bytes | None) -> tuple[list, list]:
-    """Base spans, and all identifier-like mentions with their patterns."""
-    value = (text or b"").decode()
-    base = base_spans(value)
-    mentions = [(a, b, kind) for a, kind, b in base]
-    if _DIGIT.search(value):
+def _instance(value: str) -> int:
+    return xxh64_intdigest(value) - (1 << 63)
+
+
+def _identifier_like(text: str, base: list[tuple[int, int, int]]) -> list[tuple[int, int]]:
+    """(start, end) of the tokens outside all base spans that are long and have several digits."""
+    found = []
+    if _DIGIT.search(text):
         ends, reach = [], 0
         for _, _, b in base:
             ends.append(reach := max(reach, b))
         starts = [a for a, _, _ in base]
-        for m in _TOKEN.finditer(value):
+        for m in _TOKEN.finditer(text):
             if m.end() - m.start() < _MIN_TOKEN or len(_DIGIT.findall(m[0])) < _MIN_DIGITS:
                 continue
             k = bisect_right(starts, m.end() - 1)
-            if not k or ends[k - 1] <= m.start():  # outside all base spans
-                mentions.append((m.start(), m.end(), 4 if _SECRET.fullmatch(m[0]) else None))
-    return [{"start": a, "kind": k, "end": b} for a, k, b in base], [
-        {
-            "start": a,
-            "end": b,
-            "kind": k,
-            "instance": xxh64_intdigest(value[a:b]) - (1 << 63),
-            "patterns": _patterns(value, a, b),
-        }
-        for a, b, k in mentions
-    ]
+            if not k or ends[k - 1] <= m.start():
+                found.append(m.span())
+    return found
+
+
+def describe(text: bytes | None) -> tuple[list]:
+    """All base spans and identifier-like mentions with their patterns."""
+    value = (text or b"").decode()
+    base = base_spans(value)
+    mentions = [(a, b, kind) for a, kind, b in base]
+    mentions += [(a, b, 4 if _SECRET.fullmatch(value, a, b) else None) for a, b in _identifier_like(value, base)]
+    return ([{"kind": k, "instance": _instance(value[a:b]), "patterns": _patterns(value, a, b)} for a, b, k in mentions],)
+
+
+class Slots:
+    """Finds what stands in the slots of trusted patterns.
+
+    ``trusted`` maps patterns to (confidence, kind).  Those in ``wordless`` disclose
+    plain words and small numbers too.
+    """
+
+    def __init__(self, trusted: dict[str, tuple[float, int]], wordless: frozenset[str] = frozenset()):
+        self.trusted, self.wordless = trusted, wordless
+        # By the word before the slot: the words before that one, and those after the slot.
+        self.before: dict[str, set[str]] = {}
+        self.after: dict[str, set[str]] = {}
+        for first, second, third in map(str.split, trusted):
+            if third in ("<text>", "<number>"):
+                self.before.setdefault(second, set()).add(first)
+            else:
+                self.after.setdefault(first, set()).add(third)
+        self.anchors = self.before.keys() | self.after.keys()
+
+    def values(self, text: str, base: list[tuple[int, int, int]]):
+        """(start, end, trusted patterns, whether it is plain) of each value in a slot, outside base spans."""
+        if self.anchors.isdisjoint(_CONTEXT_WORD.findall(text.lower())):
+            return
+        starts, last = [a for a, _, _ in base], ""
+        for word in _CONTEXT_WORD.finditer(text):
+            previous, last = last, word[0].lower()
+            if last not in self.anchors:
+                continue
+            known = previous in self.before.get(last, ())
+            if not known and last not in self.after:
+                continue
+            start = _GAP.match(text, word.end()).end()
+            if quoted := _QUOTED.match(text, start):
+                start, end = quoted.span(2)
+            elif value := _VALUE.match(text, start):
+                end = start + len(value[0].rstrip(".:"))
+                k = bisect_right(starts, start)
+                if k < len(starts) and starts[k] < end:
+                    end = start + len(text[start : starts[k]].rstrip())
+            else:
+                continue
+            if not known and not ((after := _CONTEXT_WORD.search(text, end)) and after[0].lower() in self.after[last]):
+                continue
+            if not text[start:end].strip() or any(a <= start and end <= b for a, _, b in base):
+                continue
+            patterns = [p for shape in ("<text>", "<number>") for p in _patterns(text, start, end, shape) if p in self.trusted]
+            if patterns:
+                digits = len(_DIGIT.findall(text, start, end))
+                plain = not digits or digits < _MIN_DIGITS and not re.search(r"[^\W\d_]", text[start:end])
+                yield start, end, patterns, plain
+
+    def plain_values(self, text: bytes | None) -> tuple[list]:
+        """Trusted patterns and the plain values that stand in their slots."""
+        value = (text or b"").decode()
+        found = self.values(value, base_spans(value)) if self.trusted else ()
+        return ([{"pattern": p, "instance": _instance(value[a:b].lower())} for a, b, patterns, plain in found if plain for p in patterns],)
+
+    def spans(self, text: str, base: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
+        """(start, index in ``KINDS``, end) of everything that the patterns disclose, in order, none inside another."""
+        if not self.trusted:
+            return []
+        found = [(a, b, [p for p in _patterns(text, a, b) if p in self.trusted]) for a, b in _identifier_like(text, base)]
+        for a, b, patterns, plain in self.values(text, base):
+            found.append((a, b, [p for p in patterns if not plain or p in self.wordless]))
+        out: list[tuple[int, int, int]] = []
+        for a, b, patterns in sorted(found, key=lambda f: (f[0], -f[1])):
+            if patterns and (not out or b > out[-1][2]):
+                out.append((a, max(self.trusted[p] for p in patterns)[1], b))
+        return out
+
+    def describe(self, text: bytes | None) -> tuple[list, list]:
+        """Base spans and disclosed spans."""
+        value = (text or b"").decode()
+        base = base_spans(value)
+        return tuple([{"start": a, "kind": k, "end": b} for a, k, b in spans] for spans in (base, self.spans(value, base)))
 
 
 def learn_patterns(
     mentions: DataFrame, rounds: int = ROUNDS, min_confidence: float = MIN_CONFIDENCE
 ) -> DataFrame:
-    """Trusted patterns (``pattern``, ``kind``, ``confidence``) from (``pattern``, ``instance``, ``kind``) rows.
+    """Trusted patterns (``pattern``, ``kind``, ``confidence``, ``instances``) from (``pattern``, ``instance``, ``kind``) rows.
 
     ``kind`` is null where no format tells it.  A pattern's confidence in a kind
     is the summed score of its distinct instances over their number plus one, so
@@ -148,7 +235,7 @@ def learn_patterns(
             .groupBy("pattern", "kind")
             .agg(F.sum("score").alias("known"))
             .join(sizes, "pattern")
-            .select("pattern", "kind", (F.col("known") / (F.col("instances") + 1)).alias("confidence"))
+            .select("pattern", "kind", (F.col("known") / (F.col("instances") + 1)).alias("confidence"), "instances")
             .where(F.col("confidence") >= min_confidence)
             .checkpoint()
         )
@@ -159,40 +246,41 @@ def learn_patterns(
     return trusted
 
 
+def learn_slots(docs: DataFrame, text: str = "text", rounds: int = ROUNDS, min_confidence: float = MIN_CONFIDENCE) -> Slots:
+    """The slots in which the texts of ``docs`` have identifiers."""
+    checkpoint_dir(docs.sparkSession)
+    source = docs.select(F.col(text).alias("text"))
+    mentions = with_struct(source, "text", "found", MENTIONS, lambda: describe, []).select(F.explode("found.mentions").alias("m"))
+    edges = mentions.select("m.kind", "m.instance", F.explode("m.patterns").alias("pattern"))
+    rows = learn_patterns(edges, rounds, min_confidence).collect()
+    trusted: dict[str, tuple[float, int]] = {}
+    for row in rows:
+        trusted[row.pattern] = max(trusted.get(row.pattern, (0.0, 0)), (row.confidence, row.kind))
+    if not trusted:
+        return Slots(trusted)
+    slots = Slots(trusted)
+    plain = with_struct(
+        source, "text", "found", "plain array<struct<pattern: string, instance: long>>", lambda: slots.plain_values, []
+    ).select(F.explode("found.plain").alias("p"))
+    counts = {r[0]: r[1] for r in plain.select("p.*").distinct().groupBy("pattern").count().collect()}
+    sizes = {row.pattern: row.instances + 1 for row in rows}
+    wordless = (p for p, (sure, _) in trusted.items() if sure * sizes[p] >= min_confidence * (sizes[p] + counts.get(p, 0)))
+    return Slots(trusted, frozenset(wordless))
+
+
 def find_personal_data(
     docs: DataFrame, doc_id: str = "doc_id", text: str = "text", rounds: int = ROUNDS, min_confidence: float = MIN_CONFIDENCE
 ) -> DataFrame:
-    """One row per document: ``doc_id``, ``text_hash``, ``base`` spans and ``learned`` spans.
+    """One row per document: ``doc_id``, ``base`` spans and ``learned`` spans.
 
     Spans are sorted arrays of (start, kind, end): character offsets, end
     exclusive, ``kind`` an index into ``KINDS``.  A null text counts as an empty
     one; repeated rows get equal results.
     """
-    checkpoint_dir(docs.sparkSession)
-    source = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"), F.xxhash64(F.col(text)).alias("text_hash"))
-    scan = (
-        with_struct(source, "text", "found", FIELDS, lambda: describe, ["doc_id", "text_hash"])
-        .select("doc_id", "text_hash", "found.*")
-        .checkpoint()
-    )
-    mentions = scan.select("doc_id", "text_hash", F.explode("mentions").alias("m")).select(
-        "doc_id", "text_hash", "m.start", "m.end", "m.kind", "m.instance", F.explode("m.patterns").alias("pattern")
-    )
-    trusted = learn_patterns(mentions.select("pattern", "instance", "kind"), rounds, min_confidence)
-    learned = (
-        mentions.where(f"kind is null or kind >= {len(BASE_KINDS)}")
-        .drop("kind")
-        .join(trusted, "pattern")
-        .groupBy("doc_id", "text_hash", "start", "end")
-        .agg(F.max_by("kind", F.struct("confidence", "kind")).alias("kind"))
-        .groupBy(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"))
-        .agg(F.array_sort(F.collect_list(F.struct("start", "kind", "end"))).alias("learned"))
-    )
-    same = F.col("doc_id").eqNullSafe(F.col("_id")) & F.col("text_hash").eqNullSafe(F.col("_hash"))
-    none = F.array().cast("array<struct<start: long, kind: int, end: long>>")
-    return scan.join(learned, same, "left").select(
-        "doc_id", "text_hash", "base", F.coalesce("learned", none).alias("learned")
-    )
+    slots = learn_slots(docs, text, rounds, min_confidence)
+    source = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
+    found = with_struct(source, "text", "found", f"base {SPANS}, learned {SPANS}", lambda: slots.describe, ["doc_id"])
+    return found.select("doc_id", "found.*")
 
 
 def as_text(spans: Column) -> Column:
@@ -201,19 +289,18 @@ def as_text(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", F.get(names, s.kind), s.start, s.end)), ",")
 
 
-def _mask(value: bytes, learned: list[dict]) -> str:
+def _mask(value: bytes, slots: Slots) -> str:
     text = value.decode()
+    base = base_spans(text)
     out, done = [], 0
-    for start, kind, end in sorted([*base_spans(text), *((s["start"], s["kind"], s["end"]) for s in learned)]):
+    for start, kind, end in sorted([*base, *slots.spans(text, base)]):
         if start >= done:
             out += [text[done:start], f"[{KINDS[kind].upper()}]"]
         done = max(done, end)
     return "".join([*out, text[done:]])
 
 
-def mask_personal_data(
-    docs: DataFrame, doc_id: str = "doc_id", text: str = "text", n_chars: str = "n_chars"
-) -> DataFrame:
+def mask_personal_data(docs: DataFrame, text: str = "text", n_chars: str = "n_chars") -> DataFrame:
     """``docs`` with each span replaced by its kind, such as ``[EMAIL]``; same columns.
 
     Overlapping spans become one mark.  If there is a column ``n_chars``, it is set
@@ -221,15 +308,7 @@ def mask_personal_data(
     """
     import pyarrow as pa
 
-    found = find_personal_data(docs, doc_id, text)
-    id_, hash_, learned = (free_name(docs.columns, n) for n in ("found_id", "found_hash", "learned"))
-    extra = (
-        found.where(F.size("learned") > 0)
-        .select(F.col("doc_id").alias(id_), F.col("text_hash").alias(hash_), F.col("learned").alias(learned))
-        .dropDuplicates([id_, hash_])
-    )
-    same = docs[doc_id].eqNullSafe(F.col(id_)) & F.xxhash64(docs[text]).eqNullSafe(F.col(hash_))
-    joined = docs.join(extra, same, "left").select(*[docs[c] for c in docs.columns], learned)
+    slots = learn_slots(docs, text)
     at, columns = docs.columns.index(text), docs.columns
 
     def run(batches):
@@ -237,13 +316,12 @@ def mask_personal_data(
             for start in range(0, batch.num_rows, 512):
                 part = batch.slice(start, 512)
                 texts = part.column(at).cast(pa.large_binary()).to_pylist()
-                spans = part.column(len(columns)).to_pylist()
-                masked = [None if t is None else _mask(t, s or []) for t, s in zip(texts, spans, strict=True)]
-                arrays = list(part.columns[: len(columns)])
+                masked = [None if t is None else _mask(t, slots) for t in texts]
+                arrays = list(part.columns)
                 arrays[at] = pa.array(masked, part.column(at).type)
                 yield pa.RecordBatch.from_arrays(arrays, names=columns)
 
-    done = joined.mapInArrow(run, docs.schema)
+    done = docs.mapInArrow(run, docs.schema)
     if n_chars in columns:
         done = done.withColumn(n_chars, F.length(text).cast(docs.schema[n_chars].dataType))
     return done

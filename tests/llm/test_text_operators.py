@@ -120,6 +120,30 @@ def test_contexts_disclose_unseen_identifiers(spark):
     assert personal_data.mask_personal_data(docs.limit(0)).count() == 0
 
 
+def test_trusted_contexts_disclose_all_values(spark):
+    """The keys and numbers are made up for the test."""
+    rnd = random.Random(5)
+    key = lambda: "".join(rnd.choice("0123456789abcdef") for _ in range(40))
+    texts = [f'my token = "{key()}" for {i}' for i in range(40)] + [f"see {key()} there" for _ in range(9)]
+    texts += [f"see {word} there" for word in ("you", "them", "us", "2", "her", "him")]
+    cases = {
+        'my token = "k7x" ok': 'my token = "[SECRET]" ok',
+        "my token = 'ab12 cd34 ef56' ok": "my token = '[SECRET]' ok",
+        "my token = 1234 5678 9012, ok": "my token = [SECRET], ok",
+        "my token = AB1 CD2 went": "my token = [SECRET] went",
+        'my token = "abcdefgh" ok': 'my token = "[SECRET]" ok',
+        'my token = "$x/+9=" ok': 'my token = "[SECRET]" ok',
+        'my token = "" ok': 'my token = "" ok',
+        "my token = a@b.example ok": "my token = [EMAIL] ok",
+        "see me there": "see me there",
+        "see k7x there": "see [SECRET] there",
+        "other = k7x ok": "other = k7x ok",
+    }
+    docs = spark.createDataFrame(rows([*cases, *texts]), SCHEMA)
+    masked = {r.doc_id: r.text for r in personal_data.mask_personal_data(docs).collect()}
+    assert [masked[i] for i in range(len(cases))] == list(cases.values())
+
+
 def test_licence_rules(spark):
     mit = ("Permission is hereby granted, free of charge, to any person obtaining a copy of this software and more.\n"
            "The above copyright notice and this permission notice shall be included in all copies or substantial portions "
