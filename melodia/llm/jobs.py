@@ -17,9 +17,11 @@ from melodia.llm import (
     licences,
     packing,
     personal_data,
+    ranked_search,
     repetition,
     resampling,
     sharding,
+    shingle_join,
     simhash,
     url_filter,
     warc,
@@ -165,3 +167,13 @@ def page_archives(spark: SparkSession, folder: str) -> DataFrame:
         "url_key",
         "captured",
     )
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: its number of word shingles and the smallest id of its group of similar texts."""
+    return shingle_join.similar_groups(_table(spark, folder, "documents"))
+
+
+def benchmark_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """Per benchmark item: the ten documents that match it best."""
+    return ranked_search.search(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))

@@ -5,7 +5,7 @@ Components in MapReduce and Beyond", 2014): each round rewires every edge to
 point at the smallest node seen in a neighbourhood, shrinking each component
 towards a star around its smallest node.  It reaches that fixed point in
 O(log^2 n) rounds, each a few aggregations and joins; the edge set is
-checkpointed every round to cut the lineage, and the rounds end once its
+stored every round to cut the lineage, and the rounds end once its
 checksum no longer changes.  A node of huge degree is handled
 by partial aggregation for its minimum and by the skew-safe join when its
 neighbours are rewired.
@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from melodia.operators.joins import skewed_join
-from melodia.session import checkpoint_dir
+from melodia.session import stored
 
 
 def _normalise(edges: DataFrame) -> DataFrame:
@@ -61,11 +61,10 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     ``nodes`` has a column ``id``; ``edges`` columns ``u`` and ``v``.  Isolated
     nodes form their own component.
     """
-    checkpoint_dir(nodes.sparkSession)
-    current = _normalise(edges).checkpoint(eager=True)
+    current = stored(_normalise(edges))
     before, now = None, _checksum(current)
     while now != before:
-        current = _small_star(_large_star(current)).checkpoint(eager=True)
+        current = stored(_small_star(_large_star(current)))
         before, now = now, _checksum(current)
     labels = _both_ways(current).groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("component"))
     return (

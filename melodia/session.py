@@ -15,7 +15,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -74,3 +74,15 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, job: str) -> str:
     """A fresh, unique folder under the shared checkpoint folder for one run of ``job``."""
     return f"{checkpoint_dir(spark)}/melodia/{job}-{uuid.uuid4().hex}"
+
+
+def stored(df: DataFrame, job: str = "stored") -> DataFrame:
+    """``df`` written to a fresh shared folder and read back.
+
+    This cuts the lineage as a checkpoint does, and Spark also learns the true size.  After a
+    checkpoint it goes on with its estimate, which iterated joins multiply beyond all
+    bounds, so small sides are no longer broadcast and planning takes ever longer.
+    """
+    folder = new_work_dir(df.sparkSession, job)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
