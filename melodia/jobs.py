@@ -23,12 +23,18 @@ from melodia.plans import (
     approx,
     charts,
     generate,
+    graph,
     integrity,
+    layout,
     listeners,
     mutations,
     nesting,
+    references,
+    sampling,
     search_index,
+    similarity,
     snapshots,
+    title_search,
 )
 from melodia.session import new_work_dir
 from melodia.sources.parquet import write_table
@@ -59,6 +65,25 @@ def build_song_search_index(spark, path):
     return search_index.build_song_search_index(_cat(spark, path), new_work_dir(spark, "song_search_index"))
 
 
+def search_titles_fuzzy(spark, path):
+    """Two misspelt titles, searched in a new index."""
+    folder = new_work_dir(spark, "title_index")
+    title_search.build_title_index(_cat(spark, path), folder)
+    return title_search.search_titles_fuzzy(spark, folder, ["midnigt lovve", "гоород"])
+
+
+def similar_playlists(spark, path):
+    return similarity.similar_playlists(_cat(spark, path))
+
+
+def artist_influence(spark, path):
+    return graph.artist_influence(_cat(spark, path))
+
+
+def newest_release_at_playlist(spark, path):
+    return charts.newest_release_at_playlist(_cat(spark, path))
+
+
 def artists_below_song_count(spark, path):
     return analytics.artists_below_song_count(_cat(spark, path))
 
@@ -186,6 +211,18 @@ def integrity_report(spark, path):
     return integrity.integrity_report(_cat(spark, path))
 
 
+def find_references(spark, path):
+    return references.find_references(_cat(spark, path))
+
+
+def sample_catalog(spark, path):
+    return sampling.sample_catalog(_cat(spark, path), new_work_dir(spark, "sample_catalog"))
+
+
+def cluster_playlist_entries(spark, path):
+    return layout.cluster_playlist_entries(_cat(spark, path), new_work_dir(spark, "clustered_entries"))
+
+
 def integrity_summary(spark, path):
     return integrity.integrity_summary(_cat(spark, path))
 

@@ -35,6 +35,20 @@ def salt_of(rows: list[str], buckets: int = BUCKETS) -> Column:
     return F.pmod(F.xxhash64(*[F.col(c) for c in rows]), F.lit(buckets)).cast("int")
 
 
+def salted(big: DataFrame, hot: DataFrame, on: str, rows: list[str], salt: str = "_salt", buckets: int = BUCKETS) -> DataFrame:
+    """``big`` with a column ``salt`` that spreads the rows of the ``hot`` keys and those without a key."""
+    marked = big.join(F.broadcast(hot.withColumn("_hot", F.lit(True))), on, "left")
+    spread = F.col("_hot") | F.col(on).isNull()
+    return marked.withColumn(salt, F.when(spread, salt_of(rows, buckets)).otherwise(F.lit(0))).drop("_hot")
+
+
+def copied(small: DataFrame, hot: DataFrame, on: str, salt: str = "_salt", buckets: int = BUCKETS) -> DataFrame:
+    """``small`` with its rows of the ``hot`` keys once for each value of ``salt``."""
+    copies = F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(F.array(F.lit(0)))
+    marked = small.join(F.broadcast(hot.withColumn("_hot", F.lit(True))), on, "left")
+    return marked.withColumn(salt, F.explode(copies)).drop("_hot")
+
+
 def skewed_join(
     big: DataFrame,
     small: DataFrame,
@@ -55,13 +69,6 @@ def skewed_join(
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"skewed_join does not support how={how!r}")
-    hot = F.broadcast(hot_keys(big if keys is None else keys, on).withColumn("_hot", F.lit(True)))
-    salt = salt_of([row_id] if row_id else big.columns, buckets)
-    salted_big = (
-        big.join(hot, on, "left")
-        .withColumn("_salt", F.when(F.col("_hot") | F.col(on).isNull(), salt).otherwise(F.lit(0)))
-        .drop("_hot")
-    )
-    copies = F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(F.array(F.lit(0)))
-    salted_small = small.join(hot, on, "left").withColumn("_salt", F.explode(copies)).drop("_hot")
-    return salted_big.join(salted_small, [on, "_salt"], how).drop("_salt")
+    hot = hot_keys(big if keys is None else keys, on)
+    rows = [row_id] if row_id else big.columns
+    return salted(big, hot, on, rows, buckets=buckets).join(copied(small, hot, on, buckets=buckets), [on, "_salt"], how).drop("_salt")

@@ -1,4 +1,4 @@
-"""Charts and release news: what listeners add, month by month, and what is new for each of them."""
+"""Charts and release news: what listeners add, month by month, what is new for each of them, and how soon they take it up."""
 
 from __future__ import annotations
 
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from melodia.catalog import MusicCatalog
 from melodia.operators.ids import assign_dense_ids
 from melodia.operators.joins import skewed_join
+from melodia.session import stored
 
 
 def monthly_song_chart(cat: MusicCatalog, k: int = 100) -> DataFrame:
@@ -101,3 +102,62 @@ WITH f AS (SELECT DISTINCT person_id, album_id FROM person_album WHERE person_id
 SELECT person_id, row_number() OVER (PARTITION BY person_id ORDER BY drop_date DESC, id) AS position, id, album_name, drop_date
 FROM n QUALIFY position <= 10
 """
+
+
+def newest_release_at_playlist(cat: MusicCatalog) -> DataFrame:
+    """Per listener and playlist: the newest album by artists of their favourites on the day they made it.
+
+    ``songs_added`` counts the album's songs in the playlist.  Albums without a date do not
+    count; of those released on one day, the smallest id does.
+
+    This is an as-of join.  It asks each artist's newest album once for every day on which
+    it is needed, so an artist has at most as many rows as there are days, however many
+    albums and listeners they have.
+    """
+    favourites = cat.raw("person_album").select("person_id", "album_id").dropna().distinct()
+    credits = cat.raw("album_artist").select("album_id", "artist_id").dropna().distinct()
+    albums = cat.table("album", "album_name", "drop_date").where("drop_date is not null").withColumnRenamed("id", "album_id")
+    liked = skewed_join(favourites, credits, "album_id").select("person_id", "artist_id").distinct()
+
+    playlists = cat.table("playlist", "creation_date").withColumnRenamed("id", "playlist_id")
+    owned = cat.raw("person_playlist").select("person_id", "playlist_id").where("person_id is not null").distinct()
+    owned = skewed_join(owned, playlists, "playlist_id", row_id="person_id")
+    moment = F.when(F.col("artist_id").isNotNull(), F.struct("artist_id", F.col("creation_date").alias("day")))
+    wanted = stored(skewed_join(owned, liked, "person_id", "left", row_id="playlist_id").withColumn("moment", moment))
+
+    releases = skewed_join(credits, albums, "album_id").groupBy("artist_id", F.col("drop_date").alias("day"))
+    releases = releases.agg(F.min("album_id").alias("album_id"))
+    asked = wanted.where("moment is not null").select("moment.*").distinct().withColumn("album_id", F.lit(None).cast("bigint"))
+    # Ends with the row itself; a day's releases come before its questions.
+    so_far = Window.partitionBy("artist_id").orderBy("day", F.asc_nulls_last("album_id")).rowsBetween(Window.unboundedPreceding, 0)
+    release = F.when(F.col("album_id").isNotNull(), F.struct("day", (-F.col("album_id")).alias("minus_id")))
+    newest = releases.unionByName(asked).withColumn("release", F.last(release, ignorenulls=True).over(so_far))
+    newest = newest.where("album_id is null").select(F.struct("artist_id", "day").alias("moment"), "release")
+
+    found = skewed_join(wanted, newest, "moment", "left").groupBy("person_id", "playlist_id", "creation_date")
+    found = stored(found.agg((-F.max("release").getField("minus_id")).alias("album_id")))
+
+    entries = cat.raw("song_playlist").select("playlist_id", "song_id").dropna().distinct()
+    chosen = found.select("playlist_id", "album_id").dropna().distinct()
+    entries = skewed_join(entries, chosen, "playlist_id", row_id="song_id").withColumn("song", F.struct("song_id", "album_id"))
+    songs = cat.table("song", "album_id").select(F.struct(F.col("id").alias("song_id"), "album_id").alias("song"))
+    added = skewed_join(entries, songs, "song", "left_semi", row_id="playlist_id")
+    added = added.groupBy("playlist_id", "album_id").agg(F.count(F.lit(1)).alias("songs_added"))
+    return skewed_join(found, albums, "album_id", "left", row_id="playlist_id").join(added, ["playlist_id", "album_id"], "left").select(
+        "person_id", "playlist_id", "creation_date", "album_id", "album_name", "drop_date",
+        F.coalesce("songs_added", F.lit(0)).cast("bigint").alias("songs_added"),
+    )
+
+
+NEWEST_RELEASE_AT_PLAYLIST_SQL = """
+WITH c AS (SELECT DISTINCT album_id, artist_id FROM album_artist WHERE album_id IS NOT NULL AND artist_id IS NOT NULL),
+     a AS (SELECT DISTINCT id, album_name, drop_date FROM album WHERE drop_date IS NOT NULL),
+     l AS (SELECT DISTINCT person_id, artist_id FROM person_album JOIN c USING (album_id) WHERE person_id IS NOT NULL),
+     r AS (SELECT DISTINCT person_id, a.* FROM l JOIN c USING (artist_id) JOIN a ON a.id = c.album_id),
+     o AS (SELECT DISTINCT person_id, p.id AS playlist_id, creation_date FROM person_playlist q JOIN playlist p ON q.playlist_id = p.id
+           WHERE person_id IS NOT NULL),
+     n AS (SELECT o.*, r.id AS album_id, album_name, drop_date FROM o LEFT JOIN r ON r.person_id = o.person_id AND drop_date <= creation_date
+           QUALIFY row_number() OVER (PARTITION BY o.person_id, o.playlist_id ORDER BY drop_date DESC NULLS LAST, r.id) = 1),
+     s AS (SELECT e.playlist_id, s.album_id, count(DISTINCT s.id) AS songs FROM song_playlist e JOIN song s ON e.song_id = s.id GROUP BY ALL)
+SELECT n.*, coalesce(songs, 0) AS songs_added FROM n LEFT JOIN s ON n.playlist_id = s.playlist_id AND n.album_id = s.album_id
+"""

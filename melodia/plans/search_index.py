@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from melodia.catalog import MusicCatalog
+from melodia.functions.text import lower_simple
 from melodia.operators.joins import skewed_join
 from melodia.session import checkpoint_dir
 
@@ -28,7 +29,7 @@ def composed(texts: pd.Series) -> pd.Series:
 
 def words(text: Column) -> Column:
     """The words of a text, in order; none for a null."""
-    found = F.regexp_extract_all(F.lower(composed(text)), F.lit(WORD), F.lit(0))
+    found = F.regexp_extract_all(lower_simple(composed(text)), F.lit(WORD), F.lit(0))
     return F.coalesce(found, F.array().cast("array<string>"))
 
 
