@@ -116,9 +116,10 @@ def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
-    """All documents as training sequences of power-of-two lengths, one row per sequence."""
+    """All documents as training sequences in buckets of equal, power-of-two lengths, one row per sequence."""
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
-    return _sequence_digests(packing.pack(_table(spark, folder, "documents"), tokenizer))
+    sequences = packing.pack(_table(spark, folder, "documents"), tokenizer)
+    return _sequence_digests(packing.bucket(sequences, new_work_dir(spark, "sequences")))
 
 
 def _sequence_digests(sequences: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from functools import lru_cache
-from unicodedata import is_normalized
+from unicodedata import is_normalized, normalize
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +30,10 @@ MAX_TOKENS = 4096
 END = 2
 _REMEMBERED = 1_200_000  # stretches of text whose ids a worker keeps
 _MARKS = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
-_MARKS_TOGETHER = re.compile(r"(?:[^\w\s]|_)[.,]")
+# Letters that end in a combining mark once they are composed and in lower case, such as İ.
+_ENDS_IN_MARK = frozenset(c for c in map(chr, range(1 << 16)) if c.isalnum() and not normalize("NFC", c).lower()[-1].isalnum())
+# What the tokenizer may join to a full stop or comma.
+_MARKS_TOGETHER = re.compile(rf"(?:[^\w ]|[_{''.join(sorted(_ENDS_IN_MARK))}])[.,]")
 
 # Byte-level vocabularies write printable Latin-1 bytes as themselves and the others from U+0100 on.
 _PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
@@ -55,7 +58,7 @@ class WordEncoder(dict):
         if len(self) > _REMEMBERED:
             self.clear()
         word = stretch.rstrip(_MARKS)
-        if word and len(word) < len(stretch) and word[-1].isalnum() and "<|" not in stretch:
+        if word and len(word) < len(stretch) and word[-1].isalnum() and word[-1] not in _ENDS_IN_MARK and "<|" not in stretch:
             ids = self[word] + self[stretch[len(word) :]]
         elif stretch.isalpha() and stretch == stretch.lower() and is_normalized("NFC", stretch):
             chars = stretch if stretch.isascii() else "".join(map(_BYTE_CHARS.__getitem__, stretch.encode()))
@@ -132,6 +135,10 @@ def pack(
     return source.mapInArrow(run, schema).withColumn("sequence_id", F.monotonically_increasing_id())
 
 
-def write_buckets(sequences: DataFrame, folder: str) -> None:
-    """Write sequences to a new ``folder``, one sub-folder per length."""
+def bucket(sequences: DataFrame, folder: str) -> DataFrame:
+    """Write sequences to the new ``folder``, one sub-folder for each length, and read them from there.
+
+    A filter on ``length`` opens that bucket only, from which batches of equal length are drawn.
+    """
     sequences.write.partitionBy("length").parquet(folder)
+    return sequences.sparkSession.read.schema(sequences.schema).parquet(folder).select(sequences.columns)
