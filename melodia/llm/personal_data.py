@@ -9,8 +9,12 @@ instance as far as its best pattern; a few rounds of joins over this graph
 settle both.  Patterns above a confidence then disclose identifiers that no
 fixed format covers: whatever stands in their slot, also values that are short,
 quoted or written in groups.  Plain words and small numbers are disclosed only
-where a pattern stays above that confidence with them counted in, so that prose in
-a similar context is left alone.
+by the words before a slot, and where a pattern stays above that confidence with them
+counted in, so that prose in a similar context is left alone.
+
+An identifier often stands in many patterns, for any word may follow it.  Only the
+one with the most instances is kept for it, so the patterns follow the ways in which
+identifiers are introduced, not the vocabulary of the corpus.
 
 The graph holds distinct (pattern, instance) edges only, so a value that is copied
 everywhere weighs no more than any other.  Texts are read once to learn, once to
@@ -190,10 +194,10 @@ class Slots:
                 yield start, end, patterns, plain
 
     def plain_values(self, text: bytes | None) -> tuple[list]:
-        """Trusted patterns and the plain values that stand in their slots."""
+        """Patterns of words before a slot, and the plain values that stand in it."""
         value = (text or b"").decode()
         found = self.values(value, base_spans(value)) if self.trusted else ()
-        return ([{"pattern": p, "instance": _instance(value[a:b].lower())} for a, b, patterns, plain in found if plain for p in patterns],)
+        return ([{"pattern": p, "instance": _instance(value[a:b].lower())} for a, b, patterns, plain in found if plain for p in patterns if p.endswith(">")],)
 
     def spans(self, text: str, base: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
         """(start, index in ``KINDS``, end) of everything that the patterns disclose, in order, none inside another."""
@@ -222,7 +226,8 @@ def learn_patterns(
 
     ``kind`` is null where no format tells it.  A pattern's confidence in a kind
     is the summed score of its distinct instances over their number plus one, so
-    a pattern seen with one or two instances is never trusted.
+    a pattern seen with one or two instances is never trusted.  Patterns whose instances
+    all stand in stronger ones are left out.
     """
     edges = mentions.groupBy("pattern", "instance").agg(F.min("kind").alias("kind")).checkpoint()
     seeds = edges.where("kind is not null").groupBy("instance", "kind").agg(F.lit(1.0).alias("score"))
@@ -243,7 +248,9 @@ def learn_patterns(
             unknown = edges.where("kind is null").select("pattern", "instance")
             learned = unknown.join(trusted, "pattern").groupBy("instance", "kind")
             scores = seeds.unionByName(learned.agg(F.max("confidence").alias("score")))
-    return trusted
+    strength = F.struct("instances", F.endswith("pattern", F.lit(">")).alias("before"), "confidence", "pattern")
+    strongest = edges.select("pattern", "instance").join(trusted, "pattern").groupBy("instance").agg(F.max(strength).alias("best"))
+    return trusted.join(strongest.select("best.pattern").distinct(), "pattern", "left_semi")
 
 
 def learn_slots(docs: DataFrame, text: str = "text", rounds: int = ROUNDS, min_confidence: float = MIN_CONFIDENCE) -> Slots:
@@ -264,7 +271,7 @@ def learn_slots(docs: DataFrame, text: str = "text", rounds: int = ROUNDS, min_c
     ).select(F.explode("found.plain").alias("p"))
     counts = {r[0]: r[1] for r in plain.select("p.*").distinct().groupBy("pattern").count().collect()}
     sizes = {row.pattern: row.instances + 1 for row in rows}
-    wordless = (p for p, (sure, _) in trusted.items() if sure * sizes[p] >= min_confidence * (sizes[p] + counts.get(p, 0)))
+    wordless = (p for p, (sure, _) in trusted.items() if p.endswith(">") and sure * sizes[p] >= min_confidence * (sizes[p] + counts.get(p, 0)))
     return Slots(trusted, frozenset(wordless))
 
 

@@ -138,8 +138,11 @@ def test_trusted_contexts_disclose_all_values(spark):
         "see me there": "see me there",
         "see k7x there": "see [SECRET] there",
         "other = k7x ok": "other = k7x ok",
+        "We set x = count the rows": "We set x = count the rows",
     }
+    texts += [f'her token = "{key()}" the end' for _ in range(20)]
     docs = spark.createDataFrame(rows([*cases, *texts]), SCHEMA)
+    assert personal_data.learn_slots(docs).trusted.keys() == {"token = <text>", "see <text> there"}
     masked = {r.doc_id: r.text for r in personal_data.mask_personal_data(docs).collect()}
     assert [masked[i] for i in range(len(cases))] == list(cases.values())
 
