@@ -210,9 +210,9 @@ def near_links(prints: DataFrame, max_bits: int = MAX_BITS, block: int = BLOCK)
 
 
 def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", max_bits: int = MAX_BITS) -> DataFrame:
-    """One row per document: ``doc_id``, ``bits`` (its SimHash) and ``component_id``.
+    """One row per document: ``doc_id``, ``bits`` (its SimHash), ``component`` and ``component_id``.
 
-    ``component_id`` is the smallest id that can be reached over links of at most
+    ``component`` is a fingerprint that stands for the document's group; ``component_id`` is the smallest id that can be reached over links of at most
     ``max_bits`` differing bits.  Null and blank texts have fingerprint 0 and link
     like any other.  Rows without an id are not linked and have no component;
     repeated ids are allowed.
@@ -226,9 +226,9 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     groups = connected_components(linked, links).withColumnRenamed("id", "bits")
     smallest = distinct.join(groups, "bits", "left").withColumn("component", F.coalesce("component", "bits"))
     of_group = smallest.groupBy("component").agg(F.min("smallest").alias("component_id"))
-    of_print = smallest.join(of_group, "component").select("bits", "component_id")
+    of_print = smallest.join(of_group, "component").select("bits", "component", "component_id")
     return prints.join(of_print, "bits", "left").select(
-        "doc_id", "bits", F.when(F.col("doc_id").isNotNull(), F.col("component_id")).alias("component_id")
+        "doc_id", "bits", "component", F.when(F.col("doc_id").isNotNull(), F.col("component_id")).alias("component_id")
     )
 
 
@@ -240,22 +240,24 @@ def hexadecimal(bits: Column) -> Column:
 def keep_one_of_each(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` with one document of each near-duplicate group, that of the smallest id; same columns.
 
-    Rows without an id all stay.  Rows that repeat an id are all judged alike and
-    then reduced to one.
+    Rows without an id all stay.  Rows that repeat an id are each judged by their own text.
     """
-    found = near_duplicates(docs, doc_id, text)
-    gone, copies = free_name(docs.columns, "gone"), free_name(docs.columns, "copies")
+    found = near_duplicates(docs, doc_id, text).where("doc_id is not null")
+    gone, repeated = free_name(docs.columns, "gone"), free_name(docs.columns, "repeated")
     dropped = (
-        found.where("doc_id is not null")
-        .groupBy(F.col("doc_id").alias(gone))
-        .agg(F.count(F.lit(1)).alias(copies), F.min("component_id").alias("component_id"))
-        .where((F.col("component_id") != F.col(gone)) | (F.col(copies) > 1))
-        .select(gone, F.when(F.col("component_id") == F.col(gone), F.lit(True)).alias(copies))
+        found.groupBy(F.col("doc_id").alias(gone))
+        .agg((F.count(F.lit(1)) > 1).alias(repeated), F.min("component_id").alias("component_id"))
+        .where((F.col("component_id") != F.col(gone)) | F.col(repeated))
+        .select(gone, repeated)
         .checkpoint()
     )
-    kept = docs.join(dropped, docs[doc_id] == dropped[gone], "left").where(f"`{gone}` is null or `{copies}`")
-    once = kept.where(f"`{copies}` is null")
-    if dropped.where(f"`{copies}`").isEmpty():
-        return once.select(*[docs[c] for c in docs.columns])
-    repeated = kept.where(f"`{copies}`").dropDuplicates([gone])
-    return once.select(*docs.columns).unionByName(repeated.select(*docs.columns))
+    once = docs.join(dropped, docs[doc_id] == dropped[gone], "left_anti")
+    again = dropped.where(F.col(repeated))
+    if again.isEmpty():
+        return once
+    first, bits = free_name(docs.columns, "first"), free_name(docs.columns, "bits")
+    chosen = found.where("doc_id = component_id").join(again, F.col("doc_id") == F.col(gone), "left_semi")
+    chosen = chosen.groupBy("component").agg(F.min("doc_id").alias(gone), F.min("bits").alias(first))
+    rows = with_fingerprint(docs.join(again, docs[doc_id] == again[gone], "left_semi"), bits, text)
+    rows = rows.join(chosen, (rows[doc_id] == chosen[gone]) & (rows[bits] == chosen[first]), "left_semi")
+    return once.unionByName(rows.dropDuplicates([doc_id, bits]).select(*docs.columns))

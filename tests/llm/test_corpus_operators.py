@@ -64,6 +64,19 @@ def test_fingerprint_and_one_of_each(spark):
     assert simhash.keep_one_of_each(docs.limit(0)).count() == 0
 
 
+def test_one_of_each_group_stays_where_ids_repeat(spark):
+    a, b, c = (" ".join(f"{w}{i}" for i in range(40)) for w in "abc")
+    cases = {
+        ((5, a), (7, a), (5, b), (3, b)): [(3, b), (5, a)],
+        ((5, a), (5, b), (5, a), (9, b), (6, c)): [(5, a), (5, b), (6, c)],
+        ((2, a), (4, a), (4, a)): [(2, a)],
+    }
+    for rows, kept in cases.items():
+        docs = spark.createDataFrame([(*r, 0, "x") for r in rows], "doc_id long, text string, bits int, gone string")
+        got = simhash.keep_one_of_each(docs)
+        assert got.columns == docs.columns and sorted(tuple(r)[:2] for r in got.collect()) == kept
+
+
 def test_shards_are_even_and_keep_groups(spark):
     rnd = random.Random(1)
     keys = [0] * 700 + [i for i in range(1, 150) for _ in range(5)] + list(range(1000, 1600))  # one group of a third
@@ -97,6 +110,28 @@ def test_packed_ids_are_the_tokenizers(spark):
     assert packing.pack(docs.limit(0), path).count() == 0
 
 
+def test_ids_of_random_strings_are_the_tokenizers():
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
+    rnd, encoder = random.Random(3), packing.WordEncoder(path)
+    parts = [*"abİIıΣςßé.,!?'\"-_#<|>() \n\t\r\x1f\x1c\x85\xa0\u0307\u0301\u200d\u095b\ufb2a0129٣²日ー한", "<|endoftext|>", "'s", "'LL"]
+    texts = ["".join(rnd.choices(parts, k=rnd.randrange(1, 14))) for _ in range(100_000)]
+    texts += [f"a{chr(c)}, b{chr(c)}!" for c in range(0xD800)]
+    for text, expected in zip(texts, Tokenizer.from_file(path).encode_batch(texts, add_special_tokens=False)):
+        assert np.frombuffer(encoder.encode(text.encode()), "<u4").tolist() == expected.ids, ascii(text)
+
+
+def test_buckets_hold_sequences_of_one_length(spark, scratch):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
+    docs = spark.createDataFrame([(i, t, 0) for i, t in enumerate(ODD)], "doc_id long, text string, length int")
+    sequences = packing.pack(docs, path)
+    got = packing.bucket(sequences, scratch + "/buckets")
+    assert got.dtypes == sequences.dtypes and sorted(got.collect()) == sorted(sequences.collect())
+    for length in {r.length for r in got.collect()}:
+        assert spark.read.parquet(f"{scratch}/buckets/length={length}").count() == got.where(F.col("length") == length).count()
+
+
 def test_url_rules_equal_brute_force(spark):
     hosts = ["a.net", "NET", "example.net", "m.Example.net", "myexample.net", "example.com", "x.example.com", "a.org", "org", "", "é.org"]
     paths = ["", "/", "/en/1", "/en", "/de/x?y=/fr/", "/fr/#a", "?/de/", "#/"]
