@@ -13,8 +13,11 @@ by the words before a slot, and where a pattern stays above that confidence with
 counted in, so that prose in a similar context is left alone.
 
 An identifier often stands in many patterns, for any word may follow it.  Only the
-one with the most instances is kept for it, so the patterns follow the ways in which
-identifiers are introduced, not the vocabulary of the corpus.
+one with the most instances is kept for it, and only if it introduces a thousandth of the
+known identifiers of its kind.  So there are at most two thousand patterns of a kind, and
+they follow the ways in which identifiers are introduced, not the vocabulary of the corpus.
+A pattern with mostly plain words in its slot, such as two common words before an email,
+is not trusted at all.
 
 The graph holds distinct (pattern, instance) edges only, so a value that is copied
 everywhere weighs no more than any other.  Texts are read once to learn, once to
@@ -36,6 +39,8 @@ from melodia.session import checkpoint_dir
 KINDS = ("email", "ip", "card", "phone", "secret")
 BASE_KINDS = KINDS[:4]
 MIN_CONFIDENCE = 0.7
+MIN_WITH_WORDS = 0.5  # confidence that a pattern must keep when plain words are counted in
+MIN_SUPPORT = 0.001  # of the known identifiers of a kind
 ROUNDS = 3
 
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
@@ -161,10 +166,12 @@ class Slots:
                 self.after.setdefault(first, set()).add(third)
         self.anchors = self.before.keys() | self.after.keys()
 
-    def values(self, text: str, base: list[tuple[int, int, int]]):
+    def values(self, text: str, base: list[tuple[int, int, int]] | None = None):
         """(start, end, trusted patterns, whether it is plain) of each value in a slot, outside base spans."""
-        if self.anchors.isdisjoint(_CONTEXT_WORD.findall(text.lower())):
+        lower = text.lower()
+        if not any(a in lower for a in self.anchors) or self.anchors.isdisjoint(_CONTEXT_WORD.findall(lower)):
             return
+        base = base_spans(text) if base is None else base
         starts, last = [a for a, _, _ in base], ""
         for word in _CONTEXT_WORD.finditer(text):
             previous, last = last, word[0].lower()
@@ -193,12 +200,6 @@ class Slots:
                 plain = not digits or digits < _MIN_DIGITS and not re.search(r"[^\W\d_]", text[start:end])
                 yield start, end, patterns, plain
 
-    def plain_values(self, text: bytes | None) -> tuple[list]:
-        """Patterns of words before a slot, and the plain values that stand in it."""
-        value = (text or b"").decode()
-        found = self.values(value, base_spans(value)) if self.trusted else ()
-        return ([{"pattern": p, "instance": _instance(value[a:b].lower())} for a, b, patterns, plain in found if plain for p in patterns if p.endswith(">")],)
-
     def spans(self, text: str, base: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
         """(start, index in ``KINDS``, end) of everything that the patterns disclose, in order, none inside another."""
         if not self.trusted:
@@ -219,6 +220,29 @@ class Slots:
         return tuple([{"start": a, "kind": k, "end": b} for a, k, b in spans] for spans in (base, self.spans(value, base)))
 
 
+def plain_values(trusted: dict[str, tuple[float, int]], most: dict[str, float]):
+    """A function of texts that returns patterns with the plain values in their slots, each pair once.
+
+    A pattern with over ``most`` such values is settled, so the search for more of them ends.
+    """
+    slots, seen = Slots(trusted), {p: set() for p in trusted}
+
+    def run(text: bytes | None) -> tuple[list]:
+        nonlocal slots
+        value, found = (text or b"").decode(), []
+        for a, b, patterns, plain in slots.values(value):
+            for p in patterns if plain else ():
+                instance = _instance(value[a:b].lower())
+                if instance not in seen[p] and len(seen[p]) <= most[p]:
+                    seen[p].add(instance)
+                    found.append({"pattern": p, "instance": instance})
+        if any(len(seen[f["pattern"]]) > most[f["pattern"]] for f in found):
+            slots = Slots({p: t for p, t in slots.trusted.items() if len(seen[p]) <= most[p]})
+        return (found,)
+
+    return run
+
+
 def learn_patterns(
     mentions: DataFrame, rounds: int = ROUNDS, min_confidence: float = MIN_CONFIDENCE
 ) -> DataFrame:
@@ -227,7 +251,7 @@ def learn_patterns(
     ``kind`` is null where no format tells it.  A pattern's confidence in a kind
     is the summed score of its distinct instances over their number plus one, so
     a pattern seen with one or two instances is never trusted.  Patterns whose instances
-    all stand in stronger ones are left out.
+    all stand in stronger ones are left out, and those with less than ``MIN_SUPPORT``.
     """
     edges = mentions.groupBy("pattern", "instance").agg(F.min("kind").alias("kind")).checkpoint()
     seeds = edges.where("kind is not null").groupBy("instance", "kind").agg(F.lit(1.0).alias("score"))
@@ -248,6 +272,8 @@ def learn_patterns(
             unknown = edges.where("kind is null").select("pattern", "instance")
             learned = unknown.join(trusted, "pattern").groupBy("instance", "kind")
             scores = seeds.unionByName(learned.agg(F.max("confidence").alias("score")))
+    kinds = seeds.groupBy("kind").agg((F.count(F.lit(1)) * MIN_SUPPORT).alias("least"))  # one row per kind
+    trusted = trusted.join(F.broadcast(kinds), "kind").where("instances >= least").drop("least")
     strength = F.struct("instances", F.endswith("pattern", F.lit(">")).alias("before"), "confidence", "pattern")
     strongest = edges.select("pattern", "instance").join(trusted, "pattern").groupBy("instance").agg(F.max(strength).alias("best"))
     return trusted.join(strongest.select("best.pattern").distinct(), "pattern", "left_semi")
@@ -265,14 +291,16 @@ def learn_slots(docs: DataFrame, text: str = "text", rounds: int = ROUNDS, min_c
         trusted[row.pattern] = max(trusted.get(row.pattern, (0.0, 0)), (row.confidence, row.kind))
     if not trusted:
         return Slots(trusted)
-    slots = Slots(trusted)
+    sizes = {row.pattern: row.instances + 1 for row in rows}
+    # How many plain values leave a pattern with at least a given confidence.
+    most = {least: {p: (sure / least - 1) * sizes[p] for p, (sure, _) in trusted.items()} for least in (min_confidence, MIN_WITH_WORDS)}
     plain = with_struct(
-        source, "text", "found", "plain array<struct<pattern: string, instance: long>>", lambda: slots.plain_values, []
+        source, "text", "found", "plain array<struct<pattern: string, instance: long>>",
+        lambda: plain_values(trusted, most[MIN_WITH_WORDS]), [],
     ).select(F.explode("found.plain").alias("p"))
     counts = {r[0]: r[1] for r in plain.select("p.*").distinct().groupBy("pattern").count().collect()}
-    sizes = {row.pattern: row.instances + 1 for row in rows}
-    wordless = (p for p, (sure, _) in trusted.items() if p.endswith(">") and sure * sizes[p] >= min_confidence * (sizes[p] + counts.get(p, 0)))
-    return Slots(trusted, frozenset(wordless))
+    known = {p: t for p, t in trusted.items() if counts.get(p, 0) <= most[MIN_WITH_WORDS][p]}
+    return Slots(known, frozenset(p for p in known if p.endswith(">") and counts.get(p, 0) <= most[min_confidence][p]))
 
 
 def find_personal_data(

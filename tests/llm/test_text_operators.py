@@ -139,7 +139,9 @@ def test_trusted_contexts_disclose_all_values(spark):
         "see k7x there": "see [SECRET] there",
         "other = k7x ok": "other = k7x ok",
         "We set x = count the rows": "We set x = count the rows",
+        "He came on the 4th of May": "He came on the 4th of May",
     }
+    texts += [f"write on the a{i}@b.example" for i in range(9)] + [f"sat on the {w}" for w in "old red tall new wide big hot icy dry wet".split()]
     texts += [f'her token = "{key()}" the end' for _ in range(20)]
     docs = spark.createDataFrame(rows([*cases, *texts]), SCHEMA)
     assert personal_data.learn_slots(docs).trusted.keys() == {"token = <text>", "see <text> there"}
