@@ -72,6 +72,7 @@ def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
         repetition.is_good("s").alias("kept"),
         F.array_max("s.coverage").alias("ngram_coverage"),
         "s.line_coverage",
+        "s.layout_coverage",
     )
 
 

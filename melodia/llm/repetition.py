@@ -2,9 +2,10 @@
 
 Rolling hashes of several n-gram lengths run over a text's words in numpy; each
 length's coverage is the share of word characters inside n-grams that occur
-twice or more.  Repeated lines are measured the same way.  A text is rejected if
-it is too short, if repetition covers too much of it, or if symbols crowd out
-words.
+twice or more.  Repeated lines are measured the same way, and so is the layout:
+what is left of each word once only its symbols are read.  Tables, menus and
+markup repeat their symbols from word to word even where the words change.  A text
+is rejected if it is too short or if repetition of any kind covers too much of it.
 """
 
 from __future__ import annotations
@@ -15,19 +16,20 @@ from pyspark.sql import functions as F
 
 from melodia.llm.texts import WHITE_SPACE, free_name, with_struct
 
-NGRAMS = (5, 6, 8, 10)
-MAX_COVERAGE = 0.4  # of word characters inside repeated n-grams of one length, or inside repeated lines
-MAX_SYMBOLS = 0.1  # symbols per word
+NGRAMS = (3, 4, 5, 6, 8, 10)
+LAYOUT_NGRAM = 2
+MAX_COVERAGE = 0.4  # of word characters inside repeated n-grams of one length, repeated lines or repeated layout
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50  # of words in repeated three-word windows
 
 SYMBOLS = b"#*$%&|<>"
 _CONTINUATION = bytes(range(0x80, 0xC0))
+_NO_SYMBOLS = bytes(b for b in range(256) if b not in SYMBOLS)
 _BASE = np.uint64(0x9E3779B97F4A7C15)  # odd multiplier of the rolling hash
 
 FIELDS = (
     "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
-    "line_coverage double, coverage array<double>"
+    "line_coverage double, layout_coverage double, coverage array<double>"
 )
 
 
@@ -50,6 +52,17 @@ def _repeated(grams: np.ndarray) -> np.ndarray | None:
     return np.isin(grams, twice) if len(twice) else None
 
 
+def _layout_coverage(words: list[bytes], sizes: np.ndarray) -> float:
+    """The share of characters in words whose symbols, with those of the next word, occur twice or more."""
+    ids: dict[bytes, int] = {b"": 0}
+    marks = (ids.setdefault(w.translate(None, _NO_SYMBOLS), len(ids)) for w in words)
+    codes = np.fromiter(marks, np.int64, len(words))
+    pairs = codes[:-1] * len(ids) + codes[1:]
+    if (repeated := _repeated(pairs)) is None:
+        return 0.0
+    return float(sizes[_inside(repeated & (pairs > 0), LAYOUT_NGRAM, len(words))].sum() / sizes.sum())
+
+
 def _windows_of_three(codes: np.ndarray, distinct: int) -> np.ndarray:
     """One exact number per three-word window (codes are below ``distinct``)."""
     pairs = codes[:-1] * distinct + codes[1:]
@@ -65,7 +78,7 @@ def describe(text: bytes | None, ngrams: tuple[int, ...] = NGRAMS) -> tuple:
     n_symbols = len(text) - len(text.translate(None, SYMBOLS))
     word_chars = _chars(text.translate(None, WHITE_SPACE))
     if not words:
-        return 0, 0, n_symbols, 0, 0, 0.0, [0.0] * len(ngrams)
+        return 0, 0, n_symbols, 0, 0, 0.0, 0.0, [0.0] * len(ngrams)
 
     seen: set[bytes] = set()
     n_dup_lines = dup_chars = 0
@@ -78,11 +91,12 @@ def describe(text: bytes | None, ngrams: tuple[int, ...] = NGRAMS) -> tuple:
 
     ids: dict[bytes, int] = {}
     codes = np.fromiter((ids.setdefault(w, len(ids)) for w in words), np.int64, len(words))
+    sizes = np.fromiter(map(len if text.isascii() else _chars, words), np.int64, len(words))
+    layout = _layout_coverage(words, sizes) if n_symbols else 0.0
     n_repeat_words, coverage = 0, [0.0] * len(ngrams)
     repeated = _repeated(_windows_of_three(codes, len(ids))) if len(words) > 3 else None
     if repeated is not None:
         n_repeat_words = int(_inside(repeated, 3, len(words)).sum())
-        sizes = np.fromiter(map(len, words), np.int64, len(words))
         rolling, length = codes.astype(np.uint64) + np.uint64(1), 1
         for k, n in enumerate(ngrams):
             while length < n and len(rolling) > 1:
@@ -91,7 +105,7 @@ def describe(text: bytes | None, ngrams: tuple[int, ...] = NGRAMS) -> tuple:
             if length < n or (repeated := _repeated(rolling)) is None:
                 break  # without a repeated n-gram, no longer one is repeated either
             coverage[k] = float(sizes[_inside(repeated, n, len(words))].sum() / sizes.sum())
-    return len(words), word_chars, n_symbols, n_dup_lines, n_repeat_words, dup_chars / word_chars, coverage
+    return len(words), word_chars, n_symbols, n_dup_lines, n_repeat_words, dup_chars / word_chars, layout, coverage
 
 
 def with_repetition(
@@ -111,15 +125,11 @@ def fails_base_rules(stats: str) -> Column:
     return (s["n_words"] < MIN_WORDS) | (100 * s["n_repeat_words"] > MAX_REPEAT_PERCENT * s["n_words"])
 
 
-def is_good(stats: str, max_coverage: float = MAX_COVERAGE, max_symbols: float = MAX_SYMBOLS) -> Column:
-    """The verdict: base rules met, little repetition at every length, few symbols."""
+def is_good(stats: str, max_coverage: float = MAX_COVERAGE) -> Column:
+    """The verdict: base rules met, and little repetition of words, lines and layout."""
     s = F.col(stats)
-    return (
-        ~fails_base_rules(stats)
-        & (F.array_max(s["coverage"]) <= max_coverage)
-        & (s["line_coverage"] <= max_coverage)
-        & (s["n_symbols"] <= max_symbols * s["n_words"])
-    )
+    covered = F.greatest(F.array_max(s["coverage"]), s["line_coverage"], s["layout_coverage"])
+    return ~fails_base_rules(stats) & (covered <= max_coverage)
 
 
 def keep_good(docs: DataFrame, text: str = "text") -> DataFrame:

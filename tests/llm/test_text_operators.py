@@ -71,14 +71,19 @@ def test_repetition_equals_brute_force(spark):
         lines = t.split("\n")
         dup = sum(bool(re.search(r"[^\x20\x09-\x0D]", x)) and x in lines[:i] for i, x in enumerate(lines))
         assert r.s[:5] == (len(w), sum(map(len, w)), len(re.findall(r"[#*$%&|<>]", t)), dup, len(covered(w, 3)))
-        size = sum(len(x.encode()) for x in w)
+        size = sum(map(len, w))
         for n, share in zip(repetition.NGRAMS, r.s.coverage, strict=True):
-            assert share == pytest.approx(sum(len(w[i].encode()) for i in covered(w, n)) / size if w else 0)
+            assert share == pytest.approx(sum(len(w[i]) for i in covered(w, n)) / size if w else 0)
+        marks = [re.sub(r"[^#*$%&|<>]", "", x) for x in w]
+        pairs = list(zip(marks, marks[1:]))
+        twice = {i + k for i, p in enumerate(pairs) if any(p) and pairs.count(p) > 1 for k in (0, 1)}
+        assert r.s.layout_coverage == pytest.approx(sum(len(w[i]) for i in twice) / size if w else 0)
 
 
 def test_quality_rules_keep_clean_texts(spark):
     clean = " ".join(f"word{i}" for i in range(80))
     texts = [clean, "too short", (clean[:300] + "\n") * 9, " ".join(f"w{i}***" for i in range(90)), None]
+    texts += [" | ".join(f"cell{i}" for i in range(90))]
     docs = spark.createDataFrame(rows(texts), SCHEMA)
     assert [tuple(r) for r in repetition.keep_good(docs).collect()] == rows(texts)[:1]
     assert repetition.keep_good(docs.limit(0)).count() == 0
