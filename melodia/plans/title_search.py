@@ -32,9 +32,9 @@ PARTS = {
 }
 
 
-def shortened(word: Column, edits: int) -> Column:
+def shortened(word: Column, edits: int, start: int = START) -> Column:
     """The start of a word without up to ``edits`` of its characters, in every way."""
-    found = F.array(F.substring(word, 1, START))
+    found = F.array(F.substring(word, 1, start))
     for _ in range(edits):
         # Position 0 deletes nothing.
         without = lambda w: F.transform(
