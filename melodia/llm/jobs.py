@@ -85,8 +85,9 @@ def licence_scan(spark: SparkSession, folder: str) -> DataFrame:
 def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: how much personal data it holds, and where."""
     found = personal_data.find_personal_data(_table(spark, folder, "documents"))
+    kinds = F.col("base.kind")
     counts = [
-        F.size(F.filter("base", lambda s, k=k: s.kind == k)).cast("long").alias(f"n_{name}")
+        (F.size(kinds) - F.size(F.array_remove(kinds, k))).cast("long").alias(f"n_{name}")
         for k, name in enumerate(personal_data.BASE_KINDS)
     ]
     return found.select(

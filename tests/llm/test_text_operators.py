@@ -6,7 +6,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from melodia.llm import decontamination, licences, personal_data, repetition
+from melodia.llm import decontamination, jobs, licences, personal_data, repetition
 
 SCHEMA = "doc_id long, text string, found string, n_chars int"
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -112,6 +112,14 @@ def test_base_spans_equal_plain_patterns():
         assert personal_data.base_spans(text) == plain(text), text
 
 
+def test_personal_data_is_counted_by_kind(spark, scratch):
+    """The addresses and numbers are made up for the test."""
+    texts = ["a@b.example, c@d.example", "1.2.3.4 5.6.7.8 9.9.9.9", "4111 1111 1111 1111", "+1 (499) 555-6503 or x@y.example", "", None]
+    spark.createDataFrame(rows(texts), SCHEMA).write.parquet(f"{scratch}/documents.parquet")
+    found = {r.doc_id: (r.n_email, r.n_ip, r.n_card, r.n_phone) for r in jobs.personal_data_spans(spark, scratch).collect()}
+    assert found == {0: (2, 0, 0, 0), 1: (0, 3, 0, 0), 2: (0, 0, 1, 0), 3: (1, 0, 0, 1), 4: (0, 0, 0, 0), 5: (0, 0, 0, 0)}
+
+
 def test_contexts_disclose_unseen_identifiers(spark):
     rnd = random.Random(4)
     key = lambda digits: "".join(rnd.choice(digits) for _ in range(40))
