@@ -8,7 +8,7 @@ Scale notes:
 
 * NOT NULL: one filtered pass per table; ``IsNull`` filters reach the scan and
   only offending rows are exploded and de-duplicated.
-* Repeated ids: a counting aggregation per table (partial aggregation first).
+* Repeated ids: a counting aggregation per table, in tasks of a bounded number of rows.
 * Unique keys: values are counted per key with partial aggregation; only the
   repeated values are joined back, through :func:`skewed_join`, so a value
   shared by a huge number of rows never lands in a single task.
@@ -62,10 +62,8 @@ def audit_not_null(cat: MusicCatalog) -> DataFrame:
 
 
 def _primary_key_rows(cat: MusicCatalog) -> DataFrame:
-    # The ids of all tables, tagged with their table, are counted in one
-    # aggregation; the NULL id of a table forms its own group.
-    ids = _union([cat.raw(t).select(F.lit(t).alias("table_name"), "id") for t in cat.names])
-    counts = ids.groupBy("table_name", "id").count()
+    # Each table is counted where its rows are dealt by id; the NULL id of a table forms its own group.
+    counts = _union([cat.dealt(t).groupBy("id").count().withColumn("table_name", F.lit(t)) for t in cat.names])
     offenders = counts.where(F.col("id").isNull() | (F.col("count") > 1))
     return offenders.select(
         "table_name",
@@ -96,13 +94,9 @@ def _shared_values(people: DataFrame, keys: tuple[str, ...]) -> DataFrame:
 
 def _unique_rows(cat: MusicCatalog, profile: str) -> DataFrame:
     """Findings for every unique key the profile declares on ``person``."""
-    people = cat.raw("person")
-    return _union(
-        [
-            _finding(_shared_values(people, key), "person", "unique:" + ",".join(key))
-            for key in schema.UNIQUE_KEYS[schema.check_profile(profile)]
-        ]
-    )
+    keys = schema.UNIQUE_KEYS[schema.check_profile(profile)]
+    people = cat.dealt("person", *dict.fromkeys(column for key in keys for column in key))
+    return _union([_finding(_shared_values(people, key), "person", "unique:" + ",".join(key)) for key in keys])
 
 
 def audit_unique_contacts(cat: MusicCatalog) -> DataFrame:
@@ -145,7 +139,7 @@ def orphans(cat: MusicCatalog, fk: schema.ForeignKey) -> DataFrame:
     map-side); the orphan values, normally few, are then matched back to the
     child rows, and adaptive execution broadcasts them when they are small.
     """
-    child = cat.raw(fk.child).where(F.col(fk.column).isNotNull()).select("id", fk.column)
+    child = cat.dealt(fk.child, fk.column).where(F.col(fk.column).isNotNull())
     parent = cat.ids(fk.parent).withColumnRenamed("id", fk.column)
     missing = child.select(fk.column).distinct().join(parent, fk.column, "left_anti")
     return child.join(missing, fk.column, "left_semi")

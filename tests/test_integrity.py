@@ -2,6 +2,7 @@
 
 import pytest
 
+from melodia import catalog
 from melodia.plans import integrity as I
 from melodia.plans import mutations as M
 from tests.conftest import edge_rows, make_catalog
@@ -179,3 +180,12 @@ def test_blocked_changes_report_their_rows(spark, edge, scratch):
 def test_rekey_rejects_several_new_ids_for_one(spark, edge):
     mapping = spark.createDataFrame([(1, 101), (1, 102)], "old_id bigint, new_id bigint")
     assert M.rekey_genres_cascade(edge, mapping).blocked
+
+
+def test_audits_take_a_bounded_number_of_rows_at_once(spark, monkeypatch):
+    more = {"song_playlist": [{"id": 90 + i // 2, "song_id": 900 + i % 3, "playlist_id": 1} for i in range(20)]}
+    whole = {tuple(r) for r in I.integrity_report(make_catalog(spark, extra=more)).collect()}
+    monkeypatch.setattr(catalog, "ROWS_AT_ONCE", 4)
+    cat = make_catalog(spark, extra=more)
+    assert cat.dealt("song_playlist", "song_id").rdd.getNumPartitions() == 32 // 4 + 1
+    assert {tuple(r) for r in I.integrity_report(cat).collect()} == whole and len(whole) == 20
