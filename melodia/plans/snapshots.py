@@ -17,6 +17,7 @@ from melodia import schema
 from melodia.catalog import MusicCatalog, read_catalog, table_path
 from melodia.operators.ids import assign_dense_ids, next_id
 from melodia.plans.integrity import integrity_report
+from melodia.session import stored
 from melodia.sources.parquet import (
     check_declared_types,
     read_snapshot,
@@ -43,7 +44,7 @@ def dedupe_snapshot(cat: MusicCatalog, folder: str) -> DataFrame:
     spark = next(iter(cat.tables.values())).sparkSession
     for name in schema.CREATE_ORDER:
         if name in cat:
-            write_table(cat.raw(name).distinct(), folder, name)
+            write_table(cat.dealt(name).distinct(), folder, name)
     write_marker(spark, folder)
     written = read_catalog(spark, folder, cat.names)
     return _union(
@@ -69,7 +70,7 @@ def quarantine_invalid_rows(
     # Stored once: the audit then reads only the columns it checks, and each table is
     # split without sorting out its repeats again.
     for name in cat.names:
-        write_table(cat.raw(name).distinct(), f"{folder}/distinct", name)
+        write_table(cat.dealt(name).distinct(), f"{folder}/distinct", name)
     deduped = read_catalog(spark, f"{folder}/distinct", cat.names)
     # The report is written once and read back, so the eleven table splits
     # below share one audit run.  It holds at most a few rules per offending row.
@@ -274,7 +275,8 @@ def append_catalog_batch(
                 )
                 .drop("_new")
             )
-        new_tables[name] = df.select(*schema.column_names(name))
+        # Stored: counted, audited and written from there.
+        new_tables[name] = stored(df.select(*schema.column_names(name)), "append_rows")
     merged = cat.replace(**{n: cat.raw(n).unionByName(df) for n, df in new_tables.items()})
     new_ids = _union(
         [df.select(F.lit(n).alias("table_name"), F.col("id").alias("row_id")) for n, df in new_tables.items()]
