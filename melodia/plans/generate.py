@@ -23,8 +23,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from melodia import schema
+from melodia.catalog import ROWS_AT_ONCE, MusicCatalog, read_catalog
 from melodia.functions import draws as D
 from melodia.operators.ids import assign_dense_ids
+from melodia.session import stored
 
 # Word pools for invented text (names, titles, lyrics); any values would do.
 TITLE_WORDS = (
@@ -127,9 +129,14 @@ def floyd_sample(seed: int, tag: str, k: Column, n: Column, *keys) -> Column:
     ).otherwise(start)
 
 
-def _resolve(draws: DataFrame, population: DataFrame, idx_col: str, id_alias: str) -> DataFrame:
-    """Replace drawn indices by the ids they stand for (equi-join on a dense index)."""
-    return draws.join(population.withColumnRenamed("idx", idx_col).withColumnRenamed("id", id_alias), idx_col)
+def _resolve(draws: DataFrame, population: DataFrame, size: int, idx_col: str, id_alias: str) -> DataFrame:
+    """Replace drawn indices by the ids they stand for (equi-join on a dense index of ``size`` ids).
+
+    Spark does not foresee how many rows an ``explode`` makes and takes draws for few, so the
+    join says that the population is the side to look up.
+    """
+    ids = population.select(F.col("idx").alias(idx_col), F.col("id").alias(id_alias))
+    return draws.join(ids.hint("broadcast" if size <= ROWS_AT_ONCE else "shuffle_hash"), idx_col)
 
 
 # --------------------------------------------------------------------------- entities
@@ -156,17 +163,16 @@ def gen_albums(artists: DataFrame, genres: DataFrame, seed: int = 42) -> DataFra
         "artist_id",
         F.explode(F.sequence(F.lit(1), D.uniform_int(seed, "album:n", 5, 10, "artist_id").cast("int"))).alias("k"),
     ).withColumn("genre_idx", D.uniform_below(seed, "album:genre", F.lit(n_genres), "artist_id", "k"))
-    albums = _resolve(albums, genre_index, "genre_idx", "genre_id")
-    albums = albums.select(
-        "artist_id",
-        "k",
-        "genre_id",
+    albums = _resolve(albums, genre_index, n_genres, "genre_idx", "genre_id").select("artist_id", "k", "genre_id")
+    # Numbered before they get their texts and blobs, which follow from the keys.
+    return assign_dense_ids(albums, ["artist_id", "k"], start=1, id_col="id").select(
+        "id",
         _title(seed, "album:name", "artist_id", "k").alias("album_name"),
         _date(seed, "album:date", 1900, 2022, "artist_id", "k").alias("drop_date"),
         D.random_bytes(seed, "album:image", 100, 149, "artist_id", "k").alias("image"),
+        "artist_id",
+        "genre_id",
     )
-    numbered = assign_dense_ids(albums, ["artist_id", "k"], start=1, id_col="id")
-    return numbered.select("id", "album_name", "drop_date", "image", "artist_id", "genre_id")
 
 
 def gen_songs(
@@ -198,29 +204,26 @@ def gen_songs(
         is_podcast = D.one_in(seed, "song:podcast_album", 10, "album_id")
         genre_rule = ~is_podcast
         short = ~is_podcast
-    songs = songs.withColumn("is_podcast", is_podcast).withColumn(
-        "drawn_idx", D.uniform_below(seed, "song:genre", F.lit(n_genres), "album_id", "k")
-    )
-    songs = _resolve(songs, genre_index, "drawn_idx", "drawn_genre")
+    songs = songs.withColumn("drawn_idx", D.uniform_below(seed, "song:genre", F.lit(n_genres), "album_id", "k"))
+    songs = _resolve(songs, genre_index, n_genres, "drawn_idx", "drawn_genre").drop("drawn_idx")
     redraw = D.one_in(seed, "song:redraw", 5, "album_id", "k")
     seconds = F.when(
         short, D.uniform_int(seed, "song:short", 100, 399, "album_id", "k")
     ).otherwise(D.uniform_int(seed, "song:long", 1000, 3999, "album_id", "k"))
-    songs = songs.select(
+    numbered = assign_dense_ids(songs, ["album_id", "k"], start=1, id_col="id")
+    return numbered.select(
+        "id",
         "album_id",
-        "k",
         _title(seed, "song:name", "album_id", "k").alias("song_name"),
         (seconds * F.lit(1_000_000)).cast("bigint").alias("duration_us"),
         _lyrics(seed, "song:lyrics", "album_id", "k").alias("lyrics"),
-        F.col("is_podcast"),
+        is_podcast.alias("is_podcast"),
         D.random_bytes(seed, "song:image", 100, 149, "album_id", "k").alias("image"),
         D.random_bytes(seed, "song:audio", 100, 149, "album_id", "k").alias("audio"),
         F.when(genre_rule, F.when(redraw, F.col("drawn_genre")).otherwise(F.col("main_genre")))
         .cast("bigint")
         .alias("genre_id"),
-    )
-    numbered = assign_dense_ids(songs, ["album_id", "k"], start=1, id_col="id")
-    return numbered.select(*schema.column_names("song"))
+    ).select(*schema.column_names("song"))
 
 
 def gen_song_credits(songs: DataFrame, albums: DataFrame, artists: DataFrame, seed: int = 42) -> DataFrame:
@@ -229,11 +232,11 @@ def gen_song_credits(songs: DataFrame, albums: DataFrame, artists: DataFrame, se
     artist_index = indexed(artists)
     n_artists = artist_index.count()
     main = albums.select(F.col("id").alias("album_id"), F.col("artist_id").alias("main_artist"))
-    base = songs.select(F.col("id").alias("song_id"), "album_id").join(main, "album_id")
+    base = songs.select(F.col("id").alias("song_id"), "album_id").join(main.hint("shuffle_hash"), "album_id")
     featured = base.where(D.one_in(seed, "credit:feat", 5, "song_id")).withColumn(
         "feat_idx", D.uniform_below(seed, "credit:artist", F.lit(n_artists), "song_id")
     )
-    featured = _resolve(featured, artist_index, "feat_idx", "artist_id").where(
+    featured = _resolve(featured, artist_index, n_artists, "feat_idx", "artist_id").where(
         F.col("artist_id") != F.col("main_artist")
     )
     credits = base.select("song_id", F.col("main_artist").alias("artist_id"), F.lit(0).alias("slot")).unionByName(
@@ -299,7 +302,7 @@ def gen_favourite_albums(persons: DataFrame, albums: DataFrame, seed: int = 42)
     picks = people.select(
         "person_id", F.explode(floyd_sample(seed, "fav:pick", k, F.lit(n_albums), "person_id")).alias("album_idx")
     )
-    links = _resolve(picks, album_index, "album_idx", "album_id").select("person_id", "album_id")
+    links = _resolve(picks, album_index, n_albums, "album_idx", "album_id").select("person_id", "album_id")
     return assign_dense_ids(links, ["person_id", "album_id"], start=1, id_col="id").select("id", "person_id", "album_id")
 
 
@@ -308,7 +311,9 @@ def gen_playlists(persons: DataFrame, seed: int = 42) -> DataFrame:
     people = persons.select(F.col("id").alias("person_id")).where("person_id IS NOT NULL").distinct()
     n = D.uniform_int(seed, "playlist:n", 1, 9, "person_id").cast("int")
     rows = people.select("person_id", F.posexplode(F.sequence(F.lit(1), n)).alias("position", "_k")).drop("_k")
-    rows = rows.select(
+    numbered = assign_dense_ids(rows, ["person_id", "position"], start=1, id_col="id")
+    return numbered.select(
+        "id",
         "person_id",
         F.col("position").cast("int"),
         F.when(F.col("position") == 0, F.lit(FAVOURITE_PLAYLIST))
@@ -317,8 +322,6 @@ def gen_playlists(persons: DataFrame, seed: int = 42) -> DataFrame:
         _date(seed, "playlist:date", 2020, 2022, "person_id", "position").alias("creation_date"),
         D.random_bytes(seed, "playlist:image", 100, 149, "person_id", "position").alias("image"),
     )
-    numbered = assign_dense_ids(rows, ["person_id", "position"], start=1, id_col="id")
-    return numbered.select("id", "person_id", "position", "playlist_name", "creation_date", "image")
 
 
 def owner_links(playlists: DataFrame) -> DataFrame:
@@ -335,7 +338,7 @@ def gen_playlist_songs(playlists: DataFrame, songs: DataFrame, seed: int = 42) -
     picks = lists.select(
         "playlist_id", F.explode(floyd_sample(seed, "entries:pick", k, F.lit(n_songs), "playlist_id")).alias("song_idx")
     )
-    links = _resolve(picks, song_index, "song_idx", "song_id").select("playlist_id", "song_id")
+    links = _resolve(picks, song_index, n_songs, "song_idx", "song_id").select("playlist_id", "song_id")
     return assign_dense_ids(links, ["playlist_id", "song_id"], start=1, id_col="id").select("id", "playlist_id", "song_id")
 
 
@@ -343,7 +346,7 @@ def album_credits_from_songs(song: DataFrame, song_artist: DataFrame) -> DataFra
     """Album credits as the union of the album's song credits, with dense ids."""
     pairs = (
         song_artist.select("song_id", "artist_id")
-        .join(song.select(F.col("id").alias("song_id"), "album_id"), "song_id")
+        .join(song.select(F.col("id").alias("song_id"), "album_id").hint("shuffle_hash"), "song_id")
         .where("album_id IS NOT NULL AND artist_id IS NOT NULL")
         .select("album_id", "artist_id")
         .distinct()
@@ -352,25 +355,28 @@ def album_credits_from_songs(song: DataFrame, song_artist: DataFrame) -> DataFra
 
 
 def generate_catalog(spark: SparkSession, cfg: SeedConfig, genre: DataFrame) -> dict[str, DataFrame]:
-    """All eleven tables of a synthetic catalog (lazy, except for small index counts)."""
-    artists = gen_artists(spark, cfg.artist_count, cfg.seed)
-    albums = gen_albums(artists, genre, cfg.seed)
-    songs = gen_songs(albums, genre, cfg.seed, cfg.podcast_mode)
-    song_artist = gen_song_credits(songs, albums, artists, cfg.seed)
-    persons = gen_persons(spark, cfg.person_count, cfg.seed)
-    playlists = gen_playlists(persons, cfg.seed)
+    """All eleven tables of a synthetic catalog.
+
+    Each is stored once it is made, so the tables after it and all checks read only the columns they need.
+    """
+    artists = stored(gen_artists(spark, cfg.artist_count, cfg.seed), "generated")
+    albums = stored(gen_albums(artists, genre, cfg.seed), "generated")
+    songs = stored(gen_songs(albums, genre, cfg.seed, cfg.podcast_mode), "generated")
+    song_artist = stored(gen_song_credits(songs, albums, artists, cfg.seed), "generated")
+    persons = stored(gen_persons(spark, cfg.person_count, cfg.seed), "generated")
+    playlists = stored(gen_playlists(persons, cfg.seed), "generated")
     return {
         "genre": genre,
         "artist": artists,
         "album": albums.select(*schema.column_names("album")),
         "song": songs,
         "song_artist": song_artist,
-        "album_artist": album_credits_from_songs(songs, song_artist),
+        "album_artist": stored(album_credits_from_songs(songs, song_artist), "generated"),
         "person": persons,
-        "person_album": gen_favourite_albums(persons, albums, cfg.seed),
+        "person_album": stored(gen_favourite_albums(persons, albums, cfg.seed), "generated"),
         "playlist": playlists.select(*schema.column_names("playlist")),
         "person_playlist": owner_links(playlists),
-        "song_playlist": gen_playlist_songs(playlists, songs, cfg.seed).select(*schema.column_names("song_playlist")),
+        "song_playlist": stored(gen_playlist_songs(playlists, songs, cfg.seed), "generated").select(*schema.column_names("song_playlist")),
     }
 
 
@@ -383,7 +389,6 @@ def seed_catalog(spark: SparkSession, cfg: SeedConfig, folder: str) -> DataFrame
     completion marker comes last.  The same seed and scale give the same rows,
     so a rerun after a stop writes the same tables into a fresh folder.
     """
-    from melodia.catalog import MusicCatalog, read_catalog
     from melodia.plans.integrity import integrity_report
     from melodia.plans.snapshots import write_genres_if_empty
     from melodia.sources.parquet import write_marker, write_table

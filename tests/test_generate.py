@@ -112,3 +112,19 @@ def test_more_generators_ignore_layout(spark, small):
     s2 = G.gen_songs(owned.repartition(6), small["genre"].repartition(2), seed=9)
     assert rows(s1) == rows(s2)
     assert rows(G.gen_persons(spark, 50, seed=9)) == rows(G.gen_persons(spark, 50, seed=9).repartition(4))
+
+
+@pytest.mark.parametrize("at_once, join", [(10**6, "BroadcastHashJoin"), (5, "ShuffledHashJoin")])
+def test_draws_are_never_sent_to_all_tasks(spark, monkeypatch, at_once, join):
+    plans, assign = [], G.assign_dense_ids
+
+    def watched(df, *args, **options):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return assign(df, *args, **options)
+
+    people, albums = (spark.range(1, n).select("id") for n in (10, 3000))
+    expected = sorted(map(tuple, G.gen_favourite_albums(people, albums, seed=5).collect()))
+    monkeypatch.setattr(G, "assign_dense_ids", watched)
+    monkeypatch.setattr(G, "ROWS_AT_ONCE", at_once)
+    assert sorted(map(tuple, G.gen_favourite_albums(people, albums, seed=5).collect())) == expected
+    assert join in plans[-1] and "BuildRight" in plans[-1] and "BuildLeft" not in plans[-1]
