@@ -12,10 +12,8 @@ Scale notes:
 * Unique keys: values are counted per key with partial aggregation; only the
   repeated values are joined back, through :func:`skewed_join`, so a value
   shared by a huge number of rows never lands in a single task.
-* Foreign keys: the child's distinct key values are anti-joined with the
-  parent's ids (a popular song or artist folds to one value map-side); only
-  the orphan values, normally few and then broadcast by adaptive execution,
-  are matched back to child rows.
+* Foreign keys: child rows are anti-joined with a hash table of the parent's ids,
+  so a task's memory follows the number of parents it holds, never that of child rows.
 """
 
 from __future__ import annotations
@@ -25,7 +23,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from melodia import schema
+from melodia import catalog, schema
 from melodia.catalog import MusicCatalog
 from melodia.operators.joins import skewed_join
 
@@ -135,19 +133,19 @@ def audit_checks(cat: MusicCatalog) -> DataFrame:
 def orphans(cat: MusicCatalog, fk: schema.ForeignKey) -> DataFrame:
     """Rows of ``fk.child`` whose non-null ``fk.column`` matches no id of ``fk.parent``.
 
-    Only the distinct key values meet the parent (a hot key folds to one row
-    map-side); the orphan values, normally few, are then matched back to the
-    child rows, and adaptive execution broadcasts them when they are small.
+    The parent's ids are looked up in a hash table: in all tasks if they are few, else in the
+    task of their key.  Child rows only pass by, so they are neither sorted nor held,
+    and adaptive execution may split those of a popular key.
     """
-    child = cat.dealt(fk.child, fk.column).where(F.col(fk.column).isNotNull())
-    parent = cat.ids(fk.parent).withColumnRenamed("id", fk.column)
-    missing = child.select(fk.column).distinct().join(parent, fk.column, "left_anti")
-    return child.join(missing, fk.column, "left_semi")
+    child = cat.raw(fk.child).select("id", fk.column).where(F.col(fk.column).isNotNull())
+    parent = cat.raw(fk.parent).select(F.col("id").alias(fk.column)).dropna()
+    few = cat.row_counts.get(fk.parent, 0) <= catalog.ROWS_AT_ONCE
+    return child.join(parent.hint("broadcast" if few else "shuffle_hash"), fk.column, "left_anti")
 
 
 def _foreign_key_rows(cat: MusicCatalog, tables=None) -> DataFrame:
-    # One orphan search per key: each parent's ids are small enough to be
-    # broadcast far more often than the union of all parents would be.
+    # One orphan search per key: the ids of one parent are few far more often than
+    # those of all parents together.
     frames = [
         _finding(orphans(cat, fk), fk.child, f"foreign_key:{fk.column}")
         for fk in schema.FOREIGN_KEYS

@@ -2,7 +2,7 @@
 
 import pytest
 
-from melodia import catalog
+from melodia import catalog, schema
 from melodia.plans import integrity as I
 from melodia.plans import mutations as M
 from tests.conftest import edge_rows, make_catalog
@@ -189,3 +189,14 @@ def test_audits_take_a_bounded_number_of_rows_at_once(spark, monkeypatch):
     cat = make_catalog(spark, extra=more)
     assert cat.dealt("song_playlist", "song_id").rdd.getNumPartitions() == 32 // 4 + 1
     assert {tuple(r) for r in I.integrity_report(cat).collect()} == whole and len(whole) == 20
+
+
+def test_orphan_search_holds_no_child_rows(spark, monkeypatch):
+    cat = make_catalog(spark, extra={"song_playlist": [{"id": 90 + i, "song_id": 900, "playlist_id": 1} for i in range(9)]})
+    key = next(fk for fk in schema.foreign_keys_from("song_playlist") if fk.column == "song_id")
+    few = {r.id for r in I.orphans(cat, key).collect()}
+    monkeypatch.setattr(catalog, "ROWS_AT_ONCE", 1)
+    found = I.orphans(cat, key)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "ShuffledHashJoin" in plan and "BuildRight" in plan and "Sort" not in plan.replace("SortAggregate", "")
+    assert {r.id for r in found.collect()} == few == few | set(range(90, 99))
