@@ -69,6 +69,9 @@ def artist_influence(cat: MusicCatalog, damping: float = 0.85, tolerance: float
     over the credits.  The network is undirected, hence all its eigenvalues are real, and
     Chebyshev's weights over the last two rounds settle the scores in about a third of the
     rounds.  They end once no score changes by more than ``tolerance`` of itself.
+
+    Credits take few bytes in files, so Spark would send all of them to every task in each
+    round; the joins name the other side as the one to look up, each task in its own part.
     """
     credits = known_credits(cat)
     together = credits.groupBy("song_id").agg(F.count(F.lit(1)).alias("artists")).where("artists > 1")
@@ -89,9 +92,11 @@ def artist_influence(cat: MusicCatalog, damping: float = 0.85, tolerance: float
     state, weight, change = stored(state.withColumns({"score": score, "before": F.lit(0.0)})), 1.0, 1.0
     while linked and change > tolerance:
         given = state.select("artist_id", (F.col("score") / F.col("links")).alias("given"))
-        of_song = links.join(copied(given, hot["artist_id"], "artist_id", "artist_salt"), ["artist_id", "artist_salt"])
+        given = copied(given, hot["artist_id"], "artist_id", "artist_salt").hint("shuffle_hash")
+        of_song = links.join(given, ["artist_id", "artist_salt"])
         of_song = of_song.groupBy("song_id").agg(F.sum("given").alias("given"))
-        received = links.join(copied(of_song, hot["song_id"], "song_id", "song_salt"), ["song_id", "song_salt"])
+        of_song = copied(of_song, hot["song_id"], "song_id", "song_salt").hint("shuffle_hash")
+        received = links.join(of_song, ["song_id", "song_salt"])
         received = received.groupBy("artist_id").agg(F.sum("given").alias("received"))
         passed_on = F.col("received") - F.col("songs") * F.col("score") / F.col("links")
         new = weight * (base + damping * passed_on - F.col("before")) + F.col("before")

@@ -191,6 +191,21 @@ def test_influence_of_odd_networks(spark, pairs):
     assert got.keys() == expected.keys() and all(abs(got[a] / s - 1) < 2e-4 for a, s in expected.items())
 
 
+def test_influence_sends_no_credits_to_all_tasks(spark, monkeypatch):
+    plans, store = [], graph.stored
+
+    def watched(df):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return store(df)
+
+    monkeypatch.setattr(graph, "stored", watched)
+    pairs = [(s, a) for s in range(20) for a in (s % 7 + 1, s % 5 + 8)]
+    cat = MusicCatalog({"artist": build_table(spark, "artist", [{"id": i} for i in range(1, 15)]), "song_artist": build_table(spark, "song_artist", links(pairs, "song_id", "artist_id"))})
+    assert graph.artist_influence(cat).count() == 14
+    joins = [line for plan in plans for line in plan.splitlines() if "Join" in line and "_salt" in line]
+    assert len(joins) >= 2 and all("ShuffledHashJoin" in line and "BuildRight" in line for line in joins)
+
+
 def test_counts_follow_two_exports(spark, scratch):
     rows = [{"id": i, "song_id": i % 7 or None, "playlist_id": i % 11 or None} for i in range(200)]
     older = build_table(spark, "song_playlist", rows[:150] + rows[:9])
