@@ -19,6 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from melodia import catalog
 from melodia.session import checkpoint_dir
 
 _LOW_BITS = (1 << 33) - 1
@@ -30,16 +31,23 @@ def assign_dense_ids(
     start=1,
     id_col: str = "new_id",
     checkpoint: bool = True,
+    rows: int = 0,
 ) -> DataFrame:
     """Return ``df`` with ``id_col`` numbered ``start .. start + N - 1`` in the stated order.
 
     ``order_by`` columns sort ascending with nulls first; every other column
     breaks ties the same way.  ``start`` is an int or a one-row, one-column
-    DataFrame (for example the current maximum id plus one).
+    DataFrame (for example the current maximum id plus one).  ``rows`` is the number of
+    rows, if known: many are then sorted in tasks of about ``ROWS_AT_ONCE``, not sized by bytes.
     """
     rest = [c for c in df.columns if c not in order_by]
     keys = [F.asc_nulls_first(c) for c in list(order_by) + rest]
-    sorted_df = df.repartitionByRange(*keys).sortWithinPartitions(*keys)
+    tasks = []
+    if rows > catalog.ROWS_AT_ONCE:
+        # Never fewer than Spark starts with, for rows that hold large images or audio.
+        usual = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        tasks = [max(usual, rows // catalog.ROWS_AT_ONCE + 1)]
+    sorted_df = df.repartitionByRange(*tasks, *keys).sortWithinPartitions(*keys)
     tagged = sorted_df.withColumn("_mid", F.monotonically_increasing_id())
     if checkpoint:
         checkpoint_dir(df.sparkSession)

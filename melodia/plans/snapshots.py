@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from melodia import schema
+from melodia import catalog, schema
 from melodia.catalog import MusicCatalog, read_catalog, table_path
 from melodia.operators.ids import assign_dense_ids, next_id
 from melodia.plans.integrity import integrity_report
@@ -247,17 +247,21 @@ def append_catalog_batch(
     (required columns, unique keys, references, checks); any finding rejects
     the batch.  Returns (new catalog or None, findings).
     """
+    # Stored: counted, then read twice to be sorted.
+    given = MusicCatalog(
+        {n: stored(batch[n].select(*schema.column_names(n)), "append_batch") for n in schema.CREATE_ORDER if n in batch}
+    )
+    starts: dict[str, int] = {}
     id_maps: dict[str, DataFrame] = {}
     renumbered: dict[str, DataFrame] = {}
     for name in schema.CREATE_ORDER:
-        if name not in batch:
+        if name not in given:
             continue
-        rows = (
-            batch[name].select(*schema.column_names(name))
-            .withColumnRenamed("id", "_prov")
-            .withColumn("_order", -F.col("_prov"))
+        rows = given.raw(name).withColumnRenamed("id", "_prov").withColumn("_order", -F.col("_prov"))
+        starts[name] = next_id(cat.raw(name)).first()[0]
+        numbered = assign_dense_ids(
+            rows, ["_order"], start=starts[name], id_col="id", rows=given.row_counts.get(name, 0)
         )
-        numbered = assign_dense_ids(rows, ["_order"], start=next_id(cat.raw(name)), id_col="id")
         id_maps[name] = numbered.select("_prov", F.col("id").alias("_new"))
         renumbered[name] = numbered.drop("_order")
     new_tables = {}
@@ -266,8 +270,10 @@ def append_catalog_batch(
             if fk.parent not in id_maps:
                 continue
             m = id_maps[fk.parent].withColumnRenamed("_prov", fk.column)
+            # The new ids are looked up in a hash table, so the rows are neither sorted nor held.
+            few = given.row_counts.get(fk.parent, 0) <= catalog.ROWS_AT_ONCE
             df = (
-                df.join(m, fk.column, "left")
+                df.join(m.hint("broadcast" if few else "shuffle_hash"), fk.column, "left")
                 .withColumn(
                     fk.column,
                     # An unknown provisional id stays as it is and is found as a missing parent.
@@ -276,16 +282,17 @@ def append_catalog_batch(
                 .drop("_new")
             )
         # Stored: counted, audited and written from there.
-        new_tables[name] = stored(df.select(*schema.column_names(name)), "append_rows")
+        new_tables[name] = stored(df.select(*schema.column_names(name)), "append_rows", catalog.ROWS_AT_ONCE)
     merged = cat.replace(**{n: cat.raw(n).unionByName(df) for n, df in new_tables.items()})
-    new_ids = _union(
-        [df.select(F.lit(n).alias("table_name"), F.col("id").alias("row_id")) for n, df in new_tables.items()]
+    # All ids from a table's start on are new, and no others.
+    is_new = reduce(
+        lambda a, b: a | b, [(F.col("table_name") == n) & (F.col("row_id") >= start) for n, start in starts.items()]
     )
     # Only tables that the batch touches are audited, with the two that have rules of their own.
     touched = {"artist", "person", *new_tables, *(fk.parent for n in new_tables for fk in schema.foreign_keys_from(n))}
     findings = (
         integrity_report(MusicCatalog({n: merged.raw(n) for n in merged.names if n in touched}), profile)
-        .join(new_ids, ["table_name", "row_id"], "left_semi")
+        .where(is_new)
         .select("table_name", "rule", "row_id")
     )
     if not findings.isEmpty():

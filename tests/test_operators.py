@@ -4,6 +4,7 @@ import random
 
 from pyspark.sql import functions as F
 
+from melodia import catalog
 from melodia.operators.ids import assign_dense_ids, next_id
 from melodia.operators.joins import BUCKETS, hot_keys, salt_of, skewed_join
 from melodia.operators.ranking import rank_by_score
@@ -24,6 +25,13 @@ def test_dense_ids_follow_order_and_ignore_partitioning(spark):
         assert [(r.id, r.a, r.b) for r in got] == expected_order
 
 
+def test_many_rows_are_numbered_in_tasks_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(catalog, "ROWS_AT_ONCE", 100)
+    got = assign_dense_ids(spark.range(2000), ["id"], start=1, rows=2000)
+    assert got.where("new_id = id + 1").count() == 2000
+    assert max(r["count"] for r in got.groupBy(F.spark_partition_id()).count().collect()) < 500
+
+
 def test_next_id(spark):
     df = spark.createDataFrame([(3,), (None,), (9,)], "id bigint")
     assert next_id(df).first()[0] == 10

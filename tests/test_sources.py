@@ -2,8 +2,9 @@
 
 import os
 
+from pyspark.sql import functions as F
 
-from melodia import schema
+from melodia import catalog, schema
 from melodia.catalog import read_catalog
 from melodia.plans.snapshots import (
     append_catalog_batch,
@@ -65,6 +66,25 @@ def test_append_batch_accepts_and_rejects(spark, edge):
     assert [tuple(r) for r in findings.collect()] == [("song_playlist", "foreign_key:song_id", 13)]
 
 
+def test_large_batch_is_appended_in_tasks_of_bounded_size(spark, edge, monkeypatch):
+    monkeypatch.setattr(catalog, "ROWS_AT_ONCE", 100)
+    ids = spark.range(1, 1001).select((-F.col("id")).alias("id"))
+    made_up = build_table(spark, "playlist", [{"id": 0}]).drop("id")
+    batch = {
+        "playlist": ids.crossJoin(made_up),
+        "song_playlist": ids.select("id", F.lit(2).cast("bigint").alias("song_id"), F.col("id").alias("playlist_id")),
+    }
+    merged, findings = append_catalog_batch(edge, batch)
+    assert merged is not None and findings.count() == 0
+    new = merged.raw("song_playlist").where("id > 12")
+    assert new.where("playlist_id - 5 = id - 12").count() == 1000
+    assert max(r["count"] for r in new.groupBy(F.input_file_name()).count().collect()) <= 100
+    batch["song_playlist"] = batch["song_playlist"].withColumn("playlist_id", F.col("playlist_id") - 1)  # no playlist -1001
+    merged, findings = append_catalog_batch(edge, batch)
+    assert merged is None
+    assert [tuple(r) for r in findings.collect()] == [("song_playlist", "foreign_key:playlist_id", 1012)]
+
+
 def test_append_batch_is_stored_or_writes_nothing(spark, edge, scratch):
     write_catalog(edge, f"{scratch}/base")
     batch = {
