build_song_search_index: move song texts instead of their words

Symptom: The index of 64 MB of songs shuffled 386 MB and read 514 MB of shuffled data.
Evidence: Each row of word and song was shuffled three times: to count the word in the song, to join it with the word's rarity, and to store it in order of words. The join's shuffle was read twice, since Spark samples rows to find ranges.
Fix: Texts are dealt out by song in tasks of 5,000 songs, where words are counted in place. Numbers of songs are broadcast for words that hold a thousandth of all rows, at most a thousand words at any size; only rows of rarer words are shuffled for the join.
Effect: at 1 GB of input CPU 941 -> 722 s, shuffle 3.52 -> 1.51 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 1.18 GB, longest task 29 -> 14 s, peak JVM execution memory of a task 707 -> 638 MB; at 6 GB of input CPU 5036 -> 4454 s, shuffle 22.44 -> 9.25 GB, spill 5.31 -> 0.00 GB, read 3.47 -> 7.06 GB, longest task 50 -> 24 s, peak JVM execution memory of a task 1384 -> 638 MB; with hot keys, at 1 GB of input CPU 831 -> 880 s, shuffle 3.52 -> 1.51 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 1.18 GB, longest task 20 -> 20 s, peak JVM execution memory of a task 707 -> 638 MB.

@@ -15,9 +15,10 @@ from pyspark.sql.types import StringType
 
 from melodia.catalog import MusicCatalog
 from melodia.functions.text import lower_simple
-from melodia.operators.joins import skewed_join
-from melodia.session import checkpoint_dir
+from melodia.operators.joins import HOT_KEYS, skewed_join
+from melodia.session import stored
 
+SONGS_AT_ONCE = 5000
 WORD = r"[\p{L}\p{Nd}][\p{L}\p{M}\p{Nd}]*"
 
 
@@ -29,12 +30,31 @@ def composed(texts: pd.Series) -> pd.Series:
 
 def words(text: Column) -> Column:
     """The words of a text, in order; none for a null."""
-    found = F.regexp_extract_all(lower_simple(composed(text)), F.lit(WORD), F.lit(0))
+    return _words(composed(text))
+
+
+def _words(text: Column) -> Column:
+    """The words of a composed text."""
+    found = F.regexp_extract_all(lower_simple(text), F.lit(WORD), F.lit(0))
     return F.coalesce(found, F.array().cast("array<string>"))
 
 
 def _places(column: str, title: int) -> Column:
-    return F.transform(words(F.col(column)), lambda word: F.struct(word.alias("word"), F.lit(title).alias("title")))
+    return F.transform(_words(F.col(column)), lambda word: F.struct(word.alias("word"), F.lit(title).alias("title")))
+
+
+def _with_songs(index: DataFrame) -> DataFrame:
+    """``index`` with ``songs``, the number of songs that have the row's word.
+
+    A few frequent words make up most of a text.  At most ``HOT_KEYS`` words can hold one in
+    ``HOT_KEYS`` rows, so their numbers are broadcast and only rows of rarer words are shuffled.
+    """
+    rows = index.count()
+    counts = stored(index.groupBy("word").agg(F.count(F.lit(1)).alias("songs")))
+    frequent = F.broadcast(counts.where(F.col("songs") * HOT_KEYS >= rows))
+    rare = index.join(frequent, "word", "left_anti")
+    # ``counts`` has each word once, so none of the rare ones is taken for a hot key.
+    return index.join(frequent, "word").unionByName(skewed_join(rare, counts, "word", row_id="song_id", keys=counts))
 
 
 def build_song_search_index(cat: MusicCatalog, folder: str) -> DataFrame:
@@ -45,21 +65,19 @@ def build_song_search_index(cat: MusicCatalog, folder: str) -> DataFrame:
     order of words, so a filter on ``word`` reads only the row groups that may hold it.
     """
     spark = cat.raw("song").sparkSession
-    checkpoint_dir(spark)
     songs = cat.table("song", "song_name", "lyrics").where("id is not null")
+    # Dealing out the texts by song moves less than dealing out the words found in them.  Tasks of
+    # few songs keep the words that one of them counts few, however large the table is.
+    tasks = cat.raw("song").count() // SONGS_AT_ONCE + 1
+    songs = songs.select("id", *[composed(c).alias(c) for c in ("song_name", "lyrics")]).repartition(tasks, "id")
     places = F.concat(_places("song_name", 1), _places("lyrics", 0))
     found = songs.select(F.col("id").alias("song_id"), F.explode(places).alias("w")).select("song_id", "w.*")
-    index = (
-        found.groupBy("song_id", "word")
-        .agg(F.sum("title").alias("in_title"), F.sum(1 - F.col("title")).alias("in_lyrics"))
-        .checkpoint()
-    )
+    counts = F.sum("title").alias("in_title"), F.sum(1 - F.col("title")).alias("in_lyrics")
+    index = stored(found.groupBy("song_id", "word").agg(*counts))
     total = index.select("song_id").distinct().count()
-    rarity = index.groupBy("word").agg(F.log(F.lit(total) / F.count(F.lit(1))).alias("rarity"))
-    weighed = skewed_join(index, rarity, "word", row_id="song_id").select(
-        "word", "song_id", "in_title", "in_lyrics", ((F.col("in_title") + F.col("in_lyrics")) * F.col("rarity")).alias("weight")
-    )
-    weighed.repartitionByRange("word", "song_id").sortWithinPartitions("word", "song_id").write.parquet(folder)
+    with_songs = _with_songs(index).repartitionByRange("word", "song_id").sortWithinPartitions("word", "song_id")
+    weight = (F.col("in_title") + F.col("in_lyrics")) * F.log(F.lit(total) / F.col("songs"))
+    with_songs.select("word", "song_id", "in_title", "in_lyrics", weight.alias("weight")).write.parquet(folder)
     return spark.read.parquet(folder)
 
 
