@@ -1,10 +1,11 @@
 """Streaming ingest of catalog rows with quarantine and exact-repeat removal.
 
 Each table is its own stream.  A row with a NULL id or a NULL in a required
-column is quarantined with the rules it breaks; other rows are accepted.  Exact repeats are dropped on a 256-bit digest of the whole row
-(binary columns included), so the de-duplication state holds one digest per
-distinct row rather than the rows themselves, and it survives restarts in the
-checkpoint.  References are not checked here, since parents may arrive later.
+column is quarantined with the rules it breaks; other rows are accepted.  Exact
+repeats are dropped by a key that stands for the whole row.  A link is three ids,
+so it is its own key; rows with texts and images have a 256-bit digest.  The
+de-duplication state holds these keys and survives restarts in the checkpoint.
+References are not checked here, since parents may arrive later.
 """
 
 from __future__ import annotations
@@ -27,25 +28,28 @@ def _rules(table: str):
 
 
 def row_digest(columns: list[str]):
-    """SHA-256 of the whole row as JSON (binary columns base64-encoded, NULLs kept)."""
-    return F.sha2(F.to_json(F.struct(*[F.col(c) for c in columns]), {"ignoreNullFields": "false"}), 256)
+    """SHA-256 of the whole row as JSON (binary columns base64-encoded, NULLs kept), in 32 bytes."""
+    return F.unhex(F.sha2(F.to_json(F.struct(*[F.col(c) for c in columns]), {"ignoreNullFields": "false"}), 256))
 
 
 def classify(rows: DataFrame, table: str) -> DataFrame:
     """Distinct rows with ``rules``: the required-column rules they break (empty when valid)."""
     cols = schema.column_names(table)
-    return (
-        rows.select(*cols)
-        .withColumn("_digest", row_digest(cols))
-        .dropDuplicates(["_digest"])
-        .drop("_digest")
-        .withColumn("rules", _rules(table))
-    )
+    rows = rows.select(*cols)
+    if table in schema.LINK_TABLES:
+        distinct = rows.dropDuplicates(cols)
+    else:
+        distinct = rows.withColumn("_digest", row_digest(cols)).dropDuplicates(["_digest"]).drop("_digest")
+    return distinct.withColumn("rules", _rules(table))
 
 
 def run_ingest(rows: DataFrame, table: str, out: str, checkpoint: str):
     """Start ingest of one table's stream; each batch's rows are published exactly once
-    under ``out/<table>``, to be read with ``accepted_rows`` and ``quarantined_rows``."""
+    under ``out/<table>``, to be read with ``accepted_rows`` and ``quarantined_rows``.
+
+    Spark refuses a checkpoint whose state holds other keys, such as the digests that links
+    once had.  Then ingest the source again, with a new ``out`` and ``checkpoint``.
+    """
     log = BatchLog(rows.sparkSession, f"{out}/{table}")
 
     def publish(batch: DataFrame, batch_id: int) -> None:

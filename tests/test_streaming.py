@@ -5,7 +5,7 @@ from collections import Counter
 
 from melodia import schema
 from melodia.streaming.batches import FAN, BatchLog
-from melodia.streaming.ingest import accepted_rows, ingest_counts, quarantined_rows, run_ingest
+from melodia.streaming.ingest import accepted_rows, classify, ingest_counts, quarantined_rows, run_ingest
 from melodia.streaming.orphans import orphan_report, run_orphan_tracking
 from melodia.streaming.popularity import current_counts, run_song_popularity
 from melodia.streaming.sources import stream_files
@@ -50,6 +50,21 @@ def test_ingest_quarantines_and_drops_exact_repeats(spark, scratch):
     assert rules == {(2, "not_null:genre_name"), (None, "null_id")}
 
 
+def test_ingest_knows_links_by_their_ids(spark, scratch):
+    landing, out = f"{scratch}/landing", f"{scratch}/out"
+    first = [(1, 10, 1), (1, 10, 1), (1, 10, None), (1, None, 10), (1, None, 10), (None, 10, 1), (None, 10, 1), (0, 10, 1)]
+    second = [(1, 10, 1), (1, 1, 10), (1, 10, None), (1, None, None), (1, None, 10), (None, 10, 1)]
+    for name, rows in (("a", first), ("b", second)):
+        land(spark, landing, name, "song_playlist", rows)
+        run_ingest(stream_files(spark, landing, "song_playlist"), "song_playlist", out, f"{scratch}/ck").awaitTermination()
+    accepted = Counter(tuple(r) for r in accepted_rows(spark, out, "song_playlist").collect())
+    assert accepted == Counter({r for r in first + second if r[0] is not None})
+    assert [tuple(r)[:3] for r in quarantined_rows(spark, out, "song_playlist").collect()] == [(None, 10, 1)]
+    # A digest would be several times as long as the three ids that it stands for.
+    links = classify(spark.createDataFrame(first, schema.struct_type("song_playlist")), "song_playlist")
+    assert "sha2" not in links._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_orphans_clear_when_parents_arrive(spark, scratch):
     landing, parents_dir, out = f"{scratch}/landing", f"{scratch}/parents", f"{scratch}/out"
     land(spark, parents_dir, "songs1", "song", [(1, "s", 1, None, False, b"x", b"x", None, None)])
