newest_release_at_playlist: keep few songs before joining playlist entries

Symptom: On 0.11 GB of tables the job shuffled 178 MB and read 224 MB of shuffled data.
Evidence: All playlist entries were first compared with each other to drop repeats, then shuffled again by playlist and by song. Searches for hot keys repeated these joins, as they counted the joined rows.
Fix: Songs are first reduced to albums that are the newest for some listener, then entries to those songs; repeats are dropped among what is left. Hot keys are counted in the link tables as they are read.
Effect: at 1 GB of input CPU 863 -> 660 s, shuffle 2.00 -> 1.33 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.36 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 386 -> 344 MB; at 6 GB of input CPU 2574 -> 2074 s, shuffle 13.21 -> 8.80 GB, spill 0.00 -> 0.00 GB, read 1.71 -> 2.13 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 872 -> 742 MB; with hot keys, at 1 GB of input CPU 625 -> 639 s, shuffle 1.54 -> 1.06 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.34 GB, longest task 4 -> 8 s, peak JVM execution memory of a task 382 -> 344 MB.

@@ -117,13 +117,14 @@ def newest_release_at_playlist(cat: MusicCatalog) -> DataFrame:
     favourites = cat.raw("person_album").select("person_id", "album_id").dropna().distinct()
     credits = cat.raw("album_artist").select("album_id", "artist_id").dropna().distinct()
     albums = cat.table("album", "album_name", "drop_date").where("drop_date is not null").withColumnRenamed("id", "album_id")
-    liked = skewed_join(favourites, credits, "album_id").select("person_id", "artist_id").distinct()
+    liked = skewed_join(favourites, credits, "album_id", keys=cat.raw("person_album")).select("person_id", "artist_id").distinct()
 
     playlists = cat.table("playlist", "creation_date").withColumnRenamed("id", "playlist_id")
     owned = cat.raw("person_playlist").select("person_id", "playlist_id").where("person_id is not null").distinct()
-    owned = skewed_join(owned, playlists, "playlist_id", row_id="person_id")
+    owned = skewed_join(owned, playlists, "playlist_id", row_id="person_id", keys=cat.raw("person_playlist"))
     moment = F.when(F.col("artist_id").isNotNull(), F.struct("artist_id", F.col("creation_date").alias("day")))
-    wanted = stored(skewed_join(owned, liked, "person_id", "left", row_id="playlist_id").withColumn("moment", moment))
+    wanted = skewed_join(owned, liked, "person_id", "left", row_id="playlist_id", keys=cat.raw("person_playlist"))
+    wanted = stored(wanted.withColumn("moment", moment))
 
     releases = skewed_join(credits, albums, "album_id").groupBy("artist_id", F.col("drop_date").alias("day"))
     releases = releases.agg(F.min("album_id").alias("album_id"))
@@ -137,11 +138,11 @@ def newest_release_at_playlist(cat: MusicCatalog) -> DataFrame:
     found = skewed_join(wanted, newest, "moment", "left").groupBy("person_id", "playlist_id", "creation_date")
     found = stored(found.agg((-F.max("release").getField("minus_id")).alias("album_id")))
 
-    entries = cat.raw("song_playlist").select("playlist_id", "song_id").dropna().distinct()
-    chosen = found.select("playlist_id", "album_id").dropna().distinct()
-    entries = skewed_join(entries, chosen, "playlist_id", row_id="song_id").withColumn("song", F.struct("song_id", "album_id"))
-    songs = cat.table("song", "album_id").select(F.struct(F.col("id").alias("song_id"), "album_id").alias("song"))
-    added = skewed_join(entries, songs, "song", "left_semi", row_id="playlist_id")
+    # Most songs are on no album found for anybody, so the songs are reduced first, then the entries.
+    songs = cat.table("song", "album_id").withColumnRenamed("id", "song_id")
+    songs = skewed_join(songs, found.select("album_id").distinct(), "album_id", "left_semi", row_id="song_id")
+    entries = cat.raw("song_playlist").select("playlist_id", "song_id").dropna()
+    added = skewed_join(entries, songs, "song_id", row_id="playlist_id").distinct()
     added = added.groupBy("playlist_id", "album_id").agg(F.count(F.lit(1)).alias("songs_added"))
     return skewed_join(found, albums, "album_id", "left", row_id="playlist_id").join(added, ["playlist_id", "album_id"], "left").select(
         "person_id", "playlist_id", "creation_date", "album_id", "album_name", "drop_date",

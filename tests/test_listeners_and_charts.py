@@ -1,8 +1,10 @@
 """Charts, release news, the word index, account merging and pseudonyms."""
 
+import datetime as dt
 import hashlib
 import hmac
 import os
+import re
 
 import duckdb
 import pytest
@@ -11,6 +13,7 @@ from melodia import jobs, schema
 from melodia.catalog import read_catalog
 from melodia.plans import charts, listeners, search_index
 from melodia.sources.parquet import read_snapshot
+from tests.conftest import links, make_catalog
 
 
 def as_bag(rows):
@@ -64,3 +67,24 @@ def test_pseudonyms(spark, folder, scratch):
     links = spark.read.parquet(f"{scratch}/person_album.parquet")
     assert links.columns == ["id", "listener_key", "album_id"]
     assert links.where("listener_key is null").count() == cat.raw("person_album").where("person_id is null").count()
+
+
+def test_songs_added_count_once_and_only_from_the_newest_album(spark):
+    rows = {
+        "album": [{"id": 1, "drop_date": dt.date(2001, 1, 1)}, {"id": 2, "drop_date": dt.date(2002, 1, 1)}, {"id": 3}],
+        "album_artist": links([(1, 1), (2, 2)], "album_id", "artist_id"),
+        "person_album": links([(1, 1), (2, 2), (2, 1)], "person_id", "album_id"),
+        "playlist": [{"id": 1}, {"id": 2, "creation_date": dt.date(2001, 6, 1)}, {"id": 3}],
+        "person_playlist": links([(1, 1), (2, 1), (2, 2), (3, 3)], "person_id", "playlist_id"),
+        "song": [{"id": 1, "album_id": 1}, {"id": 1, "album_id": 1}, {"id": 2, "album_id": 1}, {"id": 3, "album_id": 2},
+                 {"id": 4, "album_id": 3}, {"id": 5}],
+        # Song 1 is in playlist 1 twice; song 9 does not exist.
+        "song_playlist": links([(1, 1), (1, 1), (2, 1), (3, 1), (4, 1), (5, 1), (9, 1), (None, 1), (1, None), (3, 2), (1, 3)],
+                               "song_id", "playlist_id"),
+    }
+    found = charts.newest_release_at_playlist(make_catalog(spark, rows))
+    got = {(r.person_id, r.playlist_id, r.album_id, r.songs_added) for r in found.collect()}
+    assert got == {(1, 1, 1, 2), (2, 1, 2, 1), (2, 2, 1, 0), (3, 3, None, 0)}
+    # Comparing all entries with each other, before most are left out, would shuffle them once more.
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert not re.search(r"Aggregate \[playlist_id#\d+L?, song_id#\d+L?\]", plan)
